@@ -21,7 +21,15 @@ def parse_day(text: Column | str) -> Column:
     """Year-first text to a date; the text is cut at its first blank (a trailing time is
     ignored). Impossible dates such as 2020-02-30, and junk, give null instead of an error."""
     cut = F.substring_index(as_column(text), " ", 1)
-    return F.coalesce(*[F.try_to_date(cut, p) for p in DAY_PATTERNS])
+    # Fast path for the common zero-padded yyyy-MM-dd shape: the built-in cast parses it
+    # without a formatter and gives null for impossible dates, as the patterns do.
+    iso = (
+        (F.length(cut) == 10)
+        & (F.substring(cut, 5, 1) == "-")
+        & (F.substring(cut, 8, 1) == "-")
+        & F.substring(cut, 1, 1).between("0", "9")
+    )
+    return F.when(iso, cut.try_cast("date")).otherwise(F.coalesce(*[F.try_to_date(cut, p) for p in DAY_PATTERNS]))
 
 
 def week_of_year(day: Column | str) -> Column:

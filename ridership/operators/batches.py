@@ -36,7 +36,10 @@ def keep_latest_files(extracts: DataFrame, settings: StudySettings = DEFAULT_SET
     """Rows of the winning file of each batch only; exact repeats within it all stay.
 
     The winners table has one row per batch; its size is checked, then it is broadcast, so
-    the tap rows are filtered where they are read, without a shuffle."""
-    winners = extracts.groupBy("batch").agg(F.max("source_file").alias("source_file"))
+    the tap rows are filtered where they are read, without a shuffle of the taps."""
+    # Distinct files first: a hash aggregation with a partial step on every task. The
+    # string maximum (a sort-based aggregation) then runs on one row per file only.
+    files = extracts.select("batch", "source_file").distinct()
+    winners = files.groupBy("batch").agg(F.max("source_file").alias("source_file"))
     winners = broadcast_if_small(winners, settings.broadcast_row_limit)
     return extracts.join(winners, ["batch", "source_file"], "left_semi")

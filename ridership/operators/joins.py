@@ -20,5 +20,9 @@ def has_at_most(df: DataFrame, limit_rows: int) -> bool:
 
 
 def broadcast_if_small(df: DataFrame, limit_rows: int) -> DataFrame:
-    """``df`` with a broadcast hint when it has at most ``limit_rows`` rows, else as is."""
+    """``df`` with a broadcast hint when it has at most ``limit_rows`` rows, else as is.
+
+    The side is cached before it is counted, so the check and the broadcast compute it
+    once; a lost cached block is recomputed from its lineage."""
+    df = df.cache()
     return F.broadcast(df) if has_at_most(df, limit_rows) else df

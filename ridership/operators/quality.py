@@ -3,7 +3,7 @@ column profiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridership.functions.dates import days_since_epoch
@@ -97,43 +97,77 @@ def unparsed_date_summary(failing: DataFrame) -> DataFrame:
 
 
 PROFILE_COLUMNS = ("column_name", "type", "rows", "nulls", "distinct", "min", "q1", "median", "q3", "max", "mean")
+QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 
-def column_profile(df: DataFrame, summarised: tuple[str, ...]) -> DataFrame:
-    """One row per column: Spark type name, rows, nulls and distinct non-null values; for
-    the ``summarised`` columns (numbers and dates, dates as days since 1970-01-01) also the
-    minimum, quartiles, median, maximum and mean of the non-null values. Quartiles are
-    exact and interpolated linearly at position (n - 1) * p. All in one aggregation pass;
-    NaN counts as a value, not a null."""
+def value_frequencies(df: DataFrame, summarised: tuple[str, ...]) -> DataFrame:
+    """One row per (column index, distinct value) with its row count ``k``, nulls included.
+    Summarised columns carry their value as a double (dates as days since 1970-01-01) in
+    ``num``; the others as text in ``text``. One scan; each task's partial aggregation
+    collapses repeated values before the shuffle, so the table is as small as the
+    distinct values, however many rows there are."""
     types = dict(df.dtypes)
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        col = F.col(c)
-        aggs.append(F.count_if(col.isNull()).alias(f"_n{i}"))
-        aggs.append(F.count_distinct(col).alias(f"_d{i}"))
-        if c in summarised:
-            v = days_since_epoch(col) if types[c] == "date" else col.cast("double")
-            aggs += [
-                F.min(v).cast("double").alias(f"_min{i}"),
-                F.percentile(v, [0.25, 0.5, 0.75]).alias(f"_q{i}"),
-                F.max(v).cast("double").alias(f"_max{i}"),
-                F.avg(v).alias(f"_mean{i}"),
-            ]
-    wide = df.agg(*aggs)
-    rows = []
+    entries = []
     for i, c in enumerate(df.columns):
         if c in summarised:
-            stats = [
-                F.col(f"_min{i}"), F.col(f"_q{i}")[0], F.col(f"_q{i}")[1], F.col(f"_q{i}")[2],
-                F.col(f"_max{i}"), F.col(f"_mean{i}"),
-            ]
+            num = days_since_epoch(c).cast("double") if types[c] == "date" else F.col(c).cast("double")
+            text = F.lit(None).cast("string")
         else:
-            stats = [F.lit(None).cast("double")] * 6
-        rows.append(
-            F.struct(
-                F.lit(c).alias("column_name"), F.lit(types[c]).alias("type"), F.col("_rows").alias("rows"),
-                F.col(f"_n{i}").alias("nulls"), F.col(f"_d{i}").alias("distinct"),
-                *[s.cast("double").alias(n) for s, n in zip(stats, PROFILE_COLUMNS[5:])],
-            )
-        )
-    return wide.select(F.explode(F.array(*rows)).alias("p")).select("p.*")
+            num = F.lit(None).cast("double")
+            text = F.col(c).cast("string")
+        entries.append(F.struct(F.lit(i).alias("i"), text.alias("text"), num.alias("num")))
+    return (
+        df.select(F.explode(F.array(*entries)).alias("e"))
+        .groupBy("e.i", "e.text", "e.num")
+        .agg(F.count(F.lit(1)).alias("k"))
+    )
+
+
+def column_profile(df: DataFrame, summarised: tuple[str, ...]) -> DataFrame:
+    """One row per column: Spark type name, rows, nulls and distinct non-null values; for
+    the ``summarised`` columns (numbers and dates, dates as days since 1970-01-01) also the
+    minimum, quartiles, median, maximum and mean of the non-null values. Quartiles are exact,
+    interpolated linearly between order statistics at 0-based position (n - 1) * p; they
+    are read off cumulative counts of the value-frequency table, so no task ever holds a
+    column's values. NaN counts as a value, not a null."""
+    types = dict(df.dtypes)
+    freq = value_frequencies(df, summarised)
+    present = F.col("text").isNotNull() | F.col("num").isNotNull()
+    basic = freq.groupBy("i").agg(
+        F.sum("k").alias("rows"),
+        F.coalesce(F.sum(F.when(~present, F.col("k"))), F.lit(0)).alias("nulls"),
+        F.count_if(present).alias("distinct"),
+        F.min("num").alias("min"),
+        F.max("num").alias("max"),
+        (F.sum(F.col("num") * F.col("k")) / F.sum(F.when(F.col("num").isNotNull(), F.col("k")))).alias("mean"),
+    )
+    by_value = Window.partitionBy("i").orderBy("num").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    numeric = (
+        freq.where(F.col("num").isNotNull())
+        .withColumn("cum", F.sum("k").over(by_value))
+        .withColumn("n", F.sum("k").over(Window.partitionBy("i")))
+    )
+    quartile_aggs = []
+    for name, p in QUARTILES:
+        pos = F.lit(p) * (F.col("n") - 1)
+        lo, hi = F.floor(pos), F.ceil(pos)
+        quartile_aggs += [
+            F.min(F.when(F.col("cum") > lo, F.col("num"))).alias(f"{name}_lo"),
+            F.min(F.when(F.col("cum") > hi, F.col("num"))).alias(f"{name}_hi"),
+            F.first(pos - lo).alias(f"{name}_frac"),
+        ]
+    quartiles = numeric.groupBy("i").agg(*quartile_aggs).select(
+        "i",
+        *[
+            (F.col(f"{n}_lo") + F.col(f"{n}_frac") * (F.col(f"{n}_hi") - F.col(f"{n}_lo"))).alias(n)
+            for n, _ in QUARTILES
+        ],
+    )
+    names = F.array(*[F.lit(c) for c in df.columns])
+    type_names = F.array(*[F.lit(types[c]) for c in df.columns])
+    return basic.join(quartiles, "i", "left").select(
+        F.element_at(names, F.col("i") + 1).alias("column_name"),
+        F.element_at(type_names, F.col("i") + 1).alias("type"),
+        "rows", "nulls", "distinct",
+        *[F.col(c).cast("double").alias(c) for c in ("min", "q1", "median", "q3", "max", "mean")],
+    )
