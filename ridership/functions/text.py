@@ -38,7 +38,7 @@ def strip_suffix_names(columns: list[str], suffix: str) -> dict[str, str]:
 
 def clean_column_name(name: str) -> str:
     """Lower-case snake_case header: runs of other characters become one underscore."""
-    s = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", name.strip())
+    s = re.sub(r"([a-z])([A-Z])", r"\1_\2", name.strip())
     s = re.sub(r"[^0-9A-Za-z]+", "_", s).strip("_").lower()
     return s or "x"
 
