@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridership.functions.text import clean_area_name
-from ridership.operators.joins import broadcast_if_small
+from ridership.operators.joins import has_at_most
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
 
 TAP_SNAPSHOT_COLUMNS = (
@@ -21,12 +21,41 @@ def enrich_with_area(taps: DataFrame, lookup: DataFrame, settings: StudySettings
 
     ``lookup`` is a scanned zone lookup (``zone``, ``area``). It has one row per zone and is
     broadcast when its size is within the limit, so the tap side is not shuffled and the
-    hot interchange zone costs nothing extra."""
-    pairs = broadcast_if_small(lookup.select("zone", "area"), settings.broadcast_row_limit)
-    joined = taps.join(pairs, "zone", "left")
+    hot interchange zone costs nothing extra. A larger lookup goes through
+    :func:`split_hot_zones` instead."""
+    pairs = lookup.select("zone", "area")
+    if has_at_most(pairs, settings.broadcast_row_limit):
+        joined = taps.join(F.broadcast(pairs), "zone", "left")
+    else:
+        joined = split_hot_zones(taps, pairs, settings.hot_zones)
     return joined.select(*[c for c in TAP_SNAPSHOT_COLUMNS if c in joined.columns])
 
 
+def split_hot_zones(taps: DataFrame, pairs: DataFrame, hot_zones: int) -> DataFrame:
+    """Left join of taps to (zone, area) pairs too many to broadcast, safe against a zone
+    that holds a large share of the rows.
+
+    The ``hot_zones`` zones with the most rows are found with one partial aggregation and a
+    bounded top-k; their lookup rows (at most ``hot_zones`` zones) are broadcast to the hot
+    tap rows where they are read. Only the remaining zones go through a shuffle join, where
+    no key is heavier than the lightest hot zone. Rows with a null zone take a null area
+    without any join, so they never gather in one shuffle partition."""
+    keyed = taps.where(F.col("zone").isNotNull())
+    hot = (
+        keyed.groupBy("zone").agg(F.count(F.lit(1)).alias("_rows"))
+        .orderBy(F.desc("_rows"), "zone")
+        .limit(hot_zones)
+        .select("zone")
+    )
+    hot_pairs = pairs.join(F.broadcast(hot), "zone", "left_semi")
+    hot_rows = keyed.join(F.broadcast(hot), "zone", "left_semi").join(F.broadcast(hot_pairs), "zone", "left")
+    cold_rows = keyed.join(F.broadcast(hot), "zone", "left_anti").join(
+        pairs.join(F.broadcast(hot), "zone", "left_anti"), "zone", "left"
+    )
+    no_zone = taps.where(F.col("zone").isNull()).withColumn("area", F.lit(None).cast("string"))
+    return hot_rows.unionByName(cold_rows).unionByName(no_zone)
+
+
 def mobility_areas(mobility: DataFrame) -> DataFrame:
     """The distinct areas of a prepared mobility table."""
     return mobility.select("area").distinct()

@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Session settings the jobs rely on: adaptive execution (coalescing small shuffles,
-# splitting a hot zone's join partition), UTC day arithmetic, and no web UI.
+# splitting a hot zone's join partition), UTC day arithmetic, no web UI, and one open
+# file per month in each writing task, so the month-partitioned snapshot is written
+# without sorting each task's rows first.
 STUDY_CONF = {
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.maxConcurrentOutputFileWriters": "64",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",

@@ -43,6 +43,8 @@ class StudySettings:
     excluded_days: days left out of the distance scores (2020-12-23 pairs with Christmas Day).
     extreme_days_per_area: how many largest-change days each area nominates.
     calendar_first_day / calendar_last_day: span of the tap extracts.
+    broadcast_row_limit: largest lookup or batch table broadcast to the tap rows.
+    hot_zones: zones given a broadcast join of their own when the lookup is too large.
     """
 
     current_after: dt.date = _d("2020-02-14")
@@ -69,6 +71,7 @@ class StudySettings:
     combined_series: str = "bus_rail"
     compared_modes: tuple[str, ...] = ("Bus", "Rail")
     broadcast_row_limit: int = field(default=2_000_000)
+    hot_zones: int = 1000
 
     @property
     def cycles(self) -> tuple[int, ...]:

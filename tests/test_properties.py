@@ -68,3 +68,13 @@ def test_week_rule_counts_seven_day_blocks_from_new_year(spark, day):
     row = spark.range(1).select(week_of_year(F.lit(day)).alias("w"), weekday(F.lit(day)).alias("d")).first()
     assert row.w == (day.timetuple().tm_yday - 1) // 7 + 1
     assert row.d == day.isoweekday() % 7 + 1
+
+
+def test_large_lookup_path_gives_the_same_snapshot(spark, data_dir):
+    from ridership import StudySettings
+
+    folder = f"{data_dir}/odd"
+    broadcast = Study(spark, folder).build_tap_snapshot()
+    split = Study(spark, folder, StudySettings(broadcast_row_limit=0, hot_zones=2)).build_tap_snapshot()
+    assert broadcast.count() == split.count()
+    assert broadcast.exceptAll(split).count() == 0 and split.exceptAll(broadcast).count() == 0
