@@ -49,7 +49,7 @@ def count_distinct_zones(taps: DataFrame) -> DataFrame:
     zone first, so the hot zone collapses on each task."""
     per_zone = taps.groupBy("zone").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.bool_and(F.col("area").isNull()).alias("no_area"),
+        F.bool_or(F.col("area").isNull()).alias("no_area"),
     )
     return per_zone.agg(
         F.count(F.lit(1)).alias("zones"),
