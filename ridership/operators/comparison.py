@@ -47,21 +47,30 @@ def _kept_days(days: tuple | list) -> Column:
     return F.col("day").isNull() | ~F.col("day").isin(*[F.lit(d) for d in days])
 
 
-def _distance_aggs() -> list[Column]:
+def _distance_aggs(skip_nulls: bool = False) -> list[Column]:
     gap = squared_gap("change", "transit_stations")
+    if skip_nulls:
+        return [F.sum(gap).alias("dist"), F.count(gap).alias("count")]
     return [strict_sum(gap).alias("dist"), F.count(F.lit(1)).alias("count")]
 
 
-def distance_by_area(compare: DataFrame, excluded_days=None, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+def distance_by_area(
+    compare: DataFrame,
+    excluded_days=None,
+    settings: StudySettings = DEFAULT_SETTINGS,
+    skip_nulls: bool = False,
+) -> DataFrame:
     """Per series and area, leaving out ``excluded_days`` (default: the settings' list):
     ``dist``, the sum of squared gaps between change and index (null when any term is
-    null), ``count`` rows, and ``adj_dist = dist / count``, a mean squared difference."""
+    null), ``count`` rows, and ``adj_dist = dist / count``, a mean squared difference.
+    With ``skip_nulls``, missing terms are left out instead: ``dist`` sums the known terms
+    and ``count`` counts them, so one missing index day no longer blanks the area."""
     days = settings.excluded_days if excluded_days is None else tuple(excluded_days)
     return (
         compare.where(_kept_days(days))
         .groupBy("series", "area")
-        .agg(*_distance_aggs())
-        .withColumn("adj_dist", F.col("dist") / F.col("count"))
+        .agg(*_distance_aggs(skip_nulls))
+        .withColumn("adj_dist", F.when(F.col("count") > 0, F.col("dist") / F.col("count")))
     )
 
 

@@ -56,6 +56,13 @@ def distance_by_area(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).distances()
 
 
+def distance_by_area_skipping_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean squared gap per series and area over the days that have both values: missing
+    index days are left out of the sum and the count instead of blanking the area."""
+    study = Study(spark, folder)
+    return comparison.distance_by_area(study.compare, None, study.settings, skip_nulls=True)
+
+
 def distance_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Mean squared gap per series and weekday, pooled over areas."""
     return Study(spark, folder).distances_by_weekday()

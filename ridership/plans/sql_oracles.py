@@ -314,6 +314,14 @@ COMPARE_SOURCES_SQL = _sql(_COMPARE, "SELECT * FROM compare")
 
 DISTANCE_BY_AREA_SQL = _sql(_COMPARE + ("dist",), "SELECT * FROM dist_area")
 
+DISTANCE_BY_AREA_SKIPPING_NULLS_SQL = _sql(_COMPARE, """
+SELECT series, area, sum(g) AS dist, CAST(count(g) AS BIGINT) AS count,
+       CASE WHEN count(g) > 0 THEN sum(g) / count(g) END AS adj_dist
+FROM (SELECT *, (change - transit_stations) * (change - transit_stations) AS g FROM compare
+      WHERE day IS NULL OR day <> DATE '2020-12-23')
+GROUP BY series, area
+""")
+
 BUS_TRACKING_BY_AREA_SQL = _sql(_COMPARE + ("dist",), """
 SELECT area, dist, count, adj_dist FROM dist_area WHERE series = 'Bus'
 """)
@@ -501,6 +509,7 @@ def oracle_statements() -> dict[str, str]:
         "combined_mode_change": COMBINED_MODE_CHANGE_SQL,
         "compare_sources": COMPARE_SOURCES_SQL,
         "distance_by_area": DISTANCE_BY_AREA_SQL,
+        "distance_by_area_skipping_nulls": DISTANCE_BY_AREA_SKIPPING_NULLS_SQL,
         "bus_tracking_by_area": BUS_TRACKING_BY_AREA_SQL,
         "distance_by_weekday": DISTANCE_BY_WEEKDAY_SQL,
         "distance_scorecard_by_area": DISTANCE_SCORECARD_BY_AREA_SQL,

@@ -99,6 +99,11 @@ class Study:
         stored = self.store(df, TAP_SNAPSHOT, ("month",))
         null_days = stored.where(F.col("month").isNull()).count()
         log.warning("tap snapshot stored at %s; kept rows without a day: %d", self.path(TAP_SNAPSHOT), null_days)
+        version = snapshots.latest_version(self.spark, self.path(TAP_SNAPSHOT))
+        report = self.spark.createDataFrame(
+            [(version, null_days)], "snapshot_version string, rows_without_day bigint"
+        )
+        self.store(report, "tap_snapshot_report")
         self.null_day_rows = null_days
         self.__dict__["taps"] = stored.drop("month")
         return stored

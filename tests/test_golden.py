@@ -137,3 +137,13 @@ def test_complete_calendar_marks_absent_days(study):
     present_days = study.network.where("day between '2018-05-01' and '2021-08-31'").select("day").distinct().count()
     assert absent == 1219 - present_days
     assert cal.where("absent AND label <> 'NA NA'").count() == 0
+
+
+def test_distance_skipping_nulls(study):
+    got = {
+        (r.series, r.area): (r.dist, r["count"], r.adj_dist)
+        for r in comparison.distance_by_area(study.compare, skip_nulls=True).collect()
+    }
+    assert got[("Bus", "Barnet")] == (150.0, 3, 50.0)
+    # Westminster's missing index day is left out rather than blanking the score.
+    assert got[("Bus", "Westminster")] == (16.0, 1, 16.0)
