@@ -23,12 +23,18 @@ def enrich_with_area(taps: DataFrame, lookup: DataFrame, settings: StudySettings
     broadcast when its size is within the limit, so the tap side is not shuffled and the
     hot interchange zone costs nothing extra. A larger lookup goes through
     :func:`split_hot_zones` instead."""
+    joined = attach_area(taps, lookup, settings)
+    return joined.select(*[c for c in TAP_SNAPSHOT_COLUMNS if c in joined.columns])
+
+
+def attach_area(rows: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Left join of any rows with a ``zone`` column to the lookup's areas, keeping every
+    column: a broadcast join when the lookup is within the limit, else
+    :func:`split_hot_zones`."""
     pairs = lookup.select("zone", "area")
     if has_at_most(pairs, settings.broadcast_row_limit):
-        joined = taps.join(F.broadcast(pairs), "zone", "left")
-    else:
-        joined = split_hot_zones(taps, pairs, settings.hot_zones)
-    return joined.select(*[c for c in TAP_SNAPSHOT_COLUMNS if c in joined.columns])
+        return rows.join(F.broadcast(pairs), "zone", "left")
+    return split_hot_zones(rows, pairs, settings.hot_zones)
 
 
 def split_hot_zones(taps: DataFrame, pairs: DataFrame, hot_zones: int) -> DataFrame:

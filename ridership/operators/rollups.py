@@ -32,6 +32,34 @@ def daily_area_rollup(taps: DataFrame) -> DataFrame:
     )
 
 
+def daily_area_rollup_from_extracts(
+    kept: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The same roll-up as :func:`daily_area_rollup` over the snapshot, computed from the
+    kept extract rows without building the snapshot row by row.
+
+    Rows are first summed per (travel-day text, zone, mode, direction), which collapses
+    time bands, stops and the hot zone in each task's partial aggregation. The day is then
+    parsed, and the area attached, once per group instead of once per row; a zone listed k
+    times in the lookup multiplies its group k times, exactly as it multiplies its rows.
+    A second aggregation sums the groups up to areas."""
+    from ridership.functions.dates import parse_day
+    from ridership.operators.geography import attach_area
+
+    per_zone = kept.groupBy("trafficdate", "zone", "mode", "direction").agg(
+        sum_or_zero("taps").alias("total"),
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("taps").isNull()).alias("null_rows"),
+    )
+    dated = per_zone.withColumn("day", parse_day("trafficdate"))
+    with_area = attach_area(dated, lookup, settings)
+    return with_area.groupBy(*AREA_KEYS).agg(
+        F.sum("total").alias("total"),
+        F.sum("rows").alias("rows"),
+        F.sum("null_rows").alias("null_rows"),
+    )
+
+
 def daily_area_totals(rollup: DataFrame) -> DataFrame:
     """Total taps per day, area, mode and direction, with the rows summed."""
     return rollup.select(*AREA_KEYS, "total", "rows")

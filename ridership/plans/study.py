@@ -131,8 +131,15 @@ class Study:
 
     @cached_property
     def rollup(self) -> DataFrame:
-        """Daily area roll-up of the taps, stored for reuse by the matching jobs."""
-        return self.store(rollups.daily_area_rollup(self.taps), "daily_area_rollup")
+        """Daily area roll-up of the taps, stored for reuse by the matching jobs. From the
+        stored snapshot when there is one; otherwise straight from the kept extract rows,
+        aggregating before the day is parsed and the area attached."""
+        if self.from_snapshots or "taps" in self.__dict__:
+            df = rollups.daily_area_rollup(self.taps)
+        else:
+            kept = batches.keep_latest_files(self.extracts, self.settings)
+            df = rollups.daily_area_rollup_from_extracts(kept, self.lookup, self.settings)
+        return self.store(df, "daily_area_rollup")
 
     @cached_property
     def daily_area_totals(self) -> DataFrame:
