@@ -56,3 +56,15 @@ def test_rollup_is_read_from_the_stored_copy(study):
     text = plan_text(study.daily_area_totals)
     assert "daily_area_rollup" in text
     assert "tap_counts" not in text
+
+
+def test_rollup_aggregates_before_the_lookup_join(study):
+    from ridership.operators import batches, rollups
+
+    kept = batches.keep_latest_files(study.extracts)
+    text = plan_text(rollups.daily_area_rollup_from_extracts(kept, study.lookup))
+    tree = text.split("\n\n")[0]
+    join_at = tree.index("BroadcastHashJoin LeftOuter")
+    # Below the lookup join (further down the printed tree) sits the first aggregation.
+    assert "HashAggregate" in tree[join_at:]
+    assert "SortMergeJoin" not in tree

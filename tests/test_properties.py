@@ -78,3 +78,14 @@ def test_large_lookup_path_gives_the_same_snapshot(spark, data_dir):
     split = Study(spark, folder, StudySettings(broadcast_row_limit=0, hot_zones=2)).build_tap_snapshot()
     assert broadcast.count() == split.count()
     assert broadcast.exceptAll(split).count() == 0 and split.exceptAll(broadcast).count() == 0
+
+
+def test_rollup_from_extracts_equals_rollup_of_snapshot(spark, data_dir):
+    from ridership.operators import batches
+
+    study = Study(spark, f"{data_dir}/odd")
+    of_snapshot = rollups.daily_area_rollup(study.build_tap_snapshot())
+    kept = batches.keep_latest_files(study.extracts)
+    of_extracts = rollups.daily_area_rollup_from_extracts(kept, study.lookup)
+    assert of_snapshot.exceptAll(of_extracts).count() == 0
+    assert of_extracts.exceptAll(of_snapshot).count() == 0
