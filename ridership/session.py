@@ -6,11 +6,13 @@ from pyspark.sql import SparkSession
 
 # Session settings the jobs rely on: adaptive execution (coalescing small shuffles,
 # splitting a hot zone's join partition), UTC day arithmetic, no web UI, and one open
-# file per month in each writing task, so the month-partitioned snapshot is written
-# without sorting each task's rows first.
+# file per month in each writing task (without the planned per-task sort on the partition
+# column), so the month-partitioned snapshot is written without sorting its rows. A task
+# reading weekly extracts holds one or two months, so it keeps few files open.
 STUDY_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.maxConcurrentOutputFileWriters": "64",
+    "spark.sql.optimizer.plannedWrite.enabled": "false",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
