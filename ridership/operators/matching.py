@@ -143,3 +143,17 @@ def combined_mode_change(matched: DataFrame, settings: StudySettings = DEFAULT_S
             percent_change("base_total", "total").alias("change"),
         )
     )
+
+
+def network_change(a1: DataFrame, outages: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Network-wide matched change per mode and direction: daily totals summed over every
+    area (rows of unknown zones included) are paired and compared as :func:`matched_change`
+    pairs area totals. The totals table is already one row per day, area, mode and
+    direction, so this adds one small aggregation."""
+    network = (
+        a1.groupBy("day", "mode", "direction")
+        .agg(F.sum("total").alias("total"))
+        .withColumn("area", F.lit(settings.network_area))
+    )
+    matched = matched_change(baseline_period(network, outages, settings), current_period(network, outages, settings))
+    return matched.drop("area")

@@ -41,6 +41,13 @@ def matched_change(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).matched
 
 
+def network_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Network-wide percentage change per mode and direction of each current day against
+    its matched baseline day, all areas pooled."""
+    study = Study(spark, folder)
+    return matching.network_change(study.daily_area_totals, study.outages, study.settings)
+
+
 def combined_mode_change(spark: SparkSession, folder: str) -> DataFrame:
     """Entry change with all modes summed per area and matched day pair."""
     return Study(spark, folder).combined

@@ -45,6 +45,7 @@ class StudySettings:
     calendar_first_day / calendar_last_day: span of the tap extracts.
     broadcast_row_limit: largest lookup or batch table broadcast to the tap rows.
     hot_zones: zones given a broadcast join of their own when the lookup is too large.
+    network_area: label of the network-wide totals while they are matched.
     """
 
     current_after: dt.date = _d("2020-02-14")
@@ -72,6 +73,7 @@ class StudySettings:
     compared_modes: tuple[str, ...] = ("Bus", "Rail")
     broadcast_row_limit: int = field(default=2_000_000)
     hot_zones: int = 1000
+    network_area: str = "all areas"
 
     @property
     def cycles(self) -> tuple[int, ...]:

@@ -147,3 +147,16 @@ def test_distance_skipping_nulls(study):
     assert got[("Bus", "Barnet")] == (150.0, 3, 50.0)
     # Westminster's missing index day is left out rather than blanking the score.
     assert got[("Bus", "Westminster")] == (16.0, 1, 16.0)
+
+
+def test_network_change_pools_every_area(study):
+    from ridership.operators import matching
+
+    rows = matching.network_change(study.daily_area_totals, study.outages).collect()
+    got = {(r.mode, r.direction, r.day): (r.base_day, r.base_total, r.total, r.change) for r in rows}
+    # Barnet, Westminster, Watford and the unknown zone Z9 all count.
+    base, cur = 60 + 40 + 400 + 10 + 7, 50 + 100 + 5 + 7
+    assert got[("Bus", "Entry/Boarding", D("2020-03-02"))][:3] == (D("2019-03-04"), base, cur)
+    assert got[("Bus", "Entry/Boarding", D("2020-03-02"))][3] == pytest.approx(100 * (cur - base) / base)
+    # 2020-03-05 is a bus outage day, so no mode is matched on it.
+    assert not any(day == D("2020-03-05") for (_, _, day) in got)
