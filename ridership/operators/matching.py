@@ -19,9 +19,6 @@ from ridership.functions.numeric import percent_change
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
 
 MATCH_KEYS = ("cycle", "week", "dow", "area", "mode", "direction")
-MATCHED_COLUMNS = (
-    "cycle", "match_key", "area", "mode", "direction", "base_day", "day", "base_total", "total", "change",
-)
 
 
 def outage_days(totals: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:

@@ -96,7 +96,6 @@ def unparsed_date_summary(failing: DataFrame) -> DataFrame:
     )
 
 
-PROFILE_COLUMNS = ("column_name", "type", "rows", "nulls", "distinct", "min", "q1", "median", "q3", "max", "mean")
 QUARTILES = (("q1", 0.25), ("median", 0.5), ("q3", 0.75))
 
 

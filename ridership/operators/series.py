@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ridership.functions.dates import month_label, weekday
 from ridership.functions.numeric import nan_to_null
-from ridership.settings import DEFAULT_SETTINGS, StudySettings
+from ridership.settings import DEFAULT_SETTINGS
 
 MEASURE_NAMES = ("change", "transit_stations")
 

@@ -52,6 +52,23 @@ class Study:
         self.settings = settings
         self.store_root = store_root
         self.from_snapshots = from_snapshots
+        self._raw: dict[str, DataFrame] = {}
+
+    @classmethod
+    def from_raw(
+        cls,
+        taps: DataFrame,
+        zones: DataFrame,
+        mobility: DataFrame,
+        settings: StudySettings = DEFAULT_SETTINGS,
+        store_root: str | None = None,
+    ) -> "Study":
+        """A study over raw tables already read, for example from CSV folders with
+        :func:`ridership.sources.read_tap_csv_folder`, :func:`read_zone_csv` and
+        :func:`read_mobility_csv`."""
+        study = cls(taps.sparkSession, "", settings, store_root)
+        study._raw = {TAPS_TABLE: taps, ZONES_TABLE: zones, MOBILITY_TABLE: mobility}
+        return study
 
     # -- storage ---------------------------------------------------------------------
 
@@ -67,6 +84,8 @@ class Study:
     # -- raw inputs ------------------------------------------------------------------
 
     def raw(self, table: str) -> DataFrame:
+        if table in self._raw:
+            return self._raw[table]
         path = f"{self.folder}/{table}.parquet"
         reader = {TAPS_TABLE: read_tap_table, ZONES_TABLE: read_zone_table, MOBILITY_TABLE: read_mobility_table}[table]
         return reader(self.spark, path)

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.functions.dates import parse_day
-from ridership.functions.text import strip_suffix_names
 from ridership.sources.csv import read_csv_files
 from ridership.sources.files import list_files
 from ridership.sources.taps import require_columns
@@ -62,7 +61,3 @@ def scan_mobility_reports(raw: DataFrame) -> DataFrame:
         *[opt(m + MEASURE_SUFFIX).try_cast("double").alias(m) for m in MEASURES],
     )
 
-
-def short_measure_names(df: DataFrame) -> dict[str, str]:
-    """Renames that strip the measure suffix from every column that has it."""
-    return strip_suffix_names(df.columns, MEASURE_SUFFIX)

@@ -20,10 +20,6 @@ REQUIRED_TAP_COLUMNS = ("trafficdate", "lsoa_2011", "mode", "entryexit", "n")
 # Columns used when present; null when a file lacks them.
 OPTIONAL_TAP_COLUMNS = ("period",)
 
-TAP_EXTRACT_COLUMNS = (
-    "source_file", "batch", "trafficdate", "day", "zone", "mode", "direction", "time_band", "taps",
-)
-
 
 def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None:
     missing = [c for c in required if c not in df.columns]

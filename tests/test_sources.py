@@ -133,3 +133,48 @@ def test_stored_copy_keeps_types_and_null_partitions(spark, tmp_path):
     stored = snapshots.store(df, path, ("month",))
     assert stored.schema == df.schema
     assert sorted((r.x, r.month) for r in stored.collect()) == [(1, D("2020-01-01")), (1, D("2020-01-01")), (2, None)]
+
+
+def test_csv_folders_to_scores_end_to_end(spark, tmp_path):
+    import csv
+
+    from golden import MOBILITY, TAPS, ZONES
+    from ridership.plans.study import Study
+
+    # The golden rows, written as CSV files: the tap rows split over two weekly files whose
+    # columns come in different orders, as published extracts may.
+    taps_dir = tmp_path / "taps"
+    taps_dir.mkdir()
+    header = ["trafficdate", "lsoa_2011", "mode", "entryexit", "period", "n"]
+    reordered = ["n", "period", "entryexit", "mode", "lsoa_2011", "trafficdate"]
+    for name, cols, rows in (
+        ("2019-03-04_taps.csv", header, TAPS[::2]),
+        ("2019-03-11_taps.csv", reordered, TAPS[1::2]),
+    ):
+        with open(taps_dir / name, "w", newline="") as f:
+            w = csv.writer(f)
+            w.writerow(cols)
+            for r in rows:
+                d = dict(zip(header, r))
+                w.writerow(["NA" if d[c] is None else d[c] for c in cols])
+    with open(tmp_path / "zones.csv", "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(["FID", "LSOA11CD", "LSOA11NM", "LAD19CD", "LAD19NM"])
+        for i, (z, a) in enumerate(ZONES):
+            w.writerow([i + 1, z, f"{a} {i:03d}", f"E0900000{i}", a])
+    with open(tmp_path / "2020_region_mobility_report.csv", "w", newline="") as f:
+        w = csv.writer(f)
+        w.writerow(["sub_region_1", "sub_region_2", "date", "transit_stations_percent_change_from_baseline"])
+        for r1, r2, d, t in MOBILITY:
+            w.writerow([r1, r2, d, "" if t is None else int(t)])
+
+    study = Study.from_raw(
+        read_tap_csv_folder(spark, str(taps_dir)),
+        read_zone_csv(spark, str(tmp_path / "zones.csv")),
+        read_mobility_csv(spark, str(tmp_path / "2020_region_mobility_report.csv")),
+        store_root=str(tmp_path / "store"),
+    )
+    by_area = {(r.series, r.area): (r.dist, r["count"], r.adj_dist) for r in study.distances().collect()}
+    assert by_area[("Bus", "Barnet")] == (150.0, 3, 50.0)
+    assert by_area[("Bus", "Westminster")] == (None, 2, None)
+    assert study.matched.count() == 11
