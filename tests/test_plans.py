@@ -68,3 +68,10 @@ def test_rollup_aggregates_before_the_lookup_join(study):
     # Below the lookup join (further down the printed tree) sits the first aggregation.
     assert "HashAggregate" in tree[join_at:]
     assert "SortMergeJoin" not in tree
+
+
+def test_no_sort_based_aggregation_over_tap_rows(study):
+    # The winning file per batch must not be found with a string maximum over every row.
+    text = plan_text(study.build_tap_snapshot())
+    assert "SortAggregate" not in text
+    assert "WindowGroupLimit" in text
