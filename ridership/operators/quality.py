@@ -164,7 +164,8 @@ def column_profile(df: DataFrame, summarised: tuple[str, ...]) -> DataFrame:
     )
     names = F.array(*[F.lit(c) for c in df.columns])
     type_names = F.array(*[F.lit(types[c]) for c in df.columns])
-    return basic.join(quartiles, "i", "left").select(
+    # One row per summarised column: small by construction.
+    return basic.join(F.broadcast(quartiles), "i", "left").select(
         F.element_at(names, F.col("i") + 1).alias("column_name"),
         F.element_at(type_names, F.col("i") + 1).alias("type"),
         "rows", "nulls", "distinct",
