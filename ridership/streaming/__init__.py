@@ -1 +1,6 @@
-"""Incremental ingest of tap extract files as they arrive (Structured Streaming)."""
+"""Reserved for streaming ingest.
+
+The study reads finished extract files once, so no job streams. The batch jobs already
+survive reruns: a stored table is replaced whole, and a stopped write leaves the previous
+version in force (see :mod:`ridership.sources.snapshots`).
+"""
