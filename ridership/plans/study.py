@@ -53,6 +53,10 @@ class Study:
         self.store_root = store_root
         self.from_snapshots = from_snapshots
         self._raw: dict[str, DataFrame] = {}
+        self._taps: DataFrame | None = None
+        self._taps_stored = False
+        self._mobility: DataFrame | None = None
+        self.null_day_rows: int | None = None
 
     @classmethod
     def from_raw(
@@ -124,27 +128,34 @@ class Study:
         )
         self.store(report, "tap_snapshot_report")
         self.null_day_rows = null_days
-        self.__dict__["taps"] = stored.drop("month")
+        self._taps, self._taps_stored = stored.drop("month"), True
         return stored
 
-    @cached_property
+    @property
     def taps(self) -> DataFrame:
-        """The tap snapshot: stored copy when running from snapshots, else built lazily."""
-        if self.from_snapshots:
-            return self.read_stored(TAP_SNAPSHOT).drop("month")
-        return self.build_tap_snapshot()
+        """The tap snapshot: the stored copy once written (or when running from snapshots),
+        else built lazily from the raw tables."""
+        if self._taps is None:
+            if self.from_snapshots:
+                self._taps, self._taps_stored = self.read_stored(TAP_SNAPSHOT).drop("month"), True
+            else:
+                self._taps = self.build_tap_snapshot()
+        return self._taps
 
     def write_mobility_snapshot(self) -> DataFrame:
-        stored = self.store(mob.prepare_mobility(self.raw(MOBILITY_TABLE), self.settings), MOBILITY_SNAPSHOT)
-        self.__dict__["mobility"] = stored
-        return stored
+        """Stores the prepared mobility index and returns the stored copy."""
+        self._mobility = self.store(mob.prepare_mobility(self.raw(MOBILITY_TABLE), self.settings), MOBILITY_SNAPSHOT)
+        return self._mobility
 
-    @cached_property
+    @property
     def mobility(self) -> DataFrame:
         """The prepared mobility index of the study region."""
-        if self.from_snapshots:
-            return self.read_stored(MOBILITY_SNAPSHOT)
-        return mob.prepare_mobility(self.raw(MOBILITY_TABLE), self.settings)
+        if self._mobility is None:
+            if self.from_snapshots:
+                self._mobility = self.read_stored(MOBILITY_SNAPSHOT)
+            else:
+                self._mobility = mob.prepare_mobility(self.raw(MOBILITY_TABLE), self.settings)
+        return self._mobility
 
     # -- roll-ups and matching -------------------------------------------------------
 
@@ -153,7 +164,7 @@ class Study:
         """Daily area roll-up of the taps, stored for reuse by the matching jobs. From the
         stored snapshot when there is one; otherwise straight from the kept extract rows,
         aggregating before the day is parsed and the area attached."""
-        if self.from_snapshots or "taps" in self.__dict__:
+        if self.from_snapshots or self._taps_stored:
             df = rollups.daily_area_rollup(self.taps)
         else:
             kept = batches.keep_latest_files(self.extracts, self.settings)
