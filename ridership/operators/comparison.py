@@ -74,6 +74,25 @@ def distance_by_area(
     )
 
 
+def outage_rule_effect(outage_mode_scores: DataFrame, all_outage_scores: DataFrame) -> DataFrame:
+    """Per series and area, the distance scores of two outage rules side by side: ``days``
+    and ``adj_dist`` with only the outage mode's days removed, ``days_all_outages`` and
+    ``adj_dist_all_outages`` with the outage days of every checked mode removed, the days
+    the wider rule removes. Both inputs come from
+    :func:`distance_by_area`; a pair present on one side only keeps nulls for the other.
+    The two means are left side by side rather than subtracted: a difference of two nearly
+    equal floating sums would only show the order in which they were added."""
+    a = outage_mode_scores.select("series", "area", F.col("count").alias("days"), "adj_dist")
+    b = all_outage_scores.select(
+        "series", "area",
+        F.col("count").alias("days_all_outages"), F.col("adj_dist").alias("adj_dist_all_outages"),
+    )
+    return a.join(b, ["series", "area"], "full").select(
+        "series", "area", "days", "adj_dist", "days_all_outages", "adj_dist_all_outages",
+        (F.coalesce(F.col("days"), F.lit(0)) - F.coalesce(F.col("days_all_outages"), F.lit(0))).alias("days_removed"),
+    )
+
+
 def distance_by_weekday(compare: DataFrame, excluded_days=None, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
     """As :func:`distance_by_area`, per series and weekday of the day, pooled over areas;
     ``dow`` has Sunday = 1 and ``dow_label`` is 'Sun' to 'Sat'."""

@@ -41,6 +41,13 @@ def outage_day_list(outages: DataFrame, settings: StudySettings = DEFAULT_SETTIN
     return F.broadcast(outages.where(F.col("mode") == settings.outage_mode).select("day").distinct())
 
 
+def pooled_outage_days(outages: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """The outage days of every checked mode, each listed under the outage mode, so that the
+    periods built with them lose every day on which any checked mode lost its exit rows,
+    not only the days of the outage mode."""
+    return outages.select(F.lit(settings.outage_mode).alias("mode"), "day").distinct()
+
+
 def _calendar_tags(day: Column) -> list[Column]:
     w = week_of_year(day)
     d = weekday(day)

@@ -70,6 +70,18 @@ def distance_by_area_skipping_nulls(spark: SparkSession, folder: str) -> DataFra
     return comparison.distance_by_area(study.compare, None, study.settings, skip_nulls=True)
 
 
+def rail_outage_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How much the outage rule moves the area scores: the distance per series and area with
+    only bus outage days removed beside the same score with rail outage days removed too.
+    Both start from one stored roll-up; the second rebuilds only the small period, match
+    and comparison tables."""
+    study = Study(spark, folder)
+    s = study.settings
+    pooled = matching.pooled_outage_days(study.outages, s)
+    wider = comparison.distance_by_area(study.compare_with_outages(pooled), None, s)
+    return comparison.outage_rule_effect(study.distances(), wider)
+
+
 def distance_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
     """Mean squared gap per series and weekday, pooled over areas."""
     return Study(spark, folder).distances_by_weekday()

@@ -349,6 +349,17 @@ BUS_TRACKING_BY_AREA_SQL = _sql(_COMPARE + ("dist",), """
 SELECT area, dist, count, adj_dist FROM dist_area WHERE series = 'Bus'
 """)
 
+_BUS_RULE_DISTANCE = _sql(_COMPARE + ("dist",), "SELECT * FROM dist_area")
+# The same distances with the outage days of every checked mode removed from both periods.
+_ALL_OUTAGES_DISTANCE = _BUS_RULE_DISTANCE.replace("FROM outages WHERE mode = 'Bus')", "FROM outages)")
+
+RAIL_OUTAGE_EFFECT_SQL = f"""
+SELECT coalesce(a.series, b.series) AS series, coalesce(a.area, b.area) AS area,
+       a.count AS days, a.adj_dist, b.count AS days_all_outages, b.adj_dist AS adj_dist_all_outages,
+       CAST(coalesce(a.count, 0) - coalesce(b.count, 0) AS BIGINT) AS days_removed
+FROM ({_BUS_RULE_DISTANCE}) a FULL JOIN ({_ALL_OUTAGES_DISTANCE}) b ON a.series = b.series AND a.area = b.area
+""".strip()
+
 DISTANCE_BY_WEEKDAY_SQL = _sql(_COMPARE + ("dist_dow",), "SELECT * FROM dist_dow")
 
 DISTANCE_SCORECARD_BY_AREA_SQL = _sql(_COMPARE + ("dist",), """
@@ -536,6 +547,7 @@ def oracle_statements() -> dict[str, str]:
         "distance_by_area_skipping_nulls": DISTANCE_BY_AREA_SKIPPING_NULLS_SQL,
         "bus_tracking_by_area": BUS_TRACKING_BY_AREA_SQL,
         "distance_by_weekday": DISTANCE_BY_WEEKDAY_SQL,
+        "rail_outage_effect": RAIL_OUTAGE_EFFECT_SQL,
         "distance_scorecard_by_area": DISTANCE_SCORECARD_BY_AREA_SQL,
         "distance_scorecard_by_weekday": DISTANCE_SCORECARD_BY_WEEKDAY_SQL,
         "top_change_days_per_area": TOP_CHANGE_DAYS_PER_AREA_SQL,

@@ -205,6 +205,17 @@ class Study:
     def compare(self) -> DataFrame:
         return comparison.compare_sources(self.entry_series, self.mobility, self.settings)
 
+    def compare_with_outages(self, outages: DataFrame) -> DataFrame:
+        """The comparison table rebuilt with another list of outage days removed from both
+        periods, from the same stored roll-up and mobility index."""
+        s = self.settings
+        current = matching.current_period(self.daily_area_totals, outages, s)
+        baseline = matching.baseline_period(self.daily_area_totals, outages, s)
+        matched = matching.matched_change(baseline, current)
+        combined = matching.combined_mode_change(matched, s)
+        entry = comparison.entry_series(matched, combined, self.mobility, s)
+        return comparison.compare_sources(entry, self.mobility, s)
+
     def distances(self, excluded_days=None) -> DataFrame:
         return comparison.distance_by_area(self.compare, excluded_days, self.settings)
 

@@ -160,3 +160,29 @@ def test_network_change_pools_every_area(study):
     assert got[("Bus", "Entry/Boarding", D("2020-03-02"))][3] == pytest.approx(100 * (cur - base) / base)
     # 2020-03-05 is a bus outage day, so no mode is matched on it.
     assert not any(day == D("2020-03-05") for (_, _, day) in got)
+
+
+def test_rail_outage_days_widen_the_removed_days(study):
+    """2020-03-02 has Rail entries but no Rail exit (Bus has both), so only the wider rule
+    removes it; its scores equal the bus-rule comparison with that day left out."""
+    from pyspark.sql import functions as F
+
+    from ridership.operators import matching
+
+    s = study.settings
+    pooled = matching.pooled_outage_days(study.outages, s)
+    assert sorted(r.day for r in pooled.collect()) == [D("2020-03-02"), D("2020-03-05")]
+    wider = comparison.distance_by_area(study.compare_with_outages(pooled), None, s)
+    brute = comparison.distance_by_area(study.compare.where(F.col("day") != F.lit(D("2020-03-02"))), None, s)
+    assert sorted(map(tuple, wider.collect())) == sorted(map(tuple, brute.collect()))
+
+    effect = {(r.series, r.area): r for r in comparison.outage_rule_effect(study.distances(), wider).collect()}
+    removed = {
+        (r.series, r.area): r["count"]
+        for r in study.compare.where(F.col("day") == F.lit(D("2020-03-02"))).groupBy("series", "area").count().collect()
+    }
+    assert removed, "the fixture should have rows on the rail outage day"
+    for key, row in effect.items():
+        assert row.days_removed == removed.get(key, 0)
+        if row.days_all_outages is None:
+            assert row.days == removed[key]
