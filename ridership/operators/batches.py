@@ -37,12 +37,17 @@ def keep_latest_files(extracts: DataFrame, settings: StudySettings = DEFAULT_SET
 
     The winners table has one row per batch; its size is checked, then it is broadcast, so
     the tap rows are filtered where they are read, without a shuffle of the taps."""
-    # Distinct files first: a hash aggregation with a partial step on every task. The
-    # greatest name per batch is then picked by a window over one row per file; a string
-    # maximum grouped by batch would run as a sort-based aggregation over every tap row
-    # (the optimizer drops a distinct below a maximum, since the maximum ignores repeats).
+    winners = broadcast_if_small(winning_files(extracts), settings.broadcast_row_limit)
+    return extracts.join(winners, ["batch", "source_file"], "left_semi")
+
+
+def winning_files(extracts: DataFrame) -> DataFrame:
+    """(batch, source_file): the file with the greatest name in each batch.
+
+    Distinct files first: a hash aggregation with a partial step on every task. The
+    greatest name per batch is then picked by a window over one row per file; a string
+    maximum grouped by batch would run as a sort-based aggregation over every tap row
+    (the optimizer drops a distinct below a maximum, since the maximum ignores repeats)."""
     files = extracts.select("batch", "source_file").distinct()
     by_name = Window.partitionBy("batch").orderBy(F.col("source_file").desc())
-    winners = files.withColumn("_r", F.row_number().over(by_name)).where(F.col("_r") == 1).drop("_r")
-    winners = broadcast_if_small(winners, settings.broadcast_row_limit)
-    return extracts.join(winners, ["batch", "source_file"], "left_semi")
+    return files.withColumn("_r", F.row_number().over(by_name)).where(F.col("_r") == 1).drop("_r")

@@ -1,6 +1,23 @@
-"""Reserved for streaming ingest.
+"""Streaming ingest: weekly tap extracts added to a stored snapshot as they are delivered.
 
-The study reads finished extract files once, so no job streams. The batch jobs already
-survive reruns: a stored table is replaced whole, and a stopped write leaves the previous
-version in force (see :mod:`ridership.sources.snapshots`).
+The study itself reads finished files once (see :mod:`ridership.plans`); this package keeps
+a snapshot current as new weekly files land, without rescanning the files already taken in.
 """
+
+from ridership.streaming.incremental import (
+    INCREMENTAL_SNAPSHOT_SCHEMA,
+    RAW_TAP_SCHEMA,
+    apply_new_extracts,
+    read_incremental_snapshot,
+    run_tap_ingest,
+    start_tap_ingest,
+)
+
+__all__ = [
+    "INCREMENTAL_SNAPSHOT_SCHEMA",
+    "RAW_TAP_SCHEMA",
+    "apply_new_extracts",
+    "read_incremental_snapshot",
+    "run_tap_ingest",
+    "start_tap_ingest",
+]
