@@ -30,6 +30,13 @@ def latest_file_per_batch(spark: SparkSession, folder: str) -> DataFrame:
     return batches.latest_file_per_batch(Study(spark, folder).extracts)
 
 
+def resend_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Per re-delivered batch, the groups whose rows or taps the winning file changes
+    against each file it replaces."""
+    study = Study(spark, folder)
+    return batches.resend_corrections(study.extracts, study.settings)
+
+
 def unparsed_tap_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine: extract rows whose travel day does not parse are written to the
     ``tap_quarantine`` table; returns the failing texts with their row and file counts."""

@@ -244,6 +244,36 @@ FROM (SELECT *, max(source_file) OVER (PARTITION BY batch) AS mx FROM scan)
 GROUP BY batch
 """)
 
+RESEND_CORRECTIONS_SQL = _sql(("scan",), """
+, files AS (SELECT DISTINCT batch, source_file FROM scan),
+winners AS (SELECT batch, max(source_file) AS winning_file FROM files GROUP BY batch),
+pairs AS (
+  SELECT f.batch, f.source_file AS replaced_file, w.winning_file
+  FROM files f JOIN winners w ON f.batch = w.batch WHERE f.source_file <> w.winning_file),
+per_file AS (
+  SELECT batch, source_file, day, zone, mode, direction, time_band, count(*) AS rows, sum(taps) AS taps
+  FROM scan WHERE batch IN (SELECT batch FROM pairs)
+  GROUP BY batch, source_file, day, zone, mode, direction, time_band),
+r AS (
+  SELECT p.batch, p.replaced_file, p.winning_file, f.day, f.zone, f.mode, f.direction, f.time_band, f.rows, f.taps
+  FROM pairs p JOIN per_file f ON f.batch = p.batch AND f.source_file = p.replaced_file),
+w AS (
+  SELECT p.batch, p.replaced_file, p.winning_file, f.day, f.zone, f.mode, f.direction, f.time_band, f.rows, f.taps
+  FROM pairs p JOIN per_file f ON f.batch = p.batch AND f.source_file = p.winning_file)
+SELECT coalesce(r.batch, w.batch) AS batch, coalesce(r.replaced_file, w.replaced_file) AS replaced_file,
+       coalesce(r.winning_file, w.winning_file) AS winning_file, coalesce(r.day, w.day) AS day,
+       coalesce(r.zone, w.zone) AS zone, coalesce(r.mode, w.mode) AS mode,
+       coalesce(r.direction, w.direction) AS direction, coalesce(r.time_band, w.time_band) AS time_band,
+       CAST(coalesce(r.rows, 0) AS BIGINT) AS replaced_rows, CAST(r.taps AS BIGINT) AS replaced_taps,
+       CAST(coalesce(w.rows, 0) AS BIGINT) AS winning_rows, CAST(w.taps AS BIGINT) AS winning_taps,
+       CAST(coalesce(w.taps, 0) - coalesce(r.taps, 0) AS BIGINT) AS taps_change
+FROM r FULL JOIN w
+  ON r.batch = w.batch AND r.replaced_file = w.replaced_file AND r.day IS NOT DISTINCT FROM w.day
+ AND r.zone IS NOT DISTINCT FROM w.zone AND r.mode IS NOT DISTINCT FROM w.mode
+ AND r.direction IS NOT DISTINCT FROM w.direction AND r.time_band IS NOT DISTINCT FROM w.time_band
+WHERE NOT (coalesce(r.rows, 0) = coalesce(w.rows, 0) AND r.taps IS NOT DISTINCT FROM w.taps)
+""")
+
 UNPARSED_TAP_DATES_SQL = _sql(("scan",), """
 SELECT trafficdate, CAST(count(*) AS BIGINT) AS rows, CAST(count(DISTINCT source_file) AS BIGINT) AS files
 FROM scan WHERE day IS NULL GROUP BY trafficdate
@@ -526,6 +556,7 @@ def oracle_statements() -> dict[str, str]:
         "scan_mobility_reports": SCAN_MOBILITY_REPORTS_SQL,
         "latest_file_per_batch": LATEST_FILE_PER_BATCH_SQL,
         "unparsed_tap_dates": UNPARSED_TAP_DATES_SQL,
+        "resend_corrections": RESEND_CORRECTIONS_SQL,
         "tap_snapshot": TAP_SNAPSHOT_SQL,
         "snapshot_roundtrip": SNAPSHOT_ROUNDTRIP_SQL,
         "mobility_snapshot": MOBILITY_SNAPSHOT_SQL,

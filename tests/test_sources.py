@@ -178,3 +178,36 @@ def test_csv_folders_to_scores_end_to_end(spark, tmp_path):
     assert by_area[("Bus", "Barnet")] == (150.0, 3, 50.0)
     assert by_area[("Bus", "Westminster")] == (None, 2, None)
     assert study.matched.count() == 11
+
+
+def test_resend_corrections_list_only_changed_groups(spark):
+    """Made-up extracts: a batch sent twice with one count changed, a missing count filled
+    in, the same taps split over fewer rows, one new group and one unchanged group; a batch
+    sent once gives nothing."""
+    from ridership.operators.batches import resend_corrections
+
+    cols = "source_file string, trafficdate string, lsoa_2011 string, mode string, entryexit string, period string, n bigint"
+    first, resend, other = "2020-03-02_taps.csv", "2020-03-02_taps_resend.csv", "2020-03-09_taps.csv"
+    rows = [
+        (first, "2020-03-02", "Z1", "Bus", "Entry/Boarding", "AM", 10),
+        (first, "2020-03-03", "Z2", "Bus", "Entry/Boarding", "AM", None),
+        (first, "2020-03-04", "Z3", "Bus", "Entry/Boarding", "AM", 3),
+        (first, "2020-03-04", "Z3", "Bus", "Entry/Boarding", "AM", 2),
+        (first, "2020-03-06", "Z6", "Bus", "Entry/Boarding", "AM", 4),
+        (resend, "2020-03-02", "Z1", "Bus", "Entry/Boarding", "AM", 12),
+        (resend, "2020-03-03", "Z2", "Bus", "Entry/Boarding", "AM", 7),
+        (resend, "2020-03-04", "Z3", "Bus", "Entry/Boarding", "AM", 5),
+        (resend, "2020-03-05", "Z4", "Bus", "Entry/Boarding", "AM", 1),
+        (resend, "2020-03-06", "Z6", "Bus", "Entry/Boarding", "AM", 4),
+        (other, "2020-03-09", "Z1", "Bus", "Entry/Boarding", "AM", 9),
+    ]
+    got = {
+        r.zone: (r.replaced_file, r.winning_file, r.replaced_rows, r.replaced_taps, r.winning_rows, r.winning_taps, r.taps_change)
+        for r in resend_corrections(scan_tap_extracts(spark.createDataFrame(rows, cols))).collect()
+    }
+    assert got == {
+        "Z1": (first, resend, 1, 10, 1, 12, 2),
+        "Z2": (first, resend, 1, None, 1, 7, 7),
+        "Z3": (first, resend, 2, 5, 1, 5, 0),
+        "Z4": (first, resend, 0, None, 1, 1, 1),
+    }
