@@ -12,6 +12,7 @@ from __future__ import annotations
 import csv as _csv
 import io
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,11 +27,20 @@ def parse_header(line: str, sep: str = ",") -> list[str]:
     return next(_csv.reader(io.StringIO(line), delimiter=sep), [])
 
 
+# Header lines read at once: each read is one small request to the file system, so a
+# folder of many files on an object store is bound by round trips, not bytes.
+HEADER_READERS = 16
+
+
 def group_by_header(spark: SparkSession, paths: Iterable[str], sep: str = ",") -> dict[tuple[str, ...], list[str]]:
-    """Files keyed by their raw header."""
+    """Files keyed by their raw header, in the order given. Only the first line of each
+    file is read, several files at a time."""
+    paths = list(paths)
+    with ThreadPoolExecutor(max_workers=min(HEADER_READERS, max(1, len(paths)))) as pool:
+        headers = list(pool.map(lambda p: files.read_first_line(spark, p), paths))
     groups: dict[tuple[str, ...], list[str]] = {}
-    for p in paths:
-        groups.setdefault(tuple(parse_header(files.read_first_line(spark, p), sep)), []).append(p)
+    for p, line in zip(paths, headers):
+        groups.setdefault(tuple(parse_header(line, sep)), []).append(p)
     return groups
 
 
