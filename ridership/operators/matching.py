@@ -161,3 +161,21 @@ def network_change(a1: DataFrame, outages: DataFrame, settings: StudySettings =
     )
     matched = matched_change(baseline_period(network, outages, settings), current_period(network, outages, settings))
     return matched.drop("area")
+
+
+def band_change(band_totals: DataFrame, outages: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Network-wide matched change per time band: each current day's total of a band, mode
+    and direction against the matched baseline day's total of the same band. The periods
+    are built as for areas, with the band in the area's place; bands are then paired
+    null-safe, so rows without a band form their own series instead of being dropped."""
+    as_area = band_totals.withColumnRenamed("time_band", "area")
+    b = baseline_period(as_area, outages, settings).alias("b")
+    c = current_period(as_area, outages, settings).alias("c")
+    cond = reduce(lambda x, y: x & y, [F.col(f"b.{k}").eqNullSafe(F.col(f"c.{k}")) for k in MATCH_KEYS])
+    return b.join(c, cond, "inner").select(
+        F.col("b.cycle").alias("cycle"), F.col("c.match_key").alias("match_key"),
+        F.col("b.area").alias("time_band"), F.col("b.mode").alias("mode"), F.col("b.direction").alias("direction"),
+        F.col("b.base_day").alias("base_day"), F.col("c.day").alias("day"),
+        F.col("b.base_total").alias("base_total"), F.col("c.total").alias("total"),
+        percent_change("b.base_total", "c.total").alias("change"),
+    )

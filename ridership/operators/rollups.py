@@ -60,6 +60,21 @@ def daily_area_rollup_from_extracts(
     )
 
 
+def daily_band_totals(kept: DataFrame) -> DataFrame:
+    """Network totals per day, time band, mode and direction from the kept extract rows:
+    every row counted once, whatever its zone (no lookup is involved). A group whose counts
+    are all missing totals 0. Rows are summed per travel-day text first, so each task's
+    partial aggregation collapses zones and stops, and the day is parsed once per group."""
+    from ridership.functions.dates import parse_day
+
+    by_text = kept.groupBy("trafficdate", "time_band", "mode", "direction").agg(sum_or_zero("taps").alias("total"))
+    return (
+        by_text.withColumn("day", parse_day("trafficdate"))
+        .groupBy("day", "time_band", "mode", "direction")
+        .agg(F.sum("total").alias("total"))
+    )
+
+
 def daily_area_totals(rollup: DataFrame) -> DataFrame:
     """Total taps per day, area, mode and direction, with the rows summed."""
     return rollup.select(*AREA_KEYS, "total", "rows")

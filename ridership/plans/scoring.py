@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import comparison, matching
+from ridership.operators import batches, comparison, matching, rollups
 from ridership.plans.study import Study
 
 
@@ -48,6 +48,18 @@ def network_change(spark: SparkSession, folder: str) -> DataFrame:
     return matching.network_change(study.daily_area_totals, study.outages, study.settings)
 
 
+def band_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Network-wide change per time band, mode and direction of each current day against
+    its matched baseline day: which parts of the day lost most riders. The band totals
+    (one row per day, band, mode and direction) are stored, and the outage days are taken
+    from them, so the taps are read once."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    totals = study.store(rollups.daily_band_totals(kept), "daily_band_totals")
+    outages = matching.outage_days(totals, study.settings)
+    return matching.band_change(totals, outages, study.settings)
+
+
 def combined_mode_change(spark: SparkSession, folder: str) -> DataFrame:
     """Entry change with all modes summed per area and matched day pair."""
     return Study(spark, folder).combined

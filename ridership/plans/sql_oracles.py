@@ -361,6 +361,31 @@ FROM net_base b JOIN net_cur c
   ON b.cycle = c.cycle AND b.week = c.week AND b.dow = c.dow AND b.mode = c.mode AND b.direction = c.direction
 """)
 
+BAND_CHANGE_SQL = _sql(_A1 + ("outages",), f"""
+, band AS (
+  SELECT day, time_band, mode, direction, CAST(coalesce(sum(taps), 0) AS BIGINT) AS total
+  FROM kept GROUP BY day, time_band, mode, direction),
+band_cur AS (
+  SELECT day, time_band, mode, direction, total, CASE WHEN year(day) = 2020 THEN 1 ELSE 2 END AS cycle,
+         {_WEEK.format(d='day')} AS week, {_DOW.format(d='day')} AS dow
+  FROM band WHERE day > DATE '2020-02-14' AND day NOT IN (SELECT day FROM outages WHERE mode = 'Bus')),
+band_base AS (
+  SELECT c.cycle, n.day AS base_day, n.time_band, n.mode, n.direction, n.total AS base_total,
+         {_WEEK.format(d='n.day')} AS week, {_DOW.format(d='n.day')} AS dow
+  FROM band n, (VALUES (1), (2)) c(cycle)
+  WHERE ((c.cycle = 1 AND (n.day BETWEEN DATE '2019-02-15' AND DATE '2019-04-19'
+                           OR n.day BETWEEN DATE '2019-05-25' AND DATE '2019-12-31'))
+      OR (c.cycle = 2 AND n.day BETWEEN DATE '2019-01-01' AND DATE '2019-08-31'))
+    AND n.day NOT IN (SELECT day FROM outages WHERE mode = 'Bus'))
+SELECT CAST(b.cycle AS INTEGER) AS cycle,
+       CAST(c.cycle AS VARCHAR) || '-' || CAST(c.week AS VARCHAR) || '-' || CAST(c.dow AS VARCHAR) AS match_key,
+       b.time_band, b.mode, b.direction, b.base_day, c.day, b.base_total, c.total,
+       {_CHANGE.format(b='b.base_total', c='c.total')} AS change
+FROM band_base b JOIN band_cur c
+  ON b.cycle = c.cycle AND b.week = c.week AND b.dow = c.dow AND b.time_band IS NOT DISTINCT FROM c.time_band
+ AND b.mode = c.mode AND b.direction = c.direction
+""")
+
 COMBINED_MODE_CHANGE_SQL = _sql(_MATCH + ("combined",), "SELECT * FROM combined")
 
 COMPARE_SOURCES_SQL = _sql(_COMPARE, "SELECT * FROM compare")
@@ -573,6 +598,7 @@ def oracle_statements() -> dict[str, str]:
         "align_periods": ALIGN_PERIODS_SQL,
         "combined_mode_change": COMBINED_MODE_CHANGE_SQL,
         "network_change": NETWORK_CHANGE_SQL,
+        "band_change": BAND_CHANGE_SQL,
         "compare_sources": COMPARE_SOURCES_SQL,
         "distance_by_area": DISTANCE_BY_AREA_SQL,
         "distance_by_area_skipping_nulls": DISTANCE_BY_AREA_SKIPPING_NULLS_SQL,

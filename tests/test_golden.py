@@ -186,3 +186,21 @@ def test_rail_outage_days_widen_the_removed_days(study):
         assert row.days_removed == removed.get(key, 0)
         if row.days_all_outages is None:
             assert row.days == removed[key]
+
+
+def test_band_change_pairs_each_band_with_its_own(study):
+    """AM boardings on 2020-03-02 (50 + 100 + 5 + 7, unknown zone Z9 included) against the
+    matched 2019-03-04 (60 + 400 + 10 + 7); the PM band has no current row that day."""
+    from ridership.operators import batches, matching
+
+    s = study.settings
+    totals = rollups.daily_band_totals(batches.keep_latest_files(study.extracts, s))
+    got = {
+        (r.time_band, r.mode, r.direction, r.day): (r.base_day, r.base_total, r.total, r.change)
+        for r in matching.band_change(totals, matching.outage_days(totals, s), s).collect()
+    }
+    assert got[("AM", "Bus", "Entry/Boarding", D("2020-03-02"))] == (
+        D("2019-03-04"), 477, 162, pytest.approx(100.0 * (162 - 477) / 477)
+    )
+    assert not any(k[0] == "PM" and k[3] == D("2020-03-02") for k in got)
+    assert not any(k[3] == D("2020-03-05") for k in got)
