@@ -75,3 +75,27 @@ def test_no_sort_based_aggregation_over_tap_rows(study):
     text = plan_text(study.build_tap_snapshot())
     assert "SortAggregate" not in text
     assert "WindowGroupLimit" in text
+
+
+def test_band_change_and_resend_corrections_stay_in_the_jvm(study):
+    """Both read the kept or resent extract rows through a hash aggregation with a partial
+    step, and join only aggregated tables, without Python or cartesian products."""
+    from ridership.operators import batches, rollups
+
+    s = study.settings
+    totals = rollups.daily_band_totals(batches.keep_latest_files(study.extracts, s))
+    texts = [
+        plan_text(matching.band_change(totals, matching.outage_days(totals, s), s)),
+        plan_text(batches.resend_corrections(study.extracts, s)),
+    ]
+    for text in texts:
+        for bad in ("PythonUDF", "BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin", "SortAggregate"):
+            assert bad not in text
+        assert "HashAggregate" in text
+
+
+def test_pooled_outages_rebuild_only_small_tables(study):
+    """The wider outage rule reuses the stored roll-up: the tap table is not scanned again."""
+    pooled = matching.pooled_outage_days(study.outages, study.settings)
+    text = plan_text(study.compare_with_outages(pooled))
+    assert "tap_counts" not in text
