@@ -107,10 +107,21 @@ def start_tap_ingest(
 ) -> StreamingQuery:
     """Starts the stream from the ``landing`` folder into the snapshot at ``root``. With
     ``available_now`` it stops once everything delivered so far is taken in; otherwise it
-    keeps watching the folder. CSV extracts are read with a header and ``NA`` as missing."""
+    keeps watching the folder.
+
+    CSV extracts are read with a header and ``NA`` as missing. A stream binds CSV columns
+    by position, so each file's header is checked against ``schema`` and a file whose
+    columns are named or ordered otherwise stops the stream instead of swapping values;
+    folders of mixed layouts are read in batch by
+    :func:`ridership.sources.read_tap_csv_folder`, which binds by name."""
     reader = spark.readStream.schema(schema).format(file_format)
     if file_format == "csv":
-        reader = reader.option("header", True).option("nullValue", "NA").option("emptyValue", "")
+        reader = (
+            reader.option("header", True)
+            .option("enforceSchema", False)
+            .option("nullValue", "NA")
+            .option("emptyValue", "")
+        )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     _, _, checkpoint = _paths(root)

@@ -87,3 +87,30 @@ def test_stream_resumes_from_its_checkpoint(spark, tmp_path):
     second = run_tap_ingest(spark, str(landing), root, lookup)
     want = _batch_snapshot(spark, WEEK1 + WEEK1_RESEND + WEEK2)
     assert _rows(second) == _rows(want.select(*second.columns))
+
+
+def test_csv_stream_checks_each_header(spark, tmp_path):
+    """Made-up CSV extracts: a file in the declared column order is taken in; a file with
+    two columns swapped stops the stream rather than swapping their values."""
+    import pytest
+
+    header = "source_file,trafficdate,lsoa_2011,mode,entryexit,period,n\n"
+    good = tmp_path / "good"
+    good.mkdir()
+    (good / "2020-03-02_taps.csv").write_text(
+        header + "2020-03-02_taps.csv,2020-03-02,Z1,Bus,Entry/Boarding,AM,10\n"
+        "2020-03-02_taps.csv,2020-03-03,Z2,Bus,Entry/Boarding,AM,NA\n"
+    )
+    lookup = _lookup(spark)
+    got = run_tap_ingest(spark, str(good), str(tmp_path / "snap_good"), lookup, file_format="csv")
+    want = _batch_snapshot(spark, WEEK1)
+    assert _rows(got) == _rows(want.select(*got.columns))
+
+    swapped = tmp_path / "swapped"
+    swapped.mkdir()
+    (swapped / "2020-03-02_taps.csv").write_text(
+        "source_file,lsoa_2011,trafficdate,mode,entryexit,period,n\n"
+        "2020-03-02_taps.csv,Z1,2020-03-02,Bus,Entry/Boarding,AM,10\n"
+    )
+    with pytest.raises(Exception, match="header does not conform"):
+        run_tap_ingest(spark, str(swapped), str(tmp_path / "snap_swapped"), lookup, file_format="csv")
