@@ -58,6 +58,38 @@ def count_distinct_zones(taps: DataFrame) -> DataFrame:
     )
 
 
+def rows_per_zone(rows: DataFrame) -> DataFrame:
+    """(zone, rows): rows per zone, a missing zone counting as one zone. The partial step
+    on every task collapses the hot zone before the shuffle."""
+    return rows.groupBy("zone").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def zone_row_shares(per_zone: DataFrame, lookup: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` zones of :func:`rows_per_zone` holding the most rows, in a fixed order
+    (rows descending, then zone with the missing zone first): ``rank``, the zone, its
+    ``rows``, its ``share`` of all rows in percent, and ``in_lookup``.
+
+    ``per_zone`` is read three times (the top ``n`` as a distributed take-ordered, the
+    total as a scalar subquery, and the lookup check), so it should be a stored table,
+    not a plan over the taps. Only the ``n`` chosen zones meet the lookup, as a broadcast
+    side."""
+    total = per_zone.agg(F.sum("rows")).scalar()
+    top = per_zone.orderBy(F.desc("rows"), F.asc_nulls_first("zone")).limit(n)
+    known = (
+        lookup.select("zone").join(F.broadcast(top.select("zone")), "zone", "left_semi")
+        .distinct()
+        .withColumn("in_lookup", F.lit(True))
+    )
+    order = Window.orderBy(F.desc("rows"), F.asc_nulls_first("zone"))
+    return top.join(known, "zone", "left").select(
+        F.row_number().over(order).alias("rank"),
+        "zone",
+        "rows",
+        (F.lit(100.0) * F.col("rows") / total).alias("share"),
+        F.coalesce(F.col("in_lookup"), F.lit(False)).alias("in_lookup"),
+    )
+
+
 def tap_value_lists(taps: DataFrame, columns: tuple[str, ...] = ("mode", "direction", "time_band")) -> DataFrame:
     """Per column and distinct value (null is a value of its own; case and blanks count):
     the rows with that value. The combinations are counted once, then unpivoted."""

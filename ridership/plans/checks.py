@@ -36,6 +36,18 @@ def count_distinct_zones(spark: SparkSession, folder: str) -> DataFrame:
     return quality.count_distinct_zones(Study(spark, folder).taps)
 
 
+def zone_row_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty zones holding the most kept tap rows, with their share of all rows and
+    whether the lookup knows them: the interchange zones that the hot-zone split is for.
+    The per-zone counts are stored, so the taps are read once."""
+    from ridership.operators import batches
+
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    per_zone = study.store(quality.rows_per_zone(kept), "rows_per_zone")
+    return quality.zone_row_shares(per_zone, study.lookup)
+
+
 def tap_value_lists(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values of mode, direction and time band with their row counts."""
     return quality.tap_value_lists(Study(spark, folder).taps)

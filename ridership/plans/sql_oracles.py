@@ -529,6 +529,16 @@ SELECT CAST(count(DISTINCT zone) + CASE WHEN count(*) FILTER (WHERE zone IS NULL
 FROM taps
 """)
 
+ZONE_ROW_SHARES_SQL = _sql(_TAPS, """
+, per_zone AS (SELECT zone, CAST(count(*) AS BIGINT) AS rows FROM kept GROUP BY zone),
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY rows DESC, zone ASC NULLS FIRST) AS INTEGER) AS rank
+  FROM per_zone)
+SELECT rank, zone, rows, 100.0::DOUBLE * rows / (SELECT sum(rows) FROM per_zone) AS share,
+       zone IN (SELECT lsoa11cd FROM zone_lookup) IS TRUE AS in_lookup
+FROM top WHERE rank <= 20
+""")
+
 TAP_VALUE_LISTS_SQL = _sql(_TAPS, """
 SELECT 'mode' AS column_name, mode AS value, CAST(count(*) AS BIGINT) AS rows FROM taps GROUP BY mode
 UNION ALL
@@ -624,6 +634,7 @@ def oracle_statements() -> dict[str, str]:
         "zones_per_area": ZONES_PER_AREA_SQL,
         "count_distinct_zones": COUNT_DISTINCT_ZONES_SQL,
         "tap_value_lists": TAP_VALUE_LISTS_SQL,
+        "zone_row_shares": ZONE_ROW_SHARES_SQL,
         "clean_area_names": CLEAN_AREA_NAMES_SQL,
         "date_extent": DATE_EXTENT_SQL,
         "profile_tap_snapshot": PROFILE_TAP_SNAPSHOT_SQL,

@@ -204,3 +204,23 @@ def test_band_change_pairs_each_band_with_its_own(study):
     )
     assert not any(k[0] == "PM" and k[3] == D("2020-03-02") for k in got)
     assert not any(k[3] == D("2020-03-05") for k in got)
+
+
+def test_zone_row_shares_match_a_plain_count(study):
+    """Zone row counts of the golden extract (one file, so every row is kept) counted in
+    Python: order, shares and lookup membership agree, and a limit below the number of
+    zones keeps the heaviest ones."""
+    import collections
+
+    from golden import TAPS, ZONES
+    from ridership.operators import batches
+
+    counts = collections.Counter(row[1] for row in TAPS)
+    order = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    known = {z for z, _ in ZONES}
+    per_zone = quality.rows_per_zone(batches.keep_latest_files(study.extracts, study.settings))
+    got = [tuple(r) for r in quality.zone_row_shares(per_zone, study.lookup).collect()]
+    want = [(i + 1, z, n, pytest.approx(100.0 * n / len(TAPS)), z in known) for i, (z, n) in enumerate(order)]
+    assert sorted(got) == want
+    top2 = [r.zone for r in quality.zone_row_shares(per_zone, study.lookup, n=2).collect()]
+    assert sorted(top2) == sorted(z for z, _ in order[:2])
