@@ -99,3 +99,16 @@ def test_pooled_outages_rebuild_only_small_tables(study):
     pooled = matching.pooled_outage_days(study.outages, study.settings)
     text = plan_text(study.compare_with_outages(pooled))
     assert "tap_counts" not in text
+
+
+def test_zone_share_report_reads_only_the_stored_counts(study):
+    """The report reads the per-zone counts three times (top zones, total, lookup check);
+    from the stored counts none of those reads reaches the tap table."""
+    from ridership.operators import batches, quality
+
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    per_zone = study.store(quality.rows_per_zone(kept), "rows_per_zone")
+    text = plan_text(quality.zone_row_shares(per_zone, study.lookup))
+    assert "tap_counts" not in text
+    assert "TakeOrderedAndProject" in text
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
