@@ -9,7 +9,7 @@ Subpackages:
     sources    readers and writers (tap extracts, zone lookup, mobility reports, stored tables)
     operators  DataFrame -> DataFrame steps (roll-ups, matching, comparison, quality, series)
     plans      jobs over a folder of raw tables, composed by :class:`ridership.plans.Study`
-    streaming  reserved; the study reads finished files once
+    streaming  incremental ingest of newly delivered weekly extracts (Structured Streaming)
 """
 
 from ridership.settings import DEFAULT_SETTINGS, BaselineWindow, StudySettings
