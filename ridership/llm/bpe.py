@@ -30,7 +30,7 @@ from ridership.llm.batches import add_columns, texts_of
 from ridership.llm.pieces import PieceEncoder
 
 #: Entries of the pair-compatibility table that a worker keeps; it is filled on demand.
-KEPT_PAIRS = 500_000
+KEPT_PAIRS = 200_000
 _NEVER = 1 << 60
 
 
@@ -199,10 +199,16 @@ def decode_ids(docs: DataFrame, vocabulary_file: str, ids: str = "token_ids", te
 
 def encoding_digests(docs: DataFrame, vocabulary_file: str) -> DataFrame:
     """Per document: number of tokens, SHA-256 of its packed ids and of the decoded text."""
-    encoded = encode_texts(docs.select("doc_id", "text"), vocabulary_file).select("doc_id", "token_ids")
-    return decode_ids(encoded, vocabulary_file).select(
+
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        known = vocabulary(vocabulary_file)
+        ids = known.encode(texts_of(batch))
+        return {"token_ids": pa.array(ids, pa.binary()), "text": pa.array(map(known.decode, ids), pa.string())}
+
+    both = add_columns(docs.select("doc_id", "text"), {"token_ids": T.BinaryType(), "text": T.StringType()}, compute)
+    return both.select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(F.encode("decoded", "UTF-8"), 256).alias("decoded_sha256"),
+        F.sha2(F.encode("text", "UTF-8"), 256).alias("decoded_sha256"),
     )

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridership.llm.batches import add_columns, stored
+from ridership.llm.batches import add_columns, keeping_columns, stored
 
 #: Words are matched in UTF-8 bytes, where every byte of a non-ASCII character is 0x80 or more.
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
@@ -156,8 +156,4 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The rows of ``docs`` that aren't contaminated, with their own columns."""
-    names = [f"_doc_{i}" for i in range(len(docs.columns))]
-    text = docs.columns.index("text")
-    inner = docs.toDF(*names).withColumn("text", F.col(names[text]))
-    kept = find_items(inner, benchmark).filter(~F.col("contaminated"))
-    return kept.select(*names).toDF(*docs.columns)
+    return keeping_columns(docs, lambda own: find_items(own, benchmark).filter(~F.col("contaminated")))

@@ -6,7 +6,7 @@ pass over its bytes; a text's is the product over its words. Single bytes are pi
 every word has at least one segmentation. The piece probabilities are learned by expectation
 maximisation on a bounded sample of labelled texts.
 
-All distinct words of an Arrow batch go through the forward pass together, grouped by length.
+New words go through the forward pass together, grouped by length; scores of recent words are kept.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ TEXTS_PER_LANGUAGE, LANGUAGES = 300, 200
 ROUNDS = 3
 #: A word of more bytes is scored in parts of this many, each on its own.
 LONGEST_WORD = 40
+#: Words whose scores a task keeps.
+KEPT_WORDS = 200_000
 SMOOTHING = 0.02
 WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 
@@ -117,12 +120,12 @@ def words_of(text: bytes) -> list[bytes]:
     return words
 
 
-def by_length(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """(places in ``words``, their byte matrix) for each length."""
+def by_length(words: list[bytes], most: int = 4096) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """(places in ``words``, their byte matrix) for each length, about ``most`` words at a time."""
     lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
     for length in np.unique(lengths):
         places = np.flatnonzero(lengths == length)
-        for part in np.array_split(places, max(1, len(places) // 4096)):  # keeps the arrays small
+        for part in np.array_split(places, max(1, len(places) // most)):
             yield part, _word_matrix([words[i] for i in part])
 
 
@@ -155,11 +158,31 @@ class LanguageModel:
     def word_scores(self, vocabulary_file: str, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
-        for places, rows in by_length(words):
+        for places, rows in by_length(words, max(64, 16384 // max(1, len(self.languages)))):
             out[places] = np.log(pieces(vocabulary_file).forward(rows, self.chances))
         return out
 
 
+class WordScores:
+    """Scores of the words met so far, so that a repeated word is scored once."""
+
+    def __init__(self, model: LanguageModel, vocabulary_file: str) -> None:
+        self.model, self.vocabulary_file = model, vocabulary_file
+        self.places: dict[bytes, int] = {}
+        self.scores = np.zeros((0, len(model.languages)))
+
+    def __call__(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """For each text, its words' log probabilities in each language."""
+        if len(self.places) > KEPT_WORDS:
+            self.places, self.scores = {}, self.scores[:0]
+        before, places = len(self.places), self.places
+        number = places.setdefault
+        seen = [np.fromiter((number(w, len(places)) for w in words_of(t)), dtype=np.int64) for t in texts]
+        new = self.model.word_scores(self.vocabulary_file, list(islice(places, before, None)))
+        self.scores = np.concatenate([self.scores, new])
+        return (self.scores[words] for words in seen)
+
+
 def labelled_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, list[str]]:
     """Up to ``per_language`` whole texts of each of the ``LANGUAGES`` most frequent labels,
     chosen by a hash of the text."""
@@ -184,21 +207,19 @@ def identify(docs: DataFrame, model: LanguageModel, vocabulary_file: str) -> Dat
     the model knows no language. Only the text decides; equal texts get equal answers.
     """
 
+    scores_of = WordScores(model, vocabulary_file)
+
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         column = batch.column(batch.schema.get_field_index("text"))
-        lowered = pc.utf8_lower(column).cast(pa.large_binary()).to_pylist()
-        places: dict[bytes, int] = {}
-        number = places.setdefault
-        seen = [np.fromiter((number(w, len(places)) for w in words_of(t or b"")), dtype=np.int64) for t in lowered]
-        scores = model.word_scores(vocabulary_file, list(places))
+        lowered = pc.utf8_lower(column).fill_null("").cast(pa.large_binary()).to_pylist()
         names, sure = [], []
-        for text, words in zip(column, seen, strict=True):
+        for text, words in zip(column, scores_of(lowered), strict=True):
             value = text.as_py()
             if value is None or not len(words) or not model.languages or not LETTER.search(value):
                 names.append(UNKNOWN)
                 sure.append(0.0)
                 continue
-            total = scores[words].sum(axis=0)
+            total = words.sum(axis=0)
             best = int(total.argmax())
             names.append(model.languages[best])
             sure.append(float(1 / np.exp(np.maximum(total - total[best], -700)).sum()))

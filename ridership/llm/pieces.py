@@ -21,7 +21,7 @@ from ridership.llm.words import mix, powers
 LETTER, NUMBER, OTHER, SPACE, BETWEEN = range(5)
 #: Characters of text cut at a time, and pieces whose ids are kept.
 SLICE_CHARACTERS = 60_000
-KEPT_PIECES = 500_000
+KEPT_PIECES = 200_000
 #: Longest piece whose ids are kept.
 KEPT_LENGTH = 64
 

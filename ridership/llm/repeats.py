@@ -100,7 +100,8 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
     the original text, in code points.
 
     Every row stays, also one whose text becomes empty; null and empty texts are unchanged.
-    Rows that share both id and text count as one document and are cut alike.
+    Rows that share both id and text count as one document and are cut alike. A column already
+    named ``removed`` is replaced.
     """
     found = repeated_units(docs).toDF("_at_id", "_at_hash", "_units")
     same = docs["doc_id"].eqNullSafe(F.col("_at_id")) & (F.xxhash64(docs["text"]) == F.col("_at_hash"))
@@ -126,4 +127,4 @@ def remove_repeats(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame
 
     span = T.StructType([T.StructField("first", T.IntegerType()), T.StructField("end", T.IntegerType())])
     cut_out = add_columns(marked, {"text": T.StringType(), "removed": T.ArrayType(span)}, compute)
-    return cut_out.select(*docs.columns, "removed")
+    return cut_out.select(*[name for name in docs.columns if name.lower() != "removed"], "removed")

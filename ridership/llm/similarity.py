@@ -29,8 +29,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from ridership.llm.batches import add_columns, broadcast_if_small, stored
+from ridership.llm.batches import add_columns, broadcast_if_small, passing, stored
 from ridership.llm.components import connected
 from ridership.llm.words import hash_words, mix, shingle_hashes, text_slices
 
@@ -38,6 +39,8 @@ WIDTH = 5
 #: Least similarity in hundredths.
 SIMILAR = 80
 COUNTERS = 1 << 20
+#: Bits that mark the prefix tokens of more than one set.
+MARKS = 1 << 27
 #: Orders used after the first.
 FURTHER_ORDERS = 2
 GROUP_SETS = 1000
@@ -59,8 +62,8 @@ def _text(batch: pa.RecordBatch) -> pa.Array:
 def frequency_levels(docs: DataFrame) -> np.ndarray:
     """How far each counter stands above the others, 0 for most: the first order's main key.
 
-    Every task counts the shingles of its documents in ``COUNTERS`` counters; the counts are
-    added up in a tree, so neither the driver nor a task holds more than a few of the arrays.
+    Every task counts the shingles of its documents in ``COUNTERS`` counters. The counts are
+    added up by a few tasks and then by the driver, none of which holds more than two arrays.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,8 +81,18 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
                 np.add.at(counts, (np.concatenate(held) >> _COUNTER_SHIFT).astype(np.int64), 1)
         yield pa.record_batch({"counts": pa.array([counts.tobytes()], pa.binary())})
 
-    parts = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row[0], dtype=np.int64))
-    counts = parts.treeReduce(np.add) if not parts.isEmpty() else np.zeros(COUNTERS, dtype=np.int64)
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(COUNTERS, dtype=np.int64)
+        for batch in batches:
+            for part in batch.column(0):
+                total += np.frombuffer(part.as_buffer(), dtype=np.int64)
+        yield pa.record_batch({"counts": pa.array([total.tobytes()], pa.binary())})
+
+    counted = stored(docs.select("text").mapInArrow(count, "counts binary"), "counters")
+    parts = max(1, int(counted.count() ** 0.5))
+    counts = np.zeros(COUNTERS, dtype=np.int64)
+    for row in counted.repartition(parts).mapInArrow(add, "counts binary").toLocalIterator():
+        counts += np.frombuffer(row[0], dtype=np.int64)
     usual = max(float(np.median(counts)), 1.0)
     above = (counts - usual - 4 * np.sqrt(usual)) / np.sqrt(usual)
     return np.clip(np.log2(np.maximum(above, 1)), 0, 15).astype(np.uint8)
@@ -128,12 +141,13 @@ def signatures(docs: DataFrame) -> DataFrame:
 
     new = {"n_shingles": T.LongType(), "set_id": T.LongType(), "tokens": T.ArrayType(T.LongType()), "further": T.BinaryType()}
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    return stored(add_columns(rows, new, compute).drop("text"), "signatures")
+    return add_columns(rows, new, compute).drop("text")
 
 
 def in_blocks(members: DataFrame) -> DataFrame:
-    """(key, set_id) of (group, set_id): a group of up to ``GROUP_SETS`` sets is one block, a
-    larger one is dealt out so that every two of its sets meet in a block."""
+    """(key, set_id, n_shingles) of (group, set_id, n_shingles): a group of up to ``GROUP_SETS``
+    sets is one block, a larger one is dealt out so that every two of its sets meet in a block.
+    A block is cut where two neighbouring sizes are too far apart for a link across them."""
     sizes = members.groupBy("group").agg(F.ceil(F.count("*") / GROUP_SETS).cast("int").alias("parts"))
     large = sizes.filter("parts > 1")
     own = F.pmod(F.xxhash64("set_id"), F.coalesce("parts", F.lit(1))).cast("int")
@@ -142,7 +156,19 @@ def in_blocks(members: DataFrame) -> DataFrame:
     key = F.when(F.col("parts").isNull(), F.col("group")).otherwise(
         F.xxhash64("group", F.least("own", "other"), F.greatest("own", "other"))
     )
-    return dealt.select(key.alias("key"), "set_id")
+    by_size = Window.partitionBy("key").orderBy("n_shingles", "set_id")
+    cut = F.coalesce(100 * F.lag("n_shingles").over(by_size) < SIMILAR * F.col("n_shingles"), F.lit(True))
+    last = F.coalesce(100 * F.col("n_shingles") < SIMILAR * F.lead("n_shingles").over(by_size), F.lit(True))
+    blocks = dealt.select(key.alias("key"), "set_id", "n_shingles").withColumns({"cut": cut, "last": last})
+    blocks = blocks.withColumn("run", F.sum(F.col("cut").cast("int")).over(by_size)).filter("not (cut and last)")
+    return blocks.select(F.xxhash64("key", "run").alias("key"), "set_id")
+
+
+def at_their_documents(blocks: DataFrame, one_each: DataFrame) -> DataFrame:
+    """(at_id, at_hash, set_id, keys): the blocks of each set, at the document that stands for
+    it. The table is narrow, so that the sets themselves are shuffled to their blocks only."""
+    keys = blocks.groupBy("set_id").agg(F.collect_set("key").alias("keys"))
+    return stored(keys.join(one_each, "set_id").select(F.col("at.doc_id").alias("at_id"), F.col("at.text_hash").alias("at_hash"), "set_id", "keys"), "blocks")
 
 
 def _per_block(members: DataFrame, payload: str, handle: Callable[[np.ndarray, list[bytes]], Iterator[tuple[int, int]]]) -> DataFrame:
@@ -153,6 +179,8 @@ def _per_block(members: DataFrame, payload: str, handle: Callable[[np.ndarray, l
         out: list[tuple[int, int]] = []
         for batch in batches:
             for row_key, set_id, data in zip(*(batch.column(i).to_pylist() for i in range(3)), strict=True):
+                if row_key == key and set_id == ids[-1]:
+                    continue  # a repeated row
                 if row_key != key:
                     if len(ids) > 1:
                         out += handle(np.array(ids), held)
@@ -166,7 +194,7 @@ def _per_block(members: DataFrame, payload: str, handle: Callable[[np.ndarray, l
             out += handle(np.array(ids), held)
         yield pa.record_batch({"low": pa.array([a for a, _ in out], pa.int64()), "set_id": pa.array([b for _, b in out], pa.int64())})
 
-    rows = members.select("key", "set_id", payload).repartition("key").sortWithinPartitions("key")
+    rows = members.select("key", "set_id", payload).repartition("key").sortWithinPartitions("key", "set_id")
     return rows.mapInArrow(run, "low long, set_id long")
 
 
@@ -219,6 +247,8 @@ def share_further_tokens(ids: np.ndarray, packed: list[bytes]) -> Iterator[tuple
     allowed = np.ones((len(ids), len(ids)), dtype=bool)
     for order in range(FURTHER_ORDERS):
         allowed &= overlaps([np.unique(t[order]) for t in tokens]) > 0
+    size = np.array([t.shape[1] for t in tokens])  # a fifth of the set's, rounded down, and one
+    allowed &= 100 * np.minimum.outer(size, size) > SIMILAR * (np.maximum.outer(size, size) - 1)
     for first, member in forest(allowed):
         yield int(ids[first]), int(ids[member])
 
@@ -234,28 +264,61 @@ def verified_links(ids: np.ndarray, packed: list[bytes]) -> Iterator[tuple[int,
             yield int(ids[first]), int(ids[member])
 
 
-def links(docs: DataFrame, marks: DataFrame) -> DataFrame:
-    """(low, set_id): edges that connect exactly the sets that chains of links connect."""
-    tokens = marks.filter("set_id is not null").select(F.explode("tokens").alias("token"), "set_id")
+def marked(shared: DataFrame) -> np.ndarray:
+    """A bit for each of ``MARKS`` slots, set where a token of ``shared`` falls into the slot."""
+    slots = shared.select(F.expr(f"token & {MARKS - 1}L").alias("slot"))
+    found = slots.groupBy(F.expr("slot >> 6").alias("word")).agg(F.expr("bit_or(1L << cast(slot & 63 as int))").alias("bits")).toArrow()
+    out = np.zeros(MARKS // 64, dtype=np.int64)
+    out[found["word"].to_numpy()] = found["bits"].to_numpy()
+    return out
+
+
+def with_marked_tokens(sets: DataFrame, marks: np.ndarray) -> DataFrame:
+    """``sets`` with only the tokens whose slot is marked. The others are in one set only, so
+    most tokens needn't be shuffled to find the groups."""
+    known = sets.sparkSession.sparkContext.broadcast(marks)
+
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        column = batch.column(batch.schema.get_field_index("tokens"))
+        tokens = column.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+        slot = tokens & (MARKS - 1)
+        keep = known.value[slot >> 6] >> (slot & 63) & 1 == 1
+        lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+        before = np.append(0, np.cumsum(keep))
+        offsets = before[np.append(0, np.cumsum(lengths))]
+        return {"tokens": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(tokens[keep]))}
+
+    return add_columns(sets, {"tokens": T.ArrayType(T.LongType())}, compute)
+
+
+def links(docs: DataFrame, marks: DataFrame, remove_marks: Callable[[], None] = lambda: None) -> DataFrame:
+    """(low, set_id): edges that connect exactly the sets that chains of links connect.
+    ``remove_marks`` is called when the signatures aren't needed any more."""
+    sets = marks.filter("set_id is not null")
+    tokens = sets.select(F.explode("tokens").alias("token"), "set_id")
     shared = tokens.groupBy("token").agg(F.min("set_id").alias("group"), F.max("set_id").alias("last"))
-    shared = shared.filter("group < last").select("token", "group")
+    shared = stored(shared.filter("group < last").select("token", "group"), "shared-tokens")
+    tokens = with_marked_tokens(sets.select("set_id", "tokens"), marked(shared)).select(F.explode("tokens").alias("token"), "set_id")
     members = stored(tokens.join(shared, "token").select("group", "set_id").distinct(), "candidates")
-    one_each = marks.filter("set_id is not null").groupBy("set_id").agg(
-        F.first("further").alias("further"), F.min(F.struct("doc_id", "text_hash")).alias("at")
-    )
-    packed = in_blocks(members).join(one_each.select("set_id", "further"), "set_id")
+    one_each = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("n_shingles").alias("n_shingles"))
+    one_each = stored(one_each.join(members.select("set_id").distinct(), "set_id", "left_semi"), "candidate-sets")
+    sized = one_each.select("set_id", "n_shingles")
+
+    def to_blocks(groups: DataFrame, rows: DataFrame) -> DataFrame:
+        wanted = at_their_documents(in_blocks(groups.join(sized, "set_id")), one_each)
+        same = rows["doc_id"].eqNullSafe(F.col("at_id")) & (rows["text_hash"] == F.col("at_hash"))
+        return rows.drop("set_id").join(broadcast_if_small(wanted), same)
+
+    packed = to_blocks(members, sets.select("doc_id", "text_hash", "further")).select("set_id", "further", F.explode("keys").alias("key"))
     narrowed = stored(_per_block(packed, "further", share_further_tokens).withColumnRenamed("low", "group").distinct(), "narrowed")
+    remove_marks()
 
     def whole_set(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         return {"shingles": pa.array([one.astype("<u8").tobytes() for one in shingle_sets(_text(batch))], pa.binary())}
 
-    wanted = narrowed.select("set_id").distinct().join(one_each, "set_id").select("set_id", "at.doc_id", "at.text_hash")
-    wanted = stored(wanted, "verified-sets")
-    texts = docs.select("doc_id", "text").withColumn("text_hash", F.xxhash64("text"))
-    same = texts["doc_id"].eqNullSafe(wanted["doc_id"]) & (texts["text_hash"] == wanted["text_hash"])
-    chosen = texts.join(broadcast_if_small(wanted), same).select("set_id", "text")
-    sets = add_columns(chosen, {"shingles": T.BinaryType()}, whole_set).drop("text")
-    return _per_block(in_blocks(narrowed).join(sets, "set_id"), "shingles", verified_links).distinct()
+    chosen = to_blocks(narrowed, docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))).select("set_id", "keys", "text")
+    whole = add_columns(chosen, {"shingles": T.BinaryType()}, whole_set).select("set_id", "shingles", F.explode("keys").alias("key"))
+    return _per_block(whole, "shingles", verified_links).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -265,9 +328,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A text without words has no shingles and is linked with nothing. Repeated rows all stay and
     share a component; a null doc_id counts only where the whole component has no other id.
     """
-    marks = signatures(docs)
-    labels = connected(links(docs, marks).toDF("a", "b"))
-    known = marks.select("doc_id", "text_hash", "n_shingles", "set_id").join(labels, marks["set_id"] == labels["node"], "left")
+    marks, remove = passing(signatures(docs), "signatures")
+    known = stored(marks.select("doc_id", "text_hash", "n_shingles", "set_id"), "sets")
+    labels = connected(links(docs, marks, remove).toDF("a", "b"))
+    known = known.join(labels, known["set_id"] == labels["node"], "left")
     known = known.withColumn("label", F.coalesce("label", "set_id")).drop("node", "set_id")
     least = known.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))
     return known.join(least, "label", "left").select(
