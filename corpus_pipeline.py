@@ -18,8 +18,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """Drops documents without a recognisable language: those with no text or no letter."""
     pieces = vocabulary_file(PIECE_VOCABULARY)
     model = language.LanguageModel.learn(pieces, language.labelled_sample(docs))
-    named = language.identify(docs, model, pieces)
-    return named.filter(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    return batches.keeping_columns(docs, lambda own: language.identify(own, model, pieces).filter(F.col("lang_pred") != language.UNKNOWN))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
