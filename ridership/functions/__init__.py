@@ -27,7 +27,6 @@ from ridership.functions.text import (
     clean_area_name,
     clean_column_names,
     paste,
-    strip_suffix_names,
 )
 
 __all__ = [
@@ -47,7 +46,6 @@ __all__ = [
     "squared_gap",
     "strict_mean",
     "strict_sum",
-    "strip_suffix_names",
     "sum_or_zero",
     "week_of_year",
     "weekday",

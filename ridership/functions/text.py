@@ -31,11 +31,6 @@ def batch_of(source_file: Column | str, length: int = 10) -> Column:
     return F.substring(as_column(source_file), 1, length)
 
 
-def strip_suffix_names(columns: list[str], suffix: str) -> dict[str, str]:
-    """Renames for headers that contain ``suffix``: its first occurrence is removed."""
-    return {c: c.replace(suffix, "", 1) for c in columns if suffix in c}
-
-
 def clean_column_name(name: str) -> str:
     """Lower-case snake_case header: runs of other characters become one underscore."""
     s = re.sub(r"([a-z])([A-Z])", r"\1_\2", name.strip())
@@ -44,12 +39,16 @@ def clean_column_name(name: str) -> str:
 
 
 def clean_column_names(names: list[str]) -> list[str]:
-    """Cleans headers and makes them unique by numbering repeats: a, a_2, a_3."""
-    seen: dict[str, int] = {}
+    """Cleans headers and makes them unique by numbering repeats: a, a_2, a_3. A number that
+    another header already has is skipped."""
+    cleaned = [clean_column_name(n) for n in names]
+    taken: set[str] = set()
     out = []
-    for n in names:
-        base = clean_column_name(n)
-        k = seen.get(base, 0) + 1
-        seen[base] = k
-        out.append(base if k == 1 else f"{base}_{k}")
+    for name in cleaned:
+        k, free = 1, name
+        while free in taken or (k > 1 and free in cleaned):
+            k += 1
+            free = f"{name}_{k}"
+        taken.add(free)
+        out.append(free)
     return out

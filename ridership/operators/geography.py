@@ -27,13 +27,18 @@ def enrich_with_area(taps: DataFrame, lookup: DataFrame, settings: StudySettings
     return joined.select(*[c for c in TAP_SNAPSHOT_COLUMNS if c in joined.columns])
 
 
-def attach_area(rows: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+def attach_area(
+    rows: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS, grouped: bool = False
+) -> DataFrame:
     """Left join of any rows with a ``zone`` column to the lookup's areas, keeping every
     column: a broadcast join when the lookup is within the limit, else
-    :func:`split_hot_zones`."""
+    :func:`split_hot_zones`. Rows already ``grouped`` by zone hold no hot zone, so they take
+    a plain shuffle join and are read once."""
     pairs = lookup.select("zone", "area")
     if has_at_most(pairs, settings.broadcast_row_limit):
         return rows.join(F.broadcast(pairs), "zone", "left")
+    if grouped:
+        return rows.join(pairs, "zone", "left")
     return split_hot_zones(rows, pairs, settings.hot_zones)
 
 
@@ -70,12 +75,12 @@ def mobility_areas(mobility: DataFrame) -> DataFrame:
 def observed_zones(mobility: DataFrame, lookup: DataFrame, taps: DataFrame) -> DataFrame:
     """One row per distinct (area, zone): each mobility area with every lookup zone whose
     area name equals it exactly (one null-zone row when there is none), and ``seen`` when
-    the zone occurs in the taps. Distinct areas are taken before the join."""
-    pairs = (
-        mobility_areas(mobility)
-        .join(lookup.select("area", "zone"), "area", "left")
-        .distinct()
-    )
+    the zone occurs in the taps. The areas are one row per place of the report and are
+    broadcast, so the lookup is never shuffled by area."""
+    areas = mobility_areas(mobility)
+    known = lookup.select("area", "zone").join(F.broadcast(areas), "area").distinct()
+    without = areas.join(known.select("area").distinct(), "area", "left_anti")
+    pairs = known.unionByName(without.withColumn("zone", F.lit(None).cast("string")))
     seen = taps.select("zone").where(F.col("zone").isNotNull()).distinct().withColumn("seen", F.lit(True))
     return pairs.join(seen, "zone", "left").select(
         "area", "zone", F.coalesce(F.col("seen"), F.lit(False)).alias("seen")

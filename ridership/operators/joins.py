@@ -13,16 +13,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ridership.sources import snapshots
+
 
 def has_at_most(df: DataFrame, limit_rows: int) -> bool:
-    """True when ``df`` has at most ``limit_rows`` rows; counts no further than that."""
-    return df.limit(limit_rows + 1).count() <= limit_rows
+    """True when ``df`` has at most ``limit_rows`` rows."""
+    return df.count() <= limit_rows
 
 
 def broadcast_if_small(df: DataFrame, limit_rows: int) -> DataFrame:
     """``df`` with a broadcast hint when it has at most ``limit_rows`` rows, else as is.
 
-    The side is cached before it is counted, so the check and the broadcast compute it
-    once; a lost cached block is recomputed from its lineage."""
-    df = df.cache()
+    The side is stored before it is counted, so the check and the broadcast compute it
+    once. It is not cached: Spark would serve a cached side to later jobs on the same
+    path, which would then miss files delivered since."""
+    df = snapshots.store(df, snapshots.table_path(df.sparkSession, "join_sides"))
     return F.broadcast(df) if has_at_most(df, limit_rows) else df

@@ -52,7 +52,7 @@ def daily_area_rollup_from_extracts(
         F.count_if(F.col("taps").isNull()).alias("null_rows"),
     )
     dated = per_zone.withColumn("day", parse_day("trafficdate"))
-    with_area = attach_area(dated, lookup, settings)
+    with_area = attach_area(dated, lookup, settings, grouped=True)
     return with_area.groupBy(*AREA_KEYS).agg(
         F.sum("total").alias("total"),
         F.sum("rows").alias("rows"),

@@ -7,11 +7,13 @@ table rather than rescanning the taps.
 
 The raw folder holds three Parquet tables: ``tap_counts`` (extract rows with their
 ``source_file``), ``zone_lookup`` and ``mobility_reports``. Stored tables go to
-``<shared folder>/ridership/<name>`` (see :mod:`ridership.sources.snapshots`).
+``<shared folder>/ridership/<key of the raw folder>/<name>``, so a study never reads the
+snapshots of another folder (see :mod:`ridership.sources.snapshots`).
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from functools import cached_property
 
@@ -77,7 +79,8 @@ class Study:
     # -- storage ---------------------------------------------------------------------
 
     def path(self, name: str) -> str:
-        return snapshots.table_path(self.spark, name, self.store_root)
+        key = hashlib.sha256(self.folder.encode()).hexdigest()[:12]
+        return snapshots.table_path(self.spark, f"{key}/{name}", self.store_root)
 
     def store(self, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
         return snapshots.store(df, self.path(name), partition_by)

@@ -21,6 +21,8 @@ from ridership.functions.text import clean_column_names
 from ridership.sources import files
 
 SOURCE_FILE = "source_file"
+# File names read from a folder: CSV in any case, compressed or not.
+CSV_NAMES = r"(?i)\.csv(\.[a-z0-9]+)?$"
 
 
 def parse_header(line: str, sep: str = ",") -> list[str]:
@@ -70,6 +72,7 @@ def read_csv_files(
             .option("sep", sep)
             .option("nullValue", null_value)
             .option("emptyValue", "")
+            .option("escape", '"')
             .schema(", ".join(f"`_c{i}` string" for i in range(len(names))))
             .option("enforceSchema", True)
             .csv(group)
@@ -86,5 +89,6 @@ def read_csv_files(
 
 
 def read_csv_folder(spark: SparkSession, folder: str, required: Iterable[str] = (), **kw) -> DataFrame:
-    """Reads every ``.csv`` file directly inside ``folder`` (see :func:`read_csv_files`)."""
-    return read_csv_files(spark, files.list_files(spark, folder, ".csv"), required, **kw)
+    """Reads every CSV file directly inside ``folder``, also those named ``.CSV`` or
+    ``.csv.gz`` (see :func:`read_csv_files`)."""
+    return read_csv_files(spark, files.list_files(spark, folder, CSV_NAMES), required, **kw)

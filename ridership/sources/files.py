@@ -3,6 +3,8 @@ probes and marks files on a local disk, HDFS or an object store."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -13,14 +15,14 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, p
 
 
-def list_files(spark: SparkSession, folder: str, suffix: str = "") -> list[str]:
-    """Full paths of the plain files directly inside ``folder`` whose names end with
-    ``suffix``, sorted by name. Hidden files (leading '.' or '_') are skipped."""
+def list_files(spark: SparkSession, folder: str, pattern: str = "") -> list[str]:
+    """Full paths of the plain files directly inside ``folder`` whose names contain a match
+    of ``pattern``, sorted by name. Hidden files (leading '.' or '_') are skipped."""
     fs, p = _fs_and_path(spark, folder)
     out = []
     for st in fs.listStatus(p):
         name = st.getPath().getName()
-        if st.isFile() and not name.startswith((".", "_")) and name.endswith(suffix):
+        if st.isFile() and not name.startswith((".", "_")) and re.search(pattern, name):
             out.append(st.getPath().toString())
     return sorted(out)
 
@@ -34,10 +36,13 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_first_line(spark: SparkSession, path: str) -> str:
-    """The first line of a text file (its CSV header); the rest of the file is not read."""
+    """The first line of a text file (its CSV header), compressed or not; the rest of the file
+    is not read."""
     jvm = spark.sparkContext._jvm
     fs, p = _fs_and_path(spark, path)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), "UTF-8"))
+    codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(fs.getConf()).getCodec(p)
+    stream = fs.open(p) if codec is None else codec.createInputStream(fs.open(p))
+    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
     try:
         line = reader.readLine()
     finally:

@@ -3,11 +3,13 @@ pre-2020 baseline, one yearly report file each, stacked by column name."""
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.functions.dates import parse_day
-from ridership.sources.csv import read_csv_files
+from ridership.sources.csv import CSV_NAMES, read_csv_files
 from ridership.sources.files import list_files
 from ridership.sources.taps import require_columns
 
@@ -37,7 +39,7 @@ def read_mobility_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Report rows from one or more yearly CSV files (or a folder of them), stacked by
     column name; a column missing from one file is null on its rows."""
     if isinstance(paths, str):
-        paths = list_files(spark, paths, ".csv") if not paths.endswith(".csv") else [paths]
+        paths = [paths] if re.search(CSV_NAMES, paths) else list_files(spark, paths, CSV_NAMES)
     return read_csv_files(spark, paths, REQUIRED_MOBILITY_COLUMNS)
 
 

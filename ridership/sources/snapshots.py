@@ -72,10 +72,12 @@ def write_table(
     return version
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Reads the latest committed version of the table at ``path``. With ``schema``,
-    partition values are read with the declared types."""
-    version = latest_version(spark, path)
+def read_table(
+    spark: SparkSession, path: str, schema: StructType | None = None, version: str | None = None
+) -> DataFrame:
+    """Reads one committed version of the table at ``path``, by default the latest. With
+    ``schema``, partition values are read with the declared types."""
+    version = version or latest_version(spark, path)
     if version is None:
         raise FileNotFoundError(f"no committed version of the table at {path}")
     reader = spark.read
@@ -90,9 +92,9 @@ def store(
     partition_by: tuple[str, ...] = (),
 ) -> DataFrame:
     """Writes ``df`` as the new version of the table at ``path`` and returns the stored copy,
-    read back with the same schema. Reading back cuts the lineage: later jobs start from
+    read back with the same schema, whatever other runs commit meanwhile. Reading back cuts the lineage: later jobs start from
     the stored files, not from the sources."""
     schema = df.schema
-    write_table(df, path, partition_by)
-    stored = read_table(df.sparkSession, path, schema)
+    version = write_table(df, path, partition_by)
+    stored = read_table(df.sparkSession, path, schema, version)
     return stored.select(*[c for c in schema.names])

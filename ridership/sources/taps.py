@@ -8,7 +8,7 @@ declared types and the study's names, and parses the travel day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.functions.dates import parse_day
@@ -59,5 +59,19 @@ def scan_tap_extracts(raw: DataFrame) -> DataFrame:
         F.col("mode").cast("string").alias("mode"),
         F.col("entryexit").cast("string").alias("direction"),
         opt("period").cast("string").alias("time_band"),
-        F.col("n").try_cast("bigint").alias("taps"),
+        whole_number("n").alias("taps"),
     )
+
+
+def whole_number(name: str) -> Column:
+    """A count as a whole number: ``5`` and ``5.0`` alike; null for any other text."""
+    text = F.col(name).cast("string")
+    plain = F.regexp_replace(F.trim(text), r"\.0*$", "")
+    return plain.try_cast("bigint")
+
+
+def unreadable_counts(raw: DataFrame) -> DataFrame:
+    """(source_file, n, rows): counts that are neither missing nor a whole number, which the
+    scan turns into nulls."""
+    bad = F.col("n").isNotNull() & (F.trim(F.col("n").cast("string")) != "") & whole_number("n").isNull()
+    return raw.where(bad).groupBy("source_file", "n").agg(F.count(F.lit(1)).alias("rows"))

@@ -74,24 +74,21 @@ def apply_new_extracts(
             .select("batch", "source_file")
         )
     newest = broadcast_if_small(newest, settings.broadcast_row_limit)
-    try:
-        replaced = newest.count()
-        if replaced == 0:
-            return 0
-        kept = extracts.join(newest, ["batch", "source_file"], "left_semi")
-        rows = geography.enrich_with_area(kept, lookup, settings)
-        (
-            rows.select(*INCREMENTAL_SNAPSHOT_SCHEMA.names)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
-            .parquet(data_path)
-        )
-        winners = newest if current is None else current.join(newest.select("batch"), "batch", "left_anti").unionByName(newest)
-        snapshots.write_table(winners, winners_path)
-        return replaced
-    finally:
-        newest.unpersist()
+    replaced = newest.count()
+    if replaced == 0:
+        return 0
+    kept = extracts.join(newest, ["batch", "source_file"], "left_semi")
+    rows = geography.enrich_with_area(kept, lookup, settings)
+    (
+        rows.select(*INCREMENTAL_SNAPSHOT_SCHEMA.names)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("batch")
+        .parquet(data_path)
+    )
+    winners = newest if current is None else current.join(newest.select("batch"), "batch", "left_anti").unionByName(newest)
+    snapshots.write_table(winners, winners_path)
+    return replaced
 
 
 def start_tap_ingest(

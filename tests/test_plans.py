@@ -8,7 +8,7 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from ridership.operators import matching
+from ridership.operators import batches, matching
 from ridership.plans.study import Study
 
 
@@ -72,7 +72,8 @@ def test_rollup_aggregates_before_the_lookup_join(study):
 
 def test_no_sort_based_aggregation_over_tap_rows(study):
     # The winning file per batch must not be found with a string maximum over every row.
-    text = plan_text(study.build_tap_snapshot())
+    assert "SortAggregate" not in plan_text(study.build_tap_snapshot())
+    text = plan_text(batches.winning_files(study.extracts))
     assert "SortAggregate" not in text
     assert "WindowGroupLimit" in text
 
