@@ -64,9 +64,9 @@ def resend_corrections(extracts: DataFrame, settings: StudySettings = DEFAULT_SE
     and null taps there; ``taps_change`` is the winning total less the replaced one, a
     missing total counting as 0.
 
-    Only the rows of batches with several files are read past the scan (a broadcast semi
-    join on the batch), and each file's rows are summed per group with a partial step
-    before any shuffle, so a zone with many rows per group costs one row per task."""
+    Only the rows of batches with several files are read past the scan (a broadcast join on
+    the batch). Each is tagged as the winner's or the replaced file's, and one aggregation
+    with a partial step sums both sides of every group."""
     files = extracts.select("batch", "source_file").distinct()
     winners = winning_files(extracts).withColumnRenamed("source_file", "winning_file")
     pairs = (
@@ -75,33 +75,14 @@ def resend_corrections(extracts: DataFrame, settings: StudySettings = DEFAULT_SE
         .withColumnRenamed("source_file", "replaced_file")
     )
     pairs = broadcast_if_small(pairs, settings.broadcast_row_limit)
-    resent = extracts.join(pairs.select("batch").distinct(), "batch", "left_semi")
-    per_file = resent.groupBy("batch", "source_file", *CORRECTION_KEYS).agg(
-        F.count(F.lit(1)).alias("rows"), F.sum("taps").alias("taps")
-    )
-
-    def side(file_column: str, alias: str) -> DataFrame:
-        f, p = per_file.alias("f"), pairs.alias("p")
-        joined = f.join(p, (F.col("f.batch") == F.col("p.batch")) & (F.col("f.source_file") == F.col(f"p.{file_column}")))
-        return joined.select(
-            F.col("p.batch").alias("batch"), "p.replaced_file", "p.winning_file",
-            *[F.col(f"f.{k}").alias(k) for k in CORRECTION_KEYS], "f.rows", "f.taps",
-        ).alias(alias)
-
-    r, w = side("replaced_file", "r"), side("winning_file", "w")
-    cond = (F.col("r.batch") == F.col("w.batch")) & (F.col("r.replaced_file") == F.col("w.replaced_file"))
-    for k in CORRECTION_KEYS:
-        cond = cond & F.col(f"r.{k}").eqNullSafe(F.col(f"w.{k}"))
-    joined = r.join(w, cond, "full")
-    r_rows = F.coalesce(F.col("r.rows"), F.lit(0))
-    w_rows = F.coalesce(F.col("w.rows"), F.lit(0))
-    same = (r_rows == w_rows) & F.col("r.taps").eqNullSafe(F.col("w.taps"))
-    return joined.where(~same).select(
-        *[F.coalesce(F.col(f"r.{k}"), F.col(f"w.{k}")).alias(k)
-          for k in ("batch", "replaced_file", "winning_file") + CORRECTION_KEYS],
-        r_rows.alias("replaced_rows"),
-        F.col("r.taps").alias("replaced_taps"),
-        w_rows.alias("winning_rows"),
-        F.col("w.taps").alias("winning_taps"),
-        (F.coalesce(F.col("w.taps"), F.lit(0)) - F.coalesce(F.col("r.taps"), F.lit(0))).alias("taps_change"),
+    rows = extracts.join(pairs, "batch")
+    won, lost = (F.col("source_file") == F.col(c) for c in ("winning_file", "replaced_file"))
+    groups = rows.where(won | lost).groupBy("batch", "replaced_file", "winning_file", *CORRECTION_KEYS).agg(
+        F.count_if(lost).alias("replaced_rows"),
+        F.sum(F.when(lost, F.col("taps"))).alias("replaced_taps"),
+        F.count_if(won).alias("winning_rows"),
+        F.sum(F.when(won, F.col("taps"))).alias("winning_taps"),
     )
+    same = (F.col("replaced_rows") == F.col("winning_rows")) & F.col("replaced_taps").eqNullSafe(F.col("winning_taps"))
+    change = F.coalesce("winning_taps", F.lit(0)) - F.coalesce("replaced_taps", F.lit(0))
+    return groups.where(~same).withColumn("taps_change", change)

@@ -172,3 +172,72 @@ def extreme_day_scorecard(extremes: DataFrame, settings: StudySettings = DEFAULT
         cols.append(F.max(F.when(F.col("series") == s, F.col("count"))).alias(cnt))
         cols.append(F.max(F.when(F.col("series") == s, F.col("tot_change"))).alias(tot))
     return extremes.groupBy("day", "dow_label").agg(*cols)
+
+
+def measure_correlation(compare: DataFrame, mobility: DataFrame, measures: tuple[str, ...]) -> DataFrame:
+    """Per series, area and mobility measure: Pearson's and Spearman's correlation of the
+    measure with the entry change, over the ``days`` that have a finite change and a value.
+    Repeated index rows of a day count once, as their mean. Both are null with fewer than two
+    days or when one side is constant."""
+    changes = compare.select("series", "area", "day", "change").distinct()
+    daily = mobility.groupBy("area", "day").agg(*[F.avg(m).alias(m) for m in measures])
+    pairs = changes.join(daily, ["area", "day"], "left").unpivot(
+        ["series", "area", "change"], list(measures), "measure", "value"
+    )
+    infinite = F.col("change").isNull() | F.isnan("change") | (F.abs("change") == float("inf"))
+    usable = ~infinite & F.col("value").isNotNull()
+    # Unusable days stay as rows without values, so that every group is reported.
+    keys = ["series", "area", "measure"]
+    pairs = pairs.select(
+        *keys, F.when(usable, F.col("change")).alias("x"), F.when(usable, F.col("value")).alias("y")
+    )
+    for side in ("x", "y"):
+        order = Window.partitionBy(*keys).orderBy(F.col(side).asc_nulls_last())
+        ties = F.count(F.lit(1)).over(Window.partitionBy(*keys, side))
+        pairs = pairs.withColumn(f"{side}_rank", F.when(F.col(side).isNotNull(), F.rank().over(order) + (ties - 1) / 2))
+    varied = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+
+    def correlation(a: str, b: str) -> Column:
+        r = F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
+        return F.when(varied, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
+
+    return pairs.groupBy(*keys).agg(
+        F.count("x").alias("days"),
+        correlation("x", "y").alias("pearson"),
+        correlation("x_rank", "y_rank").alias("spearman"),
+    )
+
+
+def gap_free_change(compare: DataFrame, mobility: DataFrame) -> DataFrame:
+    """Entry change per series and area for every day that has a match or an index row. Days
+    without a match get the value of a least-squares line of change on the transit index,
+    fitted over the area's own days; ``error`` is the line's root mean square residual. With
+    fewer than three fitted days, or one index value only, there is no line and the estimates
+    are null."""
+    index = mobility.where(F.col("day").isNotNull()).groupBy("area", "day").agg(F.avg("transit_stations").alias("index"))
+    measured = compare.select("series", "area", "day", "change", F.lit(False).alias("estimated")).distinct()
+    listed = measured.select("series", "area").distinct().join(index.select("area", "day"), "area")
+    days = measured.select("series", "area", "day").unionByName(listed).distinct()
+    rows = days.join(measured, ["series", "area", "day"], "left").join(index, ["area", "day"], "left")
+    usable = F.col("index").isNotNull() & ~F.isnan("change") & (F.abs("change") < float("inf"))
+    group = Window.partitionBy("series", "area")
+    x, y = (F.when(usable, F.col(c)) for c in ("index", "change"))
+    rows = rows.withColumns({
+        "fitted_days": F.count(x).over(group),
+        "varied": F.min(x).over(group) < F.max(x).over(group),
+        "mean_x": F.avg(x).over(group),
+        "mean_y": F.avg(y).over(group),
+    })
+    dx, dy = x - F.col("mean_x"), y - F.col("mean_y")
+    slope = F.try_divide(F.sum(dx * dy).over(group), F.sum(dx * dx).over(group))
+    rows = rows.withColumn("slope", F.when((F.col("fitted_days") >= 3) & F.col("varied"), slope))
+    line = F.col("mean_y") + F.col("slope") * (F.col("index") - F.col("mean_x"))
+    missed = F.when(usable, F.pow(F.col("change") - line, 2))
+    estimated = F.col("estimated").isNull()
+    return rows.select(
+        "series", "area", "day", "index",
+        F.when(estimated, line).otherwise(F.col("change")).alias("change"),
+        estimated.alias("estimated"),
+        "fitted_days",
+        F.sqrt(F.avg(missed).over(group)).alias("error"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridership.functions.dates import match_key, week_of_year, weekday, year_cycle
@@ -179,3 +179,28 @@ def band_change(band_totals: DataFrame, outages: DataFrame, settings: StudySetti
         F.col("b.base_total").alias("base_total"), F.col("c.total").alias("total"),
         percent_change("b.base_total", "c.total").alias("change"),
     )
+
+
+def area_band_change(totals: DataFrame, outages: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Matched change per area and time band over all modes, days and cycles, beside the change
+    of the area's other bands together; ``gap`` is negative where the band fell more than the
+    rest of the day. ``totals`` has one row per day, area, time band, mode and direction.
+
+    Area and band are paired as one value in the area's place, so a missing band is a band of
+    its own."""
+    placed = totals.withColumn("area", F.struct("area", "time_band"))
+    pairs = matched_change(baseline_period(placed, outages, settings), current_period(placed, outages, settings))
+    bands = pairs.groupBy(F.col("area.area").alias("area"), F.col("area.time_band").alias("time_band")).agg(
+        F.count_distinct("day").alias("days"), F.sum("base_total").alias("base_total"), F.sum("total").alias("total")
+    )
+    whole = Window.partitionBy("area")
+    bands = bands.withColumns({
+        "rest_base": F.sum("base_total").over(whole) - F.col("base_total"),
+        "rest_total": F.sum("total").over(whole) - F.col("total"),
+        "bands": F.count(F.lit(1)).over(whole),
+    })
+    return bands.select(
+        "area", "time_band", "days", "base_total", "total",
+        percent_change("base_total", "total").alias("change"),
+        F.when(F.col("bands") > 1, percent_change("rest_base", "rest_total")).alias("rest_change"),
+    ).withColumn("gap", F.col("change") - F.col("rest_change"))

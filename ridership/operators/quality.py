@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridership.functions.dates import days_since_epoch
+from ridership.operators.joins import broadcast_if_small
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
+from ridership.sources import snapshots
 from ridership.sources.calendar import calendar_spine
 
 
@@ -159,10 +161,10 @@ def column_profile(df: DataFrame, summarised: tuple[str, ...]) -> DataFrame:
     the ``summarised`` columns (numbers and dates, dates as days since 1970-01-01) also the
     minimum, quartiles, median, maximum and mean of the non-null values. Quartiles are exact,
     interpolated linearly between order statistics at 0-based position (n - 1) * p; they
-    are read off cumulative counts of the value-frequency table, so no task ever holds a
-    column's values. NaN counts as a value, not a null."""
+    are read off cumulative counts of the value-frequency table, which is stored, so ``df`` is
+    read once and no task ever holds a column's values. NaN counts as a value, not a null."""
     types = dict(df.dtypes)
-    freq = value_frequencies(df, summarised)
+    freq = snapshots.store(value_frequencies(df, summarised), snapshots.table_path(df.sparkSession, "value_frequencies"))
     present = F.col("text").isNotNull() | F.col("num").isNotNull()
     basic = freq.groupBy("i").agg(
         F.sum("k").alias("rows"),
@@ -203,3 +205,42 @@ def column_profile(df: DataFrame, summarised: tuple[str, ...]) -> DataFrame:
         "rows", "nulls", "distinct",
         *[F.col(c).cast("double").alias(c) for c in ("min", "q1", "median", "q3", "max", "mean")],
     )
+
+
+def zone_days(extracts: DataFrame) -> DataFrame:
+    """Distinct (zone, mode, day) of tap rows with a day; the zone may be null."""
+    return extracts.where(F.col("day").isNotNull()).select("zone", "mode", "day").distinct()
+
+
+def silent_zones(seen: DataFrame, least_days: int = 7, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Stretches of at least ``least_days`` days on which a zone has no row of a mode although
+    the network has some, after a day on which the zone has one: closures and dead readers.
+
+    ``seen`` is a stored table of :func:`zone_days`. Days on which the whole mode is missing
+    are skipped. ``resumed`` tells whether the zone reports the mode again. The mode's days are
+    numbered in a small table, so a stretch is a jump between two rows of one zone and mode."""
+    whole = Window.partitionBy("mode")
+    by_day = whole.orderBy("day")
+    calendar = seen.select("mode", "day").distinct().select(
+        F.col("mode").alias("of_mode"), F.col("day").alias("on_day"),
+        F.row_number().over(by_day).alias("place"),
+        F.lag("day").over(by_day).alias("day_before"),
+        F.lead("day").over(by_day).alias("day_after"),
+        F.count(F.lit(1)).over(whole).alias("mode_days"),
+        F.max("day").over(whole).alias("mode_end"),
+    )
+    calendar = broadcast_if_small(calendar, settings.broadcast_row_limit)
+    same = F.col("mode").eqNullSafe(F.col("of_mode")) & (F.col("day") == F.col("on_day"))
+    per_zone = Window.partitionBy("zone", "mode").orderBy("place")
+    following = F.lead("place").over(per_zone)
+    return (
+        seen.where(F.col("zone").isNotNull()).join(calendar, same)
+        .select(
+            "zone", "mode",
+            F.col("day_after").alias("first_day"),
+            F.coalesce(F.lead("day_before").over(per_zone), F.col("mode_end")).alias("last_day"),
+            (F.coalesce(following, F.col("mode_days") + 1) - F.col("place") - 1).cast("bigint").alias("days"),
+            following.isNotNull().alias("resumed"),
+        )
+        .where(F.col("days") >= max(1, least_days))
+    )

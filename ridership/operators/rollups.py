@@ -124,3 +124,16 @@ def daily_mean_index(mobility: DataFrame, settings: StudySettings = DEFAULT_SETT
         strict_mean(m).alias("mean_transit"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+def daily_area_band_totals(
+    kept: DataFrame, lookup: DataFrame, areas: DataFrame, settings: StudySettings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """Entry totals per day, area, time band, mode and direction for the given areas, from the
+    kept extract rows. Rows are summed per zone before the area is attached."""
+    from ridership.operators.geography import attach_area
+
+    entries = kept.where(F.col("direction") == settings.entry_direction)
+    per_zone = entries.groupBy("day", "zone", "time_band", "mode", "direction").agg(sum_or_zero("taps").alias("total"))
+    placed = attach_area(per_zone, lookup, settings, grouped=True).join(F.broadcast(areas), "area", "left_semi")
+    return placed.groupBy(*AREA_KEYS, "time_band").agg(F.sum("total").alias("total"))

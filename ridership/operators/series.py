@@ -89,11 +89,11 @@ def rank_trend(ranked: DataFrame) -> DataFrame:
     )
 
 
-def weekday_sequence(matched: DataFrame, area: str = "Westminster", dow: int = 4) -> DataFrame:
+def weekday_sequence(matched: DataFrame, area: str = "Kelmarsh", dow: int = 4) -> DataFrame:
     """One area's matched changes on one weekday (Sunday = 1), all modes and directions,
-    numbered in order of cycle, baseline day, direction and mode."""
+    numbered in order of cycle, baseline day, direction, mode and day."""
     rows = matched.where((F.col("area") == area) & (weekday("day") == dow))
-    w = Window.partitionBy("area").orderBy("cycle", "base_day", "direction", "mode")
+    w = Window.partitionBy("area").orderBy("cycle", "base_day", "direction", "mode", "day")
     return rows.select(F.row_number().over(w).alias("seq"), "day", "mode", "direction", "change")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import geography, quality, rollups
+from ridership.operators import batches, geography, quality, rollups
 from ridership.plans.study import MOBILITY_TABLE, ZONES_TABLE, Study
 from ridership.sources.mobility import MEASURES
 
@@ -40,8 +40,6 @@ def zone_row_shares(spark: SparkSession, folder: str) -> DataFrame:
     """The twenty zones holding the most kept tap rows, with their share of all rows and
     whether the lookup knows them: the interchange zones that the hot-zone split is for.
     The per-zone counts are stored, so the taps are read once."""
-    from ridership.operators import batches
-
     study = Study(spark, folder)
     kept = batches.keep_latest_files(study.extracts, study.settings)
     per_zone = study.store(quality.rows_per_zone(kept), "rows_per_zone")
@@ -95,3 +93,12 @@ def profile_mobility_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Column profile of the prepared mobility index; day and the measures get the
     numeric summary."""
     return quality.column_profile(Study(spark, folder).mobility, ("day",) + MEASURES)
+
+
+def silent_zones(spark: SparkSession, folder: str, least_days: int = 7) -> DataFrame:
+    """Stretches of at least ``least_days`` days in which a zone stops reporting a mode while
+    the network still does."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    seen = study.store(quality.zone_days(kept), "zone_days")
+    return quality.silent_zones(seen, least_days, study.settings)

@@ -16,40 +16,40 @@ def daily_mean_index(spark: SparkSession, folder: str) -> DataFrame:
     return rollups.daily_mean_index(study.mobility, study.settings)
 
 
-def comparison_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Long chart table of the Bus series: change and index per area and day, out-of-range
-    values blanked."""
-    return series.comparison_series(Study(spark, folder).compare, "Bus")
+def comparison_series(spark: SparkSession, folder: str, name: str = "Bus") -> DataFrame:
+    """Long chart table of one series (Bus, Rail or bus_rail): change and index per area and
+    day, out-of-range values blanked."""
+    return series.comparison_series(Study(spark, folder).compare, name)
 
 
-def measures_long(spark: SparkSession, folder: str) -> DataFrame:
-    """Bus change and index of each area and day as (measure, value) rows."""
-    return series.measures_long(Study(spark, folder).compare, "Bus")
+def measures_long(spark: SparkSession, folder: str, name: str = "Bus") -> DataFrame:
+    """One series' change and index of each area and day as (measure, value) rows."""
+    return series.measures_long(Study(spark, folder).compare, name)
 
 
-def rank_by_value(spark: SparkSession, folder: str) -> DataFrame:
-    """Days of each area's Bus change and index series ranked by value, missing last."""
-    return series.rank_by_value(Study(spark, folder).series_days("Bus"))
+def rank_by_value(spark: SparkSession, folder: str, name: str = "Bus") -> DataFrame:
+    """Days of each area's change and index in one series ranked by value, missing last."""
+    return series.rank_by_value(Study(spark, folder).series_days(name))
 
 
-def transfer_rank(spark: SparkSession, folder: str) -> DataFrame:
-    """Each area's index values on the rank of their day's Bus change."""
-    return Study(spark, folder).ranked("Bus")
+def transfer_rank(spark: SparkSession, folder: str, name: str = "Bus") -> DataFrame:
+    """Each area's index values on the rank of their day's change in one series."""
+    return Study(spark, folder).ranked(name)
 
 
-def stack_ranked_series(spark: SparkSession, folder: str) -> DataFrame:
-    """Bus change and index stacked on the tap-change rank."""
-    return series.stack_ranked_series(Study(spark, folder).ranked("Bus"))
+def stack_ranked_series(spark: SparkSession, folder: str, name: str = "Bus") -> DataFrame:
+    """One series' change and index stacked on the tap-change rank."""
+    return series.stack_ranked_series(Study(spark, folder).ranked(name))
 
 
-def rank_trend_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Per area, the least-squares line of the index against the Bus change rank."""
-    return series.rank_trend(Study(spark, folder).ranked("Bus"))
+def rank_trend_by_area(spark: SparkSession, folder: str, name: str = "Bus") -> DataFrame:
+    """Per area, the least-squares line of the index against one series' change rank."""
+    return series.rank_trend(Study(spark, folder).ranked(name))
 
 
-def weekday_sequence(spark: SparkSession, folder: str) -> DataFrame:
-    """Westminster's matched changes on Wednesdays, numbered in time order."""
-    return series.weekday_sequence(Study(spark, folder).matched, "Westminster", 4)
+def weekday_sequence(spark: SparkSession, folder: str, area: str = "Kelmarsh", dow: int = 4) -> DataFrame:
+    """One area's matched changes on one weekday (Sunday = 1), numbered in time order."""
+    return series.weekday_sequence(Study(spark, folder).matched, area, dow)
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,8 +6,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import batches, comparison, matching, rollups
+from ridership.operators import batches, comparison, geography, matching, rollups
 from ridership.plans.study import Study
+from ridership.sources.mobility import MEASURES
 
 
 def daily_area_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,9 +71,10 @@ def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
     return Study(spark, folder).compare
 
 
-def distance_by_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Mean squared gap between entry change and index per series and area."""
-    return Study(spark, folder).distances()
+def distance_by_area(spark: SparkSession, folder: str, excluded_days=None) -> DataFrame:
+    """Mean squared gap between entry change and index per series and area, without the
+    excluded days (default: the study's)."""
+    return Study(spark, folder).distances(excluded_days)
 
 
 def distance_by_area_skipping_nulls(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,9 +114,9 @@ def distance_scorecard_by_weekday(spark: SparkSession, folder: str) -> DataFrame
     return study.store(card, "distance_scorecard_by_weekday")
 
 
-def top_change_days_per_area(spark: SparkSession, folder: str) -> DataFrame:
-    """Each area's ten days of largest absolute entry change per series, ties kept."""
-    return Study(spark, folder).top_days()
+def top_change_days_per_area(spark: SparkSession, folder: str, n: int = 10) -> DataFrame:
+    """Each area's ``n`` days of largest absolute entry change per series, ties kept."""
+    return Study(spark, folder).top_days(n)
 
 
 def extreme_days(spark: SparkSession, folder: str) -> DataFrame:
@@ -161,3 +163,27 @@ def scoring_run(spark: SparkSession, folder: str) -> DataFrame:
 
     ingest_run(spark, folder)
     return score(Study(spark, folder, from_snapshots=True))["distance_scorecard_by_area"]
+
+
+def area_band_change(spark: SparkSession, folder: str) -> DataFrame:
+    """Entry change per study area and time band beside the rest of the area's day: where the
+    peaks fell most."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    areas = geography.mobility_areas(study.mobility)
+    totals = study.store(rollups.daily_area_band_totals(kept, study.lookup, areas, study.settings), "daily_area_band_totals")
+    return matching.area_band_change(totals, study.outages, study.settings)
+
+
+def measure_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How closely each of the six mobility measures moves with the entry change, per series
+    and area."""
+    study = Study(spark, folder)
+    return comparison.measure_correlation(study.compare, study.mobility, MEASURES)
+
+
+def gap_free_change(spark: SparkSession, folder: str) -> DataFrame:
+    """An unbroken daily entry change per series and area, estimated from the transit index
+    where the taps have no match; the table is stored."""
+    study = Study(spark, folder)
+    return study.store(comparison.gap_free_change(study.compare, study.mobility), "gap_free_change")

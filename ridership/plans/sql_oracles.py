@@ -489,9 +489,9 @@ GROUP BY area
 """)
 
 WEEKDAY_SEQUENCE_SQL = _sql(_MATCH, """
-SELECT CAST(row_number() OVER (ORDER BY cycle, base_day, direction, mode) AS INTEGER) AS seq,
+SELECT CAST(row_number() OVER (ORDER BY cycle, base_day, direction, mode, day) AS INTEGER) AS seq,
        day, mode, direction, change
-FROM matched WHERE area = 'Westminster' AND dayofweek(day) + 1 = 4
+FROM matched WHERE area = 'Kelmarsh' AND dayofweek(day) + 1 = 4
 """)
 
 DAILY_MEAN_INDEX_SQL = _sql(("mob",), """

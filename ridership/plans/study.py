@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from ridership.functions.dates import month_start
 from ridership.operators import batches, comparison, geography, matching, mobility as mob, rollups, series
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
-from ridership.sources import snapshots
+from ridership.sources import files, snapshots
 from ridership.sources.mobility import read_mobility_table, scan_mobility_reports
 from ridership.sources.taps import read_tap_table, scan_tap_extracts
 from ridership.sources.zones import read_zone_table, scan_zone_lookup
@@ -37,6 +37,9 @@ MOBILITY_TABLE = "mobility_reports"
 TAP_SNAPSHOT = "tap_snapshot"
 MOBILITY_SNAPSHOT = "mobility_snapshot"
 
+# To be raised when the roll-up's columns or rules change, so stored copies are rebuilt.
+ROLLUP_FORMAT = 1
+
 
 class Study:
     """Tables of one study run, each built on first use."""
@@ -166,13 +169,22 @@ class Study:
     def rollup(self) -> DataFrame:
         """Daily area roll-up of the taps, stored for reuse by the matching jobs. From the
         stored snapshot when there is one; otherwise straight from the kept extract rows,
-        aggregating before the day is parsed and the area attached."""
+        aggregating before the day is parsed and the area attached. The latter is built once
+        for the same input files and settings: later studies read the stored copy."""
         if self.from_snapshots or self._taps_stored:
-            df = rollups.daily_area_rollup(self.taps)
-        else:
-            kept = batches.keep_latest_files(self.extracts, self.settings)
-            df = rollups.daily_area_rollup_from_extracts(kept, self.lookup, self.settings)
-        return self.store(df, "daily_area_rollup")
+            return self.store(rollups.daily_area_rollup(self.taps), "daily_area_rollup")
+        name = "daily_area_rollup"
+        if not self._raw:
+            name += f"/{self._inputs_key(TAPS_TABLE, ZONES_TABLE)}"
+            if snapshots.latest_version(self.spark, self.path(name)):
+                return self.read_stored(name)
+        kept = batches.keep_latest_files(self.extracts, self.settings)
+        return self.store(rollups.daily_area_rollup_from_extracts(kept, self.lookup, self.settings), name)
+
+    def _inputs_key(self, *tables: str) -> str:
+        """Changes with the settings and with any file of the tables."""
+        found = [files.fingerprint(self.spark, f"{self.folder}/{table}.parquet") for table in tables]
+        return hashlib.sha256(repr((ROLLUP_FORMAT, self.settings, found)).encode()).hexdigest()[:16]
 
     @cached_property
     def daily_area_totals(self) -> DataFrame:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 
 def _fs_and_path(spark: SparkSession, path: str):
@@ -50,6 +51,14 @@ def read_first_line(spark: SparkSession, path: str) -> str:
     return (line or "").lstrip("﻿").rstrip("\r")
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A value that changes when a file under ``path`` is added, removed or rewritten. Only
+    names, sizes and modification times are read, never contents."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return "{}-{}".format(*found.agg(F.count("*"), F.sum(mark)).first())
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Creates an empty file; fails if it already exists. Creation is atomic on the
     supported file systems, which makes the marker a commit record."""
