@@ -15,10 +15,13 @@ from ridership.llm.jobs import BYTE_VOCABULARY, PIECE_VOCABULARY, table, vocabul
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language: those with no text or no letter."""
+    """Drops documents without a recognisable language: those with no text or no letter.
+
+    Without any labelled text there is a single language that every text with a letter is in.
+    """
     pieces = vocabulary_file(PIECE_VOCABULARY)
-    model = language.LanguageModel.learn(pieces, language.labelled_sample(docs))
-    return batches.keeping_columns(docs, lambda own: language.identify(own, model, pieces).filter(F.col("lang_pred") != language.UNKNOWN))
+    model = language.LanguageModel.learn(pieces, language.labelled_sample(docs) or {"any": []})
+    return batches.keeping_columns(docs, lambda own: language.identify(own, model, pieces).filter("score > 0"))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,6 +13,7 @@ import plain
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from ridership.llm import bpe, components, contamination, fingerprints, language, repeats, similarity, suffix_tree, token_files, toxicity, warc
 
 DOCUMENTS = "doc_id long, text string, Hits string, removed int, score string"
@@ -225,6 +226,13 @@ def test_languages(spark, none, piece_file):
     assert language.identify(none, language.LanguageModel.learn(piece_file, {}), piece_file).count() == 0
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_the_language_stage_drops_only_texts_without_a_letter(spark, label):
+    rows = [(0, "the house is on the hill", label), (1, None, label), (2, "12 !?", label), (3, "", label), (4, "語", label)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert sorted(corpus_pipeline.known_language(spark, docs, "").collect()) == [rows[0], rows[4]]
+
+
 def test_all_segmentations_are_summed(piece_file):
     pieces = language.pieces(piece_file)
     chances = np.random.default_rng(2).random((len(pieces.texts), 2)) / 100
