@@ -1,15 +1,16 @@
 """A language model over words: a probabilistic suffix tree.
 
-The tree's states are contexts of one or more words. A context is followed up only while it is
-frequent, and a next word gets a probability of its own in a context only where it differs
-clearly from what the shorter context says (a likelihood-ratio test). All other words keep the
-shorter context's distribution, scaled so that everything adds up to one. A text is scored by
+The tree's states are contexts of one or more words. A context is followed up only when it occurs
+``LEAST_USES`` times, and a next word gets a probability of its own in a context only where it
+differs clearly from what the shorter context says (a likelihood-ratio test). All other words keep
+the shorter context's distribution, scaled so that everything adds up to one. A text is scored by
 the longest context known at each word, and the root is the smoothed word frequency.
 
-Frequencies are taken over all training texts, level by level: contexts of k + 1 words are the
-frequent continuations of contexts of k words. "Frequent" is a share of all training words, so
-the tree has a bounded size whatever the corpus, and can be sent to every task. The counts of
-all words have no such bound: frequent words are looked up in the tasks, the rest are joined.
+Frequencies are taken over all training texts, level by level: a run of k + 1 words can be frequent
+only if both runs of k words in it are. The tree grows with the corpus, so it is a Spark table.
+Each run of words has one entry: by how much it changes a text's log probability against the
+shorter runs alone. A text's score is then the sum of its runs' entries. The most frequent entries
+are looked up in the tasks, the rest are joined.
 
 An unknown word is one event, as if all unknown words were the same.
 """
@@ -17,21 +18,21 @@ An unknown word is one event, as if all unknown words were the same.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridership.llm.batches import add_columns, fold, stored
+from ridership.llm.batches import add_columns, fold, passing, stored
 from ridership.llm.words import Lookup, hash_words, text_slices
 
-#: Shares of all training words from which a word is looked up in the tasks, can be part of a
-#: context, and from which a continuation counts as frequent. Each bounds a table's size.
-LOOKED_UP, IN_CONTEXT, CONTINUED = 2.5e-7, 1e-5, 1e-6
-#: Fewest uses behind any of these, which matters for small corpora only.
+#: Share of all training words from which an entry is looked up in the tasks instead of joined.
+#: It bounds the memory of a task and has no influence on the scores.
+LOOKED_UP = 5e-7
+#: Fewest uses of a context and of a continuation, whatever the size of the corpus.
 LEAST_USES = 4
 DEPTH = 3
 #: Taken off every count for words not seen, and the evidence (in log-likelihood) that a
@@ -39,6 +40,8 @@ DEPTH = 3
 DISCOUNT, EVIDENCE = 0.5, 6.0
 #: Hash of the token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
+#: Most bits of a sieve, as a power of two, and the parts it is made in.
+SIEVE_BITS, SIEVE_PARTS = 29, 6
 
 
 def token_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -53,139 +56,155 @@ def _text(batch: pa.RecordBatch) -> pa.Array:
     return batch.column(batch.schema.get_field_index("text"))
 
 
-def count_keys(docs: DataFrame, keys_of) -> DataFrame:
-    """(key, uses) summed over all texts; ``keys_of`` gives the keys of one slice of tokens."""
+def runs(tokens: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of 1 to ``DEPTH`` + 1 words: (places where such a run ends, key of the run at every
+    place). A run lies within one text."""
+    begins = np.append(0, ends[:-1] + 1)
+    before = np.arange(len(tokens)) - np.repeat(begins, ends - begins + 1)
+    keys = tokens
+    for length in range(DEPTH + 1):
+        if length:
+            turned = keys[:-1] << np.uint64(21) | keys[:-1] >> np.uint64(43)
+            keys = np.append(tokens[:1], turned ^ tokens[1:])
+        yield np.flatnonzero(before >= length), keys
+
+
+def longer(context: Column, word: Column) -> Column:
+    """Key of a run with one more word, as in ``runs``."""
+    return F.shiftleft(context, 21).bitwiseOR(F.shiftrightunsigned(context, 43)).bitwiseXOR(word)
+
+
+class Sieve:
+    """Tells which keys may be in a table: all that are, and a few others."""
+
+    def __init__(self, keys: DataFrame) -> None:
+        self.size = keys.count()
+        bits = min(SIEVE_BITS, max(16, (8 * self.size).bit_length()))
+        self.shift = shift = np.uint64(64 - bits)
+        self.part = part = 1 << (bits - SIEVE_PARTS)
+
+        def mark(rows: pa.Table) -> pa.Table:
+            key = rows["key"].to_numpy().view(np.uint64)
+            marks = np.zeros(part, dtype=bool)
+            for at in (key >> shift, key):  # two marks for each key
+                marks[at & np.uint64(part - 1)] = True
+            return pa.table({"part": [int(key[0] >> np.uint64(64 - SIEVE_PARTS))], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
+
+        parts = keys.select("key").groupBy(F.shiftrightunsigned("key", 64 - SIEVE_PARTS)).applyInArrow(mark, "part long, marks binary")
+        self.marks = np.zeros((1 << SIEVE_PARTS, part // 8), dtype=np.uint8)
+        for row in parts.toLocalIterator():
+            self.marks[row.part] = np.frombuffer(row.marks, dtype=np.uint8)
+        self.marks = self.marks.ravel()
+
+    def __call__(self, keys: np.ndarray) -> np.ndarray:
+        first, within = keys >> self.shift, np.uint64(self.part - 1)
+        return self._marked(first) & self._marked((first & ~within) | (keys & within))
+
+    def _marked(self, at: np.ndarray) -> np.ndarray:
+        return (self.marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
+
+
+def _text(batch: pa.RecordBatch) -> pa.Array:
+    return batch.column(batch.schema.get_field_index("text"))
+
+
+def count_words(docs: DataFrame) -> DataFrame:
+    """(key, uses) of all words and of the texts' ends."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [keys_of(tokens, ends) for tokens, ends in token_slices(_text(batch))]
-            key, uses = np.unique(np.concatenate(found), return_counts=True) if found else (np.zeros(0), np.zeros(0))
-            yield pa.record_batch([pa.array(key.astype(np.uint64).view(np.int64)), pa.array(uses.astype(np.int64))], names=["key", "uses"])
+            tokens = [tokens for tokens, _ in token_slices(_text(batch))]
+            key, uses = np.unique(np.concatenate([np.zeros(0, np.uint64), *tokens]), return_counts=True)
+            yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(uses.astype(np.int64))], names=["key", "uses"])
 
     return docs.select("text").mapInArrow(count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
 
 
-def collected(counts: DataFrame, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Keys used at least ``least`` times, sorted, and their uses. ``least`` being a share of
-    all uses bounds how many there are."""
-    rows = counts.filter(F.col("uses") >= float(least)).toArrow()
-    key = rows["key"].to_numpy().view(np.uint64)
-    order = np.argsort(key)
-    return key[order], rows["uses"].to_numpy()[order]
-
-
-@dataclass
-class Level:
-    """Continuations of contexts of one length: ``keys`` are context * words + word."""
-
-    keys: np.ndarray
-    uses: np.ndarray
-    find: Lookup = field(repr=False)
-    #: Log probability of a continuation where the context says something of its own, else nan.
-    own: np.ndarray | None = None
-    #: By context: what the shorter context's probabilities are scaled by, as a logarithm.
-    scale: np.ndarray | None = None
-    #: By context: the context without its first word.
-    shorter: np.ndarray | None = None
-
-
-class SuffixTree:
-    """States and distributions, built level by level."""
-
-    def __init__(self, words: np.ndarray, uses: np.ndarray, total: int, distinct: int) -> None:
-        self.words, self.total, self.distinct = Lookup(words), total, distinct
-        self.number = max(1, len(words))
-        self.uses = uses
-        self.root = np.log(np.maximum(uses - DISCOUNT, 1e-9) / max(total, 1))
-        self.levels: list[Level] = []
-
-    def contexts(self, tokens: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For each level and the next one: (places with a known context, the contexts, the keys
-        of their continuations by frequent words, -1 for other words)."""
-        word = self.words(tokens)
-        after = np.arange(1, len(tokens))
-        first = np.zeros(len(tokens) + 1, dtype=bool)
-        first[ends + 1] = True
-        after = after[~first[after]]
-        context = word[after - 1]
-        for level in [*self.levels, None]:
-            known = context >= 0
-            after, context = after[known], context[known]
-            key = np.where(word[after] >= 0, context * self.number + word[after], -1)
-            yield after, context, key
-            if level is not None:  # a continuation found here is a context of the place after it
-                reached = np.full(len(tokens) + 1, -1, dtype=np.int64)
-                reached[after + 1] = np.where(key >= 0, level.find(key.astype(np.uint64)), -1)
-                reached[first] = -1
-                after = np.flatnonzero(reached[:-1] >= 0)
-                context = reached[after]
-
-    def continuations(self, tokens: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """Keys of the level after the last one."""
-        *_, (_, _, key) = self.contexts(tokens, ends)
-        return key[key >= 0].astype(np.uint64)
-
-    def log_chance(self, depth: int, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Log probability of frequent words after contexts of ``depth`` words."""
-        if depth == 0:
-            return self.root[word]
-        level = self.levels[depth - 1]
-        place = level.find((context * self.number + word).astype(np.uint64))
-        own = np.where(place >= 0, level.own[place], np.nan)
-        rest = np.isnan(own)
-        shorter = context[rest] if level.shorter is None else level.shorter[context[rest]]
-        own[rest] = level.scale[context[rest]] + self.log_chance(depth - 1, shorter, word[rest])
-        return own
-
-    def grow(self, keys: np.ndarray, uses: np.ndarray) -> None:
-        """Adds the frequent continuations of the last level's contexts."""
-        context, word = (keys // np.uint64(self.number)).astype(np.int64), (keys % np.uint64(self.number)).astype(np.int64)
-        shorter = None
-        if self.levels:
-            before = self.levels[-1]
-            c, w = (before.keys // np.uint64(self.number)).astype(np.int64), (before.keys % np.uint64(self.number)).astype(np.int64)
-            if len(self.levels) == 1:
-                shorter = w
-            else:
-                shorter = self.levels[-2].find((before.shorter[c] * self.number + w).astype(np.uint64))
-            seen = before.uses
-        else:
-            seen = self.uses
-        level = Level(keys, uses, Lookup(keys), shorter=shorter)
-        depth = len(self.levels)
-        parent = self.log_chance(depth, context if shorter is None else shorter[context], word)
-        own = np.log((uses - DISCOUNT) / seen[context])
-        told = uses * np.abs(own - parent) >= EVIDENCE
-        level.own = np.where(told, own, np.nan)
-        taken = np.bincount(context[told], np.exp(own[told]), len(seen))
-        given = np.bincount(context[told], np.exp(parent[told]), len(seen))
-        level.scale = np.log(np.maximum(1 - taken, 1e-9) / np.maximum(1 - given, 1e-9))
-        self.levels.append(level)
-
-    def gains(self, tokens: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Per token: a log probability or scale from the longest contexts, and whether the
-        root's probability of the word still has to be added."""
-        out = np.zeros(len(tokens))
-        rooted = np.ones(len(tokens), dtype=bool)
-        for level, (after, context, key) in zip(self.levels, self.contexts(tokens, ends), strict=False):
-            place = np.where(key >= 0, level.find(key.astype(np.uint64)), -1)
-            own = np.where(place >= 0, level.own[place] if len(level.own) else np.nan, np.nan)
-            told = ~np.isnan(own)
-            out[after] = np.where(told, np.nan_to_num(own), out[after] + level.scale[context])
-            rooted[after[told]] = False
-        return out, rooted
-
-
-def learn(docs: DataFrame) -> tuple[SuffixTree, DataFrame, int, int]:
-    """(tree, counts of all words, number of words, number of distinct words) of the texts."""
-    counts = stored(count_keys(docs, lambda tokens, ends: tokens), "word-counts")
+def count_continuations(docs: DataFrame, length: int, frequent: Sieve) -> DataFrame:
+    """(context, word, uses) of the words after contexts of ``length`` words, where they are used
+    ``LEAST_USES`` times. ``frequent`` knows the runs of ``length`` words that are."""
+    known = docs.sparkSession.sparkContext.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            contexts, words, keys = ([np.zeros(0, np.uint64)] for _ in range(3))
+            for tokens, ends in token_slices(_text(batch)):
+                found = list(islice(runs(tokens, ends), length + 1))
+                shorter, (places, key) = found[length - 1][1], found[length]
+                may = known.value(shorter)
+                places = places[may[places] & may[places - 1]]
+                contexts.append(shorter[places - 1])
+                words.append(tokens[places])
+                keys.append(key[places])
+            _, first, uses = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
+            columns = [np.concatenate(contexts)[first].view(np.int64), np.concatenate(words)[first].view(np.int64), uses.astype(np.int64)]
+            yield pa.record_batch([pa.array(c) for c in columns], names=["context", "word", "uses"])
+
+    counted = docs.select("text").mapInArrow(count, "context long, word long, uses long")
+    return counted.groupBy("context", "word").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= LEAST_USES)
+
+
+def grow(level: DataFrame, continuations: DataFrame, length: int) -> DataFrame:
+    """The next level, stored: one row for each continuation of the contexts in ``level``.
+
+    ``shorter`` is the run without its first word, ``chance`` the log probability of its last word
+    after the others, ``scale`` what the context scales the shorter one's probabilities by (as a
+    logarithm), and ``gain`` what the continuation's own probability adds to the scaled one.
+    """
+    contexts = level.select(F.col("key").alias("context"), F.col("uses").alias("seen"), F.col("shorter").alias("rest"))
+    parents = level.select(F.col("key").alias("shorter"), F.col("chance").alias("parent"))
+    rows = continuations.join(contexts, "context").withColumn("key", longer(F.col("context"), F.col("word")))
+    rows = rows.withColumn("shorter", F.col("word") if length == 1 else longer(F.col("rest"), F.col("word"))).join(parents, "shorter")
+    rows = rows.withColumn("own", F.log((F.col("uses") - DISCOUNT) / F.col("seen")))
+    rows = rows.withColumn("told", F.col("uses") * F.abs(F.col("own") - F.col("parent")) >= EVIDENCE)
+    rows, remove = passing(rows.drop("rest", "word"), "continuations")
+
+    def left(name: str) -> Column:
+        return F.greatest(1 - F.sum(F.when(F.col("told"), F.exp(name)).otherwise(0.0)), F.lit(1e-9))
+
+    scales = rows.groupBy("context").agg(F.log(left("own") / left("parent")).alias("scale"))
+    scaled = F.col("parent") + F.col("scale")
+    grown = rows.join(scales, "context").select(
+        "key", "shorter", "uses", "context", "seen", "scale",
+        F.when(F.col("told"), F.col("own")).otherwise(scaled).alias("chance"),
+        F.when(F.col("told"), F.col("own") - scaled).otherwise(0.0).alias("gain"),
+    )
+    grown = stored(grown, "level")
+    remove()
+    return grown
+
+
+def learn(docs: DataFrame) -> tuple[list[DataFrame], DataFrame, int, int]:
+    """(levels, counts of all words, number of words, number of distinct words) of the texts. The
+    first level has the frequent words, the others are as ``grow`` returns them."""
+    counts = stored(count_words(docs), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    tree = SuffixTree(*collected(counts, max(LEAST_USES, IN_CONTEXT * total)), total, distinct)
-    for _ in range(DEPTH):
-        known = docs.sparkSession.sparkContext.broadcast(tree)
-        next_level = count_keys(docs, lambda tokens, ends, known=known: known.value.continuations(tokens, ends))
-        tree.grow(*collected(next_level, max(LEAST_USES, CONTINUED * total)))
-    return tree, counts, total, distinct
+    chance = F.log((F.col("uses") - DISCOUNT) / max(total, 1))
+    words = counts.filter(F.col("uses") >= LEAST_USES)
+    levels = [words.select("key", F.lit(None).cast("long").alias("shorter"), "uses", chance.alias("chance"))]
+    for length in range(1, DEPTH + 1):
+        frequent = Sieve(levels[-1])
+        if not frequent.size:
+            break
+        levels.append(grow(levels[-1], count_continuations(docs, length, frequent), length))
+        # Spark deletes a finished shuffle's files once the JVM has collected its plan.
+        docs.sparkSession.sparkContext._jvm.System.gc()
+    return levels, counts, total, distinct
+
+
+def entries(levels: list[DataFrame], counts: DataFrame, total: int, distinct: int) -> DataFrame:
+    """(key, uses, known, base, score): what each use of a word or run adds to a text's number of
+    known words and to its two scores, beyond what its shorter runs add."""
+    parts = counts.select("key", "uses", F.lit(1).alias("known"), F.lit(0.0).alias("gain"))
+    for level in levels[1:]:
+        parts = parts.union(level.filter("gain != 0").select("key", "uses", F.lit(0), "gain"))
+        # A context is always followed by a word or the text's end, so its scale counts at each use.
+        parts = parts.union(level.filter("scale != 0").select("context", "seen", F.lit(0), "scale").distinct())
+    whole = parts.groupBy("key").agg(F.max("uses").alias("uses"), F.max("known").alias("known"), F.sum("gain").alias("gain"))
+    is_word, uses = F.col("known") == 1, F.col("uses")
+    base = F.when(is_word, F.log10((uses + 0.5) / (total + 0.5 * (distinct + 1)))).otherwise(0.0)
+    root = F.when(is_word, F.log10((uses - DISCOUNT) / max(total, 1))).otherwise(0.0)
+    return whole.select("key", "uses", "known", base.alias("base"), (root + F.col("gain") / float(np.log(10))).alias("score"))
 
 
 def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -195,55 +214,54 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     A null or empty text has one token, its end. Without training texts every word is unknown
     and both scores are 0. Repeated rows are scored alike.
     """
-    tree, counts, total, distinct = learn(training)
-    words, uses = collected(counts, max(LEAST_USES, LOOKED_UP * total))
-    shared = docs.sparkSession.sparkContext.broadcast((tree, Lookup(words), uses))
-    spread = total + 0.5 * (distinct + 1)
+    levels, counts, total, distinct = learn(training)
+    table = stored(entries(levels, counts, total, distinct), "entries")
+    often = F.col("uses") >= max(LEAST_USES, LOOKED_UP * total)
+    top = table.filter(often).toArrow()
+    worth = np.stack([top[name].to_numpy().astype(float) for name in ("known", "base", "score")])
+    others = table.filter(~often)
+    shared = docs.sparkSession.sparkContext.broadcast((Lookup(top["key"].to_numpy().view(np.uint64)), worth, Sieve(others)))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        tree, find, uses = shared.value
-        sizes, known, base, score, rare = [], [], [], [], []
+        find, worth, others = shared.value
+        sizes, sums, rare = [], [], []
         for tokens, ends in token_slices(_text(batch)):
-            place = find(tokens)
-            found = place >= 0
-            use = uses[place] if len(uses) else np.zeros(len(tokens))
-            gain, rooted = tree.gains(tokens, ends)
-            gain += np.where(found & rooted, np.log(np.maximum(use - DISCOUNT, 1e-9) / max(total, 1)), 0)
             begins = np.append(0, ends[:-1] + 1)
             sizes.append(ends - begins + 1)
-            known.append(np.add.reduceat(found.astype(np.int64), begins))
-            base.append(np.add.reduceat(np.where(found, np.log10((use + 0.5) / spread), 0), begins))
-            score.append(np.add.reduceat(gain, begins) / np.log(10))
-            unsure = np.flatnonzero(~found)
-            cuts = np.searchsorted(unsure, begins[1:])
-            rare += np.split(tokens[unsure].view(np.int64), cuts)
-
-        def join(parts: list[np.ndarray], kind: pa.DataType) -> pa.Array:
-            return pa.array(np.concatenate(parts) if parts else [], kind)
-
+            added, open_places, open_keys = np.zeros((3, len(tokens))), [], []
+            for places, keys in runs(tokens, ends):
+                keys = keys[places]
+                found = find(keys)
+                hit = found >= 0
+                added[:, places[hit]] += worth[:, found[hit]]
+                left = np.flatnonzero(~hit)
+                left = left[others(keys[left])]
+                open_places.append(places[left])
+                open_keys.append(keys[left])
+            sums.append(np.add.reduceat(added, begins, axis=1))
+            place = np.concatenate(open_places)
+            order = np.argsort(place, kind="stable")
+            rare += np.split(np.concatenate(open_keys)[order].view(np.int64), np.searchsorted(place[order], begins[1:]))
+        known, base, score = np.concatenate([np.zeros((3, 0)), *sums], axis=1)
         return {
-            "n_tokens": join(sizes, pa.int64()),
-            "n_known": join(known, pa.int64()),
-            "base_score": join(base, pa.float64()),
-            "score": join(score, pa.float64()),
+            "n_tokens": pa.array(np.concatenate([np.zeros(0, np.int64), *sizes]), pa.int64()),
+            "n_known": pa.array(known.astype(np.int64)),
+            "base_score": pa.array(base),
+            "score": pa.array(score),
             "rare": pa.array(rare, pa.list_(pa.int64())),
         }
 
     new = {"n_tokens": T.LongType(), "n_known": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
     scored = add_columns(docs, new, compute).drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = stored(scored, "scores")
-    rare = scored.select("row", F.explode("rare").alias("key")).groupBy("row", "key").agg(F.count("*").alias("times"))
-    use = F.coalesce("uses", F.lit(0))
-    root = F.when(use > 0, (use - DISCOUNT) / max(total, 1)).otherwise(F.lit(DISCOUNT * distinct / total if total else 1.0))
-    sums = rare.join(counts, "key", "left").groupBy("row").agg(
-        F.sum(F.when(use > 0, F.col("times")).otherwise(0)).alias("more_known"),
-        F.sum(F.col("times") * F.log10((use + 0.5) / spread)).alias("more_base"),
-        F.sum(F.col("times") * F.log10(root)).alias("more_score"),
-    )
-    whole = scored.join(sums, "row", "left")
-    for name in ("known", "base", "score"):
-        to = {"known": "n_known", "base": "base_score", "score": "score"}[name]
+    more = scored.select("row", F.explode("rare").alias("key")).join(others.select("key", "known", "base", "score"), "key")
+    more = more.groupBy("row").agg(*[F.sum(name).alias(f"more_{name}") for name in ("known", "base", "score")])
+    whole = scored.join(more, "row", "left")
+    for name, to in (("known", "n_known"), ("base", "base_score"), ("score", "score")):
         whole = whole.withColumn(to, F.col(to) + F.coalesce(f"more_{name}", F.lit(0)))
+    unknown = F.col("n_tokens") - F.col("n_known")
+    whole = whole.withColumn("base_score", F.col("base_score") + unknown * float(np.log10(0.5 / (total + 0.5 * (distinct + 1)))))
+    whole = whole.withColumn("score", F.col("score") + unknown * float(np.log10(DISCOUNT * distinct / total if total else 1.0)))
     return whole.withColumn("train_tokens", F.lit(total).cast("long")).drop("row", "rare", "more_known", "more_base", "more_score")
 
 

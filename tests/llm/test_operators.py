@@ -156,15 +156,30 @@ def test_suffix_tree_scores(docs, texts, none):
 def test_contexts_help_and_their_distributions_add_up(spark):
     text = "one two three four five six seven eight"
     training = spark.createDataFrame([(text,)] * 40 + [("two one four three",)] * 5, "text string")
-    tree, *_ = suffix_tree.learn(training)
-    for depth, contexts in ((1, tree.number), (2, len(tree.levels[0].keys))):
-        for context in range(contexts):
-            chances = tree.log_chance(depth, np.full(tree.number, context), np.arange(tree.number))
-            assert np.exp(chances).sum() <= 1 + 1e-6
+    levels, *_ = suffix_tree.learn(training)
+    tables = [level.collect() for level in levels]
+    run = {r.key % 2**64: (r.chance, None if r.shorter is None else r.shorter % 2**64) for rows in tables for r in rows}
+    scale = {r.context % 2**64: r.scale for rows in tables[1:] for r in rows}
+
+    def chance(context: int | None, word: int) -> float:
+        key = word if context is None else (context << 21 | context >> 43) % 2**64 ^ word
+        return run[key][0] if key in run else scale.get(context, 0.0) + chance(run[context][1], word)
+
+    words = [r.key % 2**64 for r in tables[0]]
+    assert len(tables) == suffix_tree.DEPTH + 1 and all(tables)
+    for context in (r.key % 2**64 for rows in tables[:-1] for r in rows):
+        assert sum(np.exp(chance(context, word)) for word in words) <= 1 + 1e-6
     scored = suffix_tree.score_texts(spark.createDataFrame([(text,)], "text string"), training).first()
     assert scored.score > scored.base_score / 3
 
 
+def test_a_phrase_is_learned_however_large_the_corpus(spark):
+    phrase = "one two three four five"
+    training = spark.createDataFrame([(phrase,)] * 8 + [("x " * 3_000_000,)], "text string")
+    scored = suffix_tree.score_texts(spark.createDataFrame([(phrase,)], "text string"), training).first()
+    assert scored.n_known == 6 and scored.score > scored.base_score / 3
+
+
 def test_toxicity_of_misspelt_words(spark, none):
     # Made-up stand-ins for insults, and misspellings that training never sees.
     rows = [(i, " ".join(prose(i, 60, 2000)) + (" you grolbix snarfing" if i % 3 == 0 else ""), int(i % 3 == 0)) for i in range(300)]
