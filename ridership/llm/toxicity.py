@@ -4,7 +4,8 @@ Every word is represented by its character n-grams, blanks at its ends included,
 word shares most of its vectors with the known one. The vectors of a passage's n-grams are
 averaged and a linear softmax turns the average into a probability; vectors and softmax are
 trained together in numpy. A passage is 30 words long, since a few words in a long text would
-vanish in its average; a text is as toxic as its most toxic passage.
+vanish in its average. It may begin at any word, so that words close to each other always share
+one, and a text is as toxic as its most toxic passage.
 
 Labels belong to whole texts. Training therefore starts from the passage of each toxic text
 whose n-grams are most typical of toxic texts, and chooses again by the model's own scores.
@@ -38,9 +39,9 @@ _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, *range(0x09, 0x0E)]] = True
 
 
-def passage_grams(raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(buckets, passage of each bucket, text of each passage) of the texts in ``raw``. Each text
-    has at least one passage."""
+def word_grams(raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(buckets, word of each bucket, text of each word) of the texts in ``raw``. Each text has at
+    least one word, which may be without n-grams."""
     parts = [b" " + raw[a:b].lower() + b" " for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
     data = np.frombuffer(b"".join(parts) + b"    ", dtype=np.uint8)
     space = _SPACES[data]
@@ -56,22 +57,30 @@ def passage_grams(raw: bytes, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarr
     fresh[2:] = words.hashes[1:] != words.hashes[:-1]
     fresh[np.minimum(words.starts[:-1] + 1, len(fresh) - 1)] = True
     number = np.cumsum(fresh)[word]  # a word said again and again counts once
-    within = np.maximum(number - number[starts][text], 0) // PASSAGE_WORDS
     new = np.ones(size, dtype=bool)
-    new[1:] = (within[1:] != within[:-1]) | (text[1:] != text[:-1])
-    passage = np.cumsum(new) - 1
+    new[1:] = (number[1:] != number[:-1]) | (text[1:] != text[:-1])
+    owner = np.cumsum(new) - 1
     wide = data.astype(np.uint64)
     key = wide[:size] | wide[1 : size + 1] << np.uint64(8)
     inner = space[1 : size + 1].copy()
-    buckets, passages = [], []
+    buckets, owners = [], []
     for n in SIZES:
         key = key | wide[n - 1 : size + n - 1] << np.uint64(8 * (n - 1))
         use = ~inner & fresh[word]
         hashed = (key * np.uint64(0x9E3779B97F4A7C15 + 2 * n)) >> np.uint64(64 - 17)
         buckets.append(hashed[use].astype(np.int32))
-        passages.append(passage[use])
+        owners.append(owner[use])
         inner |= space[n - 1 : size + n - 1]
-    return np.concatenate(buckets), np.concatenate(passages), text[new]
+    return np.concatenate(buckets), np.concatenate(owners), text[new]
+
+
+def passages_of(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(first words, ends) of all passages, given the text of each word. A shorter text is one
+    passage."""
+    first = np.arange(len(text))
+    end = np.searchsorted(text, text, side="right")
+    whole = (first + PASSAGE_WORDS <= end) | np.append(True, text[1:] != text[:-1])
+    return first[whole], np.minimum(first + PASSAGE_WORDS, end)[whole]
 
 
 class ToxicityModel:
@@ -79,17 +88,22 @@ class ToxicityModel:
     n-gram, as both the average and the softmax's input are linear."""
 
     def __init__(self, weights: np.ndarray, bias: float) -> None:
-        self.weights, self.bias = weights.astype(np.float32), float(bias)
+        # Multiples of a power of two add up exactly, so a passage's sum is the same in any text.
+        self.weights, self.bias = np.round(weights.astype(float) * (1 << 24)) / (1 << 24), float(bias)
 
-    def passages(self, buckets: np.ndarray, passage: np.ndarray, number: int) -> np.ndarray:
-        total = np.bincount(passage, self.weights[buckets], number)
-        return total / (np.bincount(passage, minlength=number) + PADDING) + self.bias
+    def passages(self, buckets: np.ndarray, word: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Log odds of the passages that begin and end at the given words."""
+        number = int(end[-1])
+        total = np.append(0, np.cumsum(np.bincount(word, self.weights[buckets], number)))
+        size = np.append(0, np.cumsum(np.bincount(word, minlength=number)))
+        return (total[end] - total[first]) / (size[end] - size[first] + PADDING) + self.bias
 
     def texts(self, raw: bytes, offsets: np.ndarray) -> np.ndarray:
         """Probability that each text is toxic."""
-        buckets, passage, text = passage_grams(raw, offsets)
-        margin = self.passages(buckets, passage, len(text))
-        worst = np.maximum.reduceat(margin, np.searchsorted(text, np.arange(len(offsets) - 1)))
+        buckets, word, text = word_grams(raw, offsets)
+        first, end = passages_of(text)
+        margin = self.passages(buckets, word, first, end)
+        worst = np.maximum.reduceat(margin, np.searchsorted(text[first], np.arange(len(offsets) - 1)))
         return 1 / (1 + np.exp(-np.clip(worst, -50, 50)))
 
 
@@ -130,34 +144,37 @@ def learn(texts: list[str], labels: list[int]) -> ToxicityModel:
     toxic = np.array(labels, dtype=np.int64)
     if not len(toxic) or toxic.min() == toxic.max():
         return ToxicityModel(np.zeros(BUCKETS), 9.0 if len(toxic) and toxic[0] else -9.0)
-    owners, bags = [], []
+    grams, words, owners = [], [], []
     in_class = [np.zeros(BUCKETS), np.zeros(BUCKETS)]
-    done = 0
+    done = before = 0
     for _, raw, offsets in text_slices(pa.array(texts, pa.string())):
-        buckets, passage, text = passage_grams(raw, offsets)
-        order = np.argsort(passage, kind="stable")
-        cuts = np.searchsorted(passage[order], np.arange(1, len(text)))
-        for owner, bag in zip(text + done, np.split(buckets[order], cuts), strict=True):
-            if len(bag):
-                owners.append(owner)
-                bags.append(bag)
+        buckets, word, text = word_grams(raw, offsets)
+        order = np.argsort(word, kind="stable")
+        grams.append(buckets[order])
+        words.append(word[order] + before)
+        owners.append(text + done)
         done += len(offsets) - 1
-    owner = np.array(owners)
+        before += len(text)
+    grams, words, owner = np.concatenate(grams), np.concatenate(words), np.concatenate(owners)
+    cuts = np.searchsorted(words, np.arange(len(owner) + 1))  # where each word's n-grams begin
     for i in range(len(texts)):
-        a, b = np.searchsorted(owner, (i, i + 1))
-        if a < b:
-            in_class[toxic[i]][np.unique(np.concatenate(bags[a:b]))] += 1
+        a, b = cuts[np.searchsorted(owner, (i, i + 1))]
+        in_class[toxic[i]][np.unique(grams[a:b])] += 1
     odds = np.log((in_class[1] + 1) / (toxic.sum() + 2)) - np.log((in_class[0] + 1) / ((1 - toxic).sum() + 2))
     model = ToxicityModel(np.where(odds > 1, odds, 0), 0.0)
     rng = np.random.default_rng(3)
-    passages = np.concatenate(bags), np.repeat(np.arange(len(bags)), [len(b) for b in bags])
+    first, end = passages_of(owner)
+    filled = cuts[first] < cuts[end]
+    if not filled.any():
+        return ToxicityModel(np.zeros(BUCKETS), -9.0)
     for _ in range(CHOICES):
-        score = model.passages(*passages, len(bags))
-        best = np.lexsort((-score, owner))
-        best = best[np.append(True, np.diff(owner[best]) != 0)]  # the worst passage of each text
-        clean = np.flatnonzero(toxic[owner] == 0)
+        score = np.where(filled, model.passages(grams, words, first, end), -np.inf)
+        best = np.lexsort((-score, owner[first]))
+        best = best[np.append(True, np.diff(owner[first[best]]) != 0)]  # the worst passage of each text
+        clean = np.flatnonzero(toxic[owner[first]] == 0)
         chosen = np.unique(np.append(best, rng.choice(clean, min(len(clean), CLEAN_PASSAGES * len(texts)), replace=False)))
-        model = _fit([bags[i] for i in chosen], toxic[owner[chosen]])
+        chosen = chosen[filled[chosen]]
+        model = _fit([grams[cuts[first[i]] : cuts[end[i]]] for i in chosen], toxic[owner[first[chosen]]])
     return model
 
 

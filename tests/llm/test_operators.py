@@ -193,6 +193,19 @@ def test_toxicity_of_misspelt_words(spark, none):
     assert toxicity.toxicity_report(docs, labels.limit(0)).filter("predicted = 1").count() == 0
 
 
+def test_insults_close_to_each_other_share_a_passage_wherever_they_stand():
+    # Made-up stand-ins for insults.
+    weights = np.zeros(toxicity.BUCKETS)
+    insults = ["grolbix", "snarfing"]
+    weights = np.zeros(toxicity.BUCKETS)
+    weights[toxicity.word_grams(" ".join(insults).encode(), np.array([0, 16]))[0]] = 9
+    filler = [f"w{k:02}" for k in range(80)]
+    texts = [" ".join([*filler[:k], *insults, *filler[k:]]).encode() for k in (28, 29, 30, 59)]
+    texts.append(" ".join([*filler[:29], insults[0], *filler[29:60], insults[1], *filler[60:]]).encode())
+    *close, apart = toxicity.ToxicityModel(weights, -1.0).texts(b"".join(texts), np.cumsum([0, *map(len, texts)]))
+    assert min(close) == pytest.approx(max(close)) and min(close) > apart + 0.05
+
+
 def test_repeated_passages_are_removed_once(spark, none):
     passage = ". ".join(" ".join(prose(50 + k, 15)) for k in range(4)) + "."
     texts = ["First one here. " + passage, f"Other words.\n{passage.upper()}\nThe end é.", "short one. short one.", None, "", passage]
