@@ -11,6 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from ridership.llm import (
+    alignment,
     bpe,
     contamination,
     fingerprints,
@@ -20,6 +21,7 @@ from ridership.llm import (
     suffix_tree,
     token_files,
     toxicity,
+    vector_search,
     warc,
 )
 
@@ -86,3 +88,14 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 def token_files_of_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus written as token files, and where each document lies in them."""
     return token_files.token_file_report(table(spark, folder, "documents"), vocabulary_file(BYTE_VOCABULARY))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """For every hundredth vector, the ten others with the largest inner product."""
+    return vector_search.neighbours_of_sample(table(spark, folder, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two vocabularies lie over each other in every document."""
+    docs = table(spark, folder, "documents")
+    return alignment.alignment_report(docs, vocabulary_file(BYTE_VOCABULARY), vocabulary_file(PIECE_VOCABULARY))

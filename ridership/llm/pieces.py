@@ -12,18 +12,21 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import lru_cache
+from secrets import randbits
 
 import numpy as np
 import regex
 
-from ridership.llm.words import mix, powers
+from ridership.llm.words import Powers, mix
 
 LETTER, NUMBER, OTHER, SPACE, BETWEEN = range(5)
 #: Characters of text cut at a time, and pieces whose ids are kept.
 SLICE_CHARACTERS = 60_000
 KEPT_PIECES = 500_000
-#: Longest piece whose ids are kept.
+#: Longest piece whose ids are kept. Hashes of far longer ones could be equal for different pieces.
 KEPT_LENGTH = 64
+#: The hashes serve one process only, so nobody can prepare pieces whose hashes are equal.
+_powers = Powers(randbits(64) | 1)
 
 
 @lru_cache(maxsize=1)
@@ -98,7 +101,7 @@ class PieceEncoder:
         begins[between] = True
         start = np.flatnonzero(begins)
         end = np.append(start[1:], len(points))
-        up, down = powers.to(len(points) + 1)
+        up, down = _powers.to(len(points) + 1)
         sums = np.zeros(len(points) + 1, dtype=np.uint64)
         np.cumsum((points.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
         keys = mix((sums[end] - sums[start]) * down[start])
@@ -108,10 +111,12 @@ class PieceEncoder:
             kept.clear()
         every = keys.tolist()
         ids = list(map(kept.get, every))
+        for i in np.flatnonzero(end - start > KEPT_LENGTH).tolist():
+            ids[i] = self.encode([joined[start[i] : end[i]]])[0]
         if None in ids:
             places = {every[i]: i for i, found in enumerate(ids) if found is None}
             pieces = [joined[start[i] : end[i]] for i in places.values()]
             new = dict(zip(places, self.encode(pieces), strict=True))
             ids = [new[key] if found is None else found for key, found in zip(every, ids, strict=True)]
-            kept.update((key, new[key]) for key, piece in zip(places, pieces, strict=True) if len(piece) <= KEPT_LENGTH)
+            kept.update(new)
         return [b"".join(ids[a + 1 : b]) for a, b in zip(separators[:-1], separators[1:], strict=True)]

@@ -17,7 +17,6 @@ import pyarrow as pa
 SLICE_BYTES = 16_000
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
-_INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
@@ -46,17 +45,18 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-class _Powers:
-    """Powers of the multiplier and of its inverse, extended when a longer slice comes."""
+class Powers:
+    """Powers of an odd multiplier and of its inverse, extended when a longer slice comes."""
 
-    def __init__(self) -> None:
+    def __init__(self, multiplier: int = _MULTIPLIER) -> None:
+        self.multiplier, self.inverse = multiplier, pow(multiplier, -1, 1 << 64)
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(self.up) < n:
             size = max(n, 2 * len(self.up))
-            self.up = self._run(_MULTIPLIER, size)
-            self.down = self._run(_INVERSE, size)
+            self.up = self._run(self.multiplier, size)
+            self.down = self._run(self.inverse, size)
         return self.up[:n], self.down[:n]
 
     @staticmethod
@@ -66,7 +66,7 @@ class _Powers:
         return np.multiply.accumulate(out)
 
 
-powers = _Powers()
+powers = Powers()
 
 
 def text_slices(column: pa.Array | pa.ChunkedArray, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, bytes, np.ndarray]]:
