@@ -11,6 +11,7 @@ of the two vocabularies stand for each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
@@ -26,6 +27,8 @@ from ridership.llm.bpe import vocabulary
 
 #: Most id pairs that are broadcast; the rarer ones are joined by a shuffle.
 BROADCAST_PAIRS = 200_000
+#: Characters of text aligned at once, which bounds a worker's memory; a longer text goes alone.
+SLICE_CHARACTERS = 250_000
 #: Bits of a token id within a pair.
 ID_BITS = 22
 _LINKS = "array<struct<pair:bigint,times:int>>"
@@ -96,6 +99,18 @@ def _covering(texts: list[bytes], ids: list[np.ndarray], tokens: Blob) -> list[b
     return [joined[start:end] == text for text, start, end in zip(texts, ends[:-1], ends[1:], strict=True)]
 
 
+def in_slices(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in runs of about ``SLICE_CHARACTERS``; one empty text if there are none."""
+    held, size = [], 0
+    for text in texts or [""]:
+        if held and size + len(text) > SLICE_CHARACTERS:
+            yield held
+            held, size = [], 0
+        held.append(text)
+        size += len(text)
+    yield held
+
+
 def align_batch(texts: list[str], byte_file: str, piece_file: str) -> dict[str, pa.Array]:
     """The columns of :func:`align_tokens` for some texts."""
     model, b_tokens = piece_vocabulary(piece_file)
@@ -156,7 +171,13 @@ def align_tokens(docs: DataFrame, byte_file: str, piece_file: str) -> DataFrame:
     column already named like a new one is replaced.
     """
     kinds = {**dict.fromkeys(_COUNTS, T.LongType()), "groups": T.StringType(), "links": T.DataType.fromDDL(_LINKS)}
-    return add_columns(docs, kinds, lambda batch: align_batch(texts_of(batch), byte_file, piece_file))
+
+    def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        texts = texts_of(batch)
+        parts = [align_batch(part, byte_file, piece_file) for part in in_slices(texts)]
+        return {name: pa.concat_arrays([part[name] for part in parts]).slice(0, len(texts)) for name in kinds}
+
+    return add_columns(docs, kinds, compute)
 
 
 def pair_counts(aligned: DataFrame) -> DataFrame:
