@@ -33,10 +33,11 @@ def daily_area_rollup(taps: DataFrame) -> DataFrame:
 
 
 def daily_area_rollup_from_extracts(
-    kept: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS
+    kept: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS, per: tuple[str, ...] = ()
 ) -> DataFrame:
     """The same roll-up as :func:`daily_area_rollup` over the snapshot, computed from the
-    kept extract rows without building the snapshot row by row.
+    kept extract rows without building the snapshot row by row. ``per`` names further columns
+    to group by, such as the source file.
 
     Rows are first summed per (travel-day text, zone, mode, direction), which collapses
     time bands, stops and the hot zone in each task's partial aggregation. The day is then
@@ -46,14 +47,14 @@ def daily_area_rollup_from_extracts(
     from ridership.functions.dates import parse_day
     from ridership.operators.geography import attach_area
 
-    per_zone = kept.groupBy("trafficdate", "zone", "mode", "direction").agg(
+    per_zone = kept.groupBy(*per, "trafficdate", "zone", "mode", "direction").agg(
         sum_or_zero("taps").alias("total"),
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("taps").isNull()).alias("null_rows"),
     )
     dated = per_zone.withColumn("day", parse_day("trafficdate"))
     with_area = attach_area(dated, lookup, settings, grouped=True)
-    return with_area.groupBy(*AREA_KEYS).agg(
+    return with_area.groupBy(*per, *AREA_KEYS).agg(
         F.sum("total").alias("total"),
         F.sum("rows").alias("rows"),
         F.sum("null_rows").alias("null_rows"),

@@ -4,9 +4,10 @@ The study itself reads finished files once (see :mod:`ridership.plans`); this pa
 a snapshot current as new weekly files land, without rescanning the files already taken in.
 """
 
+from ridership.streaming.daily_totals import apply_delivery, read_daily_totals, run_daily_totals
+from ridership.streaming.files import RAW_TAP_SCHEMA
 from ridership.streaming.incremental import (
     INCREMENTAL_SNAPSHOT_SCHEMA,
-    RAW_TAP_SCHEMA,
     apply_new_extracts,
     read_incremental_snapshot,
     run_tap_ingest,
@@ -16,8 +17,11 @@ from ridership.streaming.incremental import (
 __all__ = [
     "INCREMENTAL_SNAPSHOT_SCHEMA",
     "RAW_TAP_SCHEMA",
+    "apply_delivery",
     "apply_new_extracts",
+    "read_daily_totals",
     "read_incremental_snapshot",
+    "run_daily_totals",
     "run_tap_ingest",
     "start_tap_ingest",
 ]

@@ -6,23 +6,26 @@ its ``source_file``. A file stream picks up only the files it has not seen; its
 restarted run resumes after the last committed micro-batch. With the available-now
 trigger a run takes in everything delivered so far and stops, which suits a weekly job.
 
-The snapshot is stored partitioned by delivery batch, next to a winners table with one row
-per batch naming the file its partition holds. For each micro-batch:
+The snapshot is stored partitioned by delivery batch and by the delivery that brought the rows,
+next to a winners table with one row per batch naming the file that counts. For each delivery:
 
 1. the newest file of each batch among the new files is found (one row per file);
-2. it replaces the batch's current file only when its name is greater, as in the batch
-   ingest (a resend re-delivers a whole batch; an older file arriving late is ignored);
-3. the replacing files' rows get the parsed day and their zone's area, and overwrite only
-   their own batch partitions (Spark's dynamic partition overwrite);
+2. it is taken in unless the batch's current file has a greater name, as in the batch ingest
+   (a resend re-delivers a whole batch; an older file arriving late is ignored; a further part
+   of the current file is added);
+3. the rows taken in get the parsed day and their zone's area, and are written to partitions of
+   their own;
 4. the winners table is written as a new version.
 
-So a resend rewrites one week's partition, never the whole snapshot, and late rows stay in
-the batch that delivered them, exactly as in the batch ingest. A replayed micro-batch
-computes the same replacements and writes the same partitions again.
+Readers keep the rows of the winning files only. So a resend writes one week's rows, never the
+whole snapshot, and late rows stay in the batch that delivered them, exactly as in the batch
+ingest. A delivery handed over again writes the same partitions again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,12 +36,8 @@ from ridership.operators.joins import broadcast_if_small
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
 from ridership.sources import snapshots
 from ridership.sources.taps import scan_tap_extracts
+from ridership.streaming.files import run_to_end, start_tap_stream
 
-# Raw extract rows as delivered: the extract's own columns and the file name.
-RAW_TAP_SCHEMA = StructType(
-    [StructField(c, StringType()) for c in ("source_file", "trafficdate", "lsoa_2011", "mode", "entryexit", "period")]
-    + [StructField("n", LongType())]
-)
 # The stored snapshot, with the same columns as the batch ingest's tap snapshot.
 INCREMENTAL_SNAPSHOT_SCHEMA = StructType(
     [StructField("source_file", StringType()), StructField("batch", StringType()), StructField("day", DateType())]
@@ -57,9 +56,12 @@ def apply_new_extracts(
     root: str,
     lookup: DataFrame,
     settings: StudySettings = DEFAULT_SETTINGS,
+    delivery: str | None = None,
 ) -> int:
     """Adds the extract rows of newly delivered files (``raw``, a static frame such as one
-    micro-batch) to the snapshot at ``root``. Returns the number of batches replaced."""
+    micro-batch) to the snapshot at ``root``. Returns the number of batches that changed.
+    The same ``delivery`` handed over again replaces its own rows; by default each call is a
+    delivery of its own."""
     spark = raw.sparkSession
     data_path, winners_path, _ = _paths(root)
     extracts = scan_tap_extracts(raw)
@@ -70,7 +72,7 @@ def apply_new_extracts(
         stored = current.withColumnRenamed("source_file", "current_file")
         newest = (
             newest.join(stored, "batch", "left")
-            .where(F.col("current_file").isNull() | (F.col("source_file") > F.col("current_file")))
+            .where(F.col("current_file").isNull() | (F.col("source_file") >= F.col("current_file")))
             .select("batch", "source_file")
         )
     newest = broadcast_if_small(newest, settings.broadcast_row_limit)
@@ -80,10 +82,10 @@ def apply_new_extracts(
     kept = extracts.join(newest, ["batch", "source_file"], "left_semi")
     rows = geography.enrich_with_area(kept, lookup, settings)
     (
-        rows.select(*INCREMENTAL_SNAPSHOT_SCHEMA.names)
+        rows.select(*INCREMENTAL_SNAPSHOT_SCHEMA.names, F.lit(delivery or uuid.uuid4().hex).alias("delivery"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch")
+        .partitionBy("batch", "delivery")
         .parquet(data_path)
     )
     winners = newest if current is None else current.join(newest.select("batch"), "batch", "left_anti").unionByName(newest)
@@ -97,45 +99,24 @@ def start_tap_ingest(
     root: str,
     lookup: DataFrame,
     settings: StudySettings = DEFAULT_SETTINGS,
-    file_format: str = "parquet",
-    schema: StructType = RAW_TAP_SCHEMA,
-    max_files_per_trigger: int | None = None,
-    available_now: bool = True,
+    **options,
 ) -> StreamingQuery:
-    """Starts the stream from the ``landing`` folder into the snapshot at ``root``. With
-    ``available_now`` it stops once everything delivered so far is taken in; otherwise it
-    keeps watching the folder.
-
-    CSV extracts are read with a header and ``NA`` as missing. A stream binds CSV columns
-    by position, so each file's header is checked against ``schema`` and a file whose
-    columns are named or ordered otherwise stops the stream instead of swapping values;
-    folders of mixed layouts are read in batch by
-    :func:`ridership.sources.read_tap_csv_folder`, which binds by name."""
-    reader = spark.readStream.schema(schema).format(file_format)
-    if file_format == "csv":
-        reader = (
-            reader.option("header", True)
-            .option("enforceSchema", False)
-            .option("nullValue", "NA")
-            .option("emptyValue", "")
-        )
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    _, _, checkpoint = _paths(root)
+    """Starts the stream from the ``landing`` folder into the snapshot at ``root``. ``options``
+    are those of :func:`ridership.streaming.files.start_tap_stream`."""
 
-    def each_batch(df: DataFrame, batch_id: int) -> None:
-        apply_new_extracts(df, root, lookup, settings)
+    def take_in(df: DataFrame, delivery: int) -> None:
+        apply_new_extracts(df, root, lookup, settings, str(delivery))
 
-    writer = reader.load(landing).writeStream
-    writer = writer.foreachBatch(each_batch).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_tap_stream(spark, landing, _paths(root)[2], take_in, **options)
 
 
 def read_incremental_snapshot(spark: SparkSession, root: str) -> DataFrame:
-    """The snapshot at ``root``, with the batch partition read back as text."""
-    data_path, _, _ = _paths(root)
-    return spark.read.schema(INCREMENTAL_SNAPSHOT_SCHEMA).parquet(data_path).select(*INCREMENTAL_SNAPSHOT_SCHEMA.names)
+    """The snapshot at ``root``: the rows of each batch's current file, with the batch read back
+    as text."""
+    data_path, winners_path, _ = _paths(root)
+    rows = spark.read.schema(INCREMENTAL_SNAPSHOT_SCHEMA).parquet(data_path)
+    winners = broadcast_if_small(snapshots.read_table(spark, winners_path), DEFAULT_SETTINGS.broadcast_row_limit)
+    return rows.join(winners, ["batch", "source_file"], "left_semi").select(*INCREMENTAL_SNAPSHOT_SCHEMA.names)
 
 
 def run_tap_ingest(
@@ -147,8 +128,5 @@ def run_tap_ingest(
     **options,
 ) -> DataFrame:
     """Takes in every file delivered to ``landing`` so far and returns the snapshot."""
-    query = start_tap_ingest(spark, landing, root, lookup, settings, **options)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    run_to_end(start_tap_ingest(spark, landing, root, lookup, settings, **options))
     return read_incremental_snapshot(spark, root)

@@ -5,12 +5,21 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from ridership.sources.taps import scan_tap_extracts
-from ridership.operators import batches, geography
+from ridership.operators import batches, geography, rollups
 from ridership.sources.zones import scan_zone_lookup
-from ridership.streaming import RAW_TAP_SCHEMA, apply_new_extracts, read_incremental_snapshot, run_tap_ingest
+from ridership.streaming import (
+    RAW_TAP_SCHEMA,
+    apply_delivery,
+    apply_new_extracts,
+    read_daily_totals,
+    read_incremental_snapshot,
+    run_daily_totals,
+    run_tap_ingest,
+)
 
 # Made-up extract rows: (source_file, trafficdate, zone, mode, direction, band, taps).
 WEEK1 = [
@@ -92,8 +101,6 @@ def test_stream_resumes_from_its_checkpoint(spark, tmp_path):
 def test_csv_stream_checks_each_header(spark, tmp_path):
     """Made-up CSV extracts: a file in the declared column order is taken in; a file with
     two columns swapped stops the stream rather than swapping their values."""
-    import pytest
-
     header = "source_file,trafficdate,lsoa_2011,mode,entryexit,period,n\n"
     good = tmp_path / "good"
     good.mkdir()
@@ -114,3 +121,53 @@ def test_csv_stream_checks_each_header(spark, tmp_path):
     )
     with pytest.raises(Exception, match="header does not conform"):
         run_tap_ingest(spark, str(swapped), str(tmp_path / "snap_swapped"), lookup, file_format="csv")
+
+
+def test_parts_of_one_extract_are_all_kept(spark, tmp_path):
+    root, lookup = str(tmp_path / "snapshot"), _lookup(spark)
+    for part in (WEEK1[:1], WEEK1[1:]):
+        apply_new_extracts(_raw(spark, part), root, lookup)
+    got = read_incremental_snapshot(spark, root)
+    assert _rows(got) == _rows(_batch_snapshot(spark, WEEK1).select(*got.columns))
+
+
+def _totals(spark, rows):
+    """The same totals, over all rows at once."""
+    return rollups.daily_area_totals(rollups.daily_area_rollup(_batch_snapshot(spark, rows)))
+
+
+# Only the replaced extract has a row on this day.
+VANISHING = [("2020-03-02_taps.csv", "2020-03-06", "Z1", "Bus", "Entry/Boarding", "AM", 4), ("2020-03-02_taps.csv", "n/a", "Z9", None, "Entry/Boarding", "AM", 4)]
+
+
+@pytest.mark.parametrize(
+    "deliveries",
+    [
+        [WEEK1 + VANISHING, WEEK2, WEEK1_RESEND],
+        [WEEK1_RESEND[:1], WEEK1 + VANISHING, WEEK1_RESEND[1:] + WEEK2[:1], WEEK2[1:]],
+        [VANISHING, WEEK1, WEEK1_RESEND[2:], WEEK1_RESEND[:2], WEEK2],
+    ],
+)
+def test_daily_totals_follow_deliveries_in_any_order(spark, tmp_path, deliveries):
+    root, lookup = str(tmp_path / "totals"), _lookup(spark)
+    so_far = []
+    for number, rows in enumerate(deliveries):
+        so_far += rows
+        apply_delivery(_raw(spark, rows), number, root, lookup)
+        apply_delivery(_raw(spark, rows), number, root, lookup)  # handed over again
+        assert _rows(read_daily_totals(spark, root)) == _rows(_totals(spark, so_far))
+
+
+def test_daily_totals_leave_untouched_days_alone(spark, tmp_path):
+    """The second delivery writes no day of the first; a stopped delivery starts afresh."""
+    landing, root, lookup = str(tmp_path / "landing"), str(tmp_path / "totals"), _lookup(spark)
+    _deliver(spark, WEEK1, landing, "one")
+    run_daily_totals(spark, landing, root, lookup, recursive=True)
+    spark.range(1).write.parquet(f"{root}/totals/000000000001-stopped")  # left by a run that ended midway
+    _deliver(spark, WEEK2, landing, "two")
+    got = run_daily_totals(spark, landing, root, lookup, recursive=True)
+    assert _rows(got) == _rows(_totals(spark, WEEK1 + WEEK2))
+    (second,) = [p.name for p in (tmp_path / "totals" / "_commits").iterdir() if p.name.startswith("000000000001-")]
+    days = {r.day for r in spark.read.parquet(f"{root}/totals/{second}").collect()}
+    assert days == {dt.date(2020, 3, 9), dt.date(2020, 3, 4)}
+    assert _rows(run_daily_totals(spark, landing, root, lookup, recursive=True)) == _rows(got)
