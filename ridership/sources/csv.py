@@ -14,7 +14,7 @@ import io
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridership.functions.text import clean_column_names
@@ -29,6 +29,9 @@ def parse_header(line: str, sep: str = ",") -> list[str]:
     return next(_csv.reader(io.StringIO(line), delimiter=sep), [])
 
 
+# Stands for fields without any text while a file is read; no text is equal to it.
+NO_VALUE = "\0"
+
 # Header lines read at once: each read is one small request to the file system, so a
 # folder of many files on an object store is bound by round trips, not bytes.
 HEADER_READERS = 16
@@ -46,18 +49,27 @@ def group_by_header(spark: SparkSession, paths: Iterable[str], sep: str = ",") -
     return groups
 
 
+def _field(name: str, null_value: str | None) -> Column:
+    text = F.coalesce(F.col(name), F.lit(""))
+    return text if null_value is None else F.when(text != null_value, text)
+
+
 def read_csv_files(
     spark: SparkSession,
     paths: list[str],
     required: Iterable[str] = (),
     sep: str = ",",
-    null_value: str = "NA",
+    null_value: str | None = None,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Reads CSV files with headers into one table of text columns, binding by cleaned
-    column name, plus ``source_file`` (the file's name). Every value is read as text;
-    callers cast to declared types. A file whose cleaned header lacks a ``required``
-    column is rejected with an error naming it. Unquoted ``null_value`` fields are null;
-    blank fields stay ''."""
+    column name, plus ``source_file`` (the file's name). Every value is read as text, just as
+    it stands, and an empty field is ''; callers cast to declared types. Fields equal to
+    ``null_value``, when given, are null. A file whose cleaned header lacks a ``required``
+    column is rejected with an error naming it.
+
+    With ``multi_line`` quoted text may hold line breaks, and a file is read by one task.
+    Without it every line is a record, and large files are split among tasks."""
     if not paths:
         raise FileNotFoundError("no CSV files to read")
     required = tuple(required)
@@ -70,15 +82,16 @@ def read_csv_files(
         df = (
             spark.read.option("header", True)
             .option("sep", sep)
-            .option("nullValue", null_value)
+            .option("nullValue", NO_VALUE)
             .option("emptyValue", "")
+            .option("multiLine", multi_line)
             .option("escape", '"')
             .schema(", ".join(f"`_c{i}` string" for i in range(len(names))))
             .option("enforceSchema", True)
             .csv(group)
         )
         df = df.select(
-            *[F.col(f"_c{i}").alias(n) for i, n in enumerate(names)],
+            *[_field(f"_c{i}", null_value).alias(n) for i, n in enumerate(names)],
             F.col("_metadata.file_name").alias(SOURCE_FILE),
         )
         parts.append(df)

@@ -37,10 +37,11 @@ def read_mobility_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_mobility_csv(spark: SparkSession, paths: list[str] | str) -> DataFrame:
     """Report rows from one or more yearly CSV files (or a folder of them), stacked by
-    column name; a column missing from one file is null on its rows."""
+    column name; a column missing from one file is null on its rows. Text stays as it is;
+    measures that are empty or ``NA`` become null when the reports are scanned."""
     if isinstance(paths, str):
         paths = [paths] if re.search(CSV_NAMES, paths) else list_files(spark, paths, CSV_NAMES)
-    return read_csv_files(spark, paths, REQUIRED_MOBILITY_COLUMNS)
+    return read_csv_files(spark, paths)
 
 
 def measure_columns(df: DataFrame) -> list[str]:

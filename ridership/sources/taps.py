@@ -36,8 +36,9 @@ def read_tap_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_tap_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Raw extract rows from a folder of CSV extract files, bound by column name; each
-    row's ``source_file`` is its file's name."""
-    return read_csv_folder(spark, folder, REQUIRED_TAP_COLUMNS)
+    row's ``source_file`` is its file's name. Extracts write ``NA`` for a missing value and hold
+    one record a line, so a large file is split among tasks."""
+    return read_csv_folder(spark, folder, REQUIRED_TAP_COLUMNS, null_value="NA", multi_line=False)
 
 
 def scan_tap_extracts(raw: DataFrame) -> DataFrame:

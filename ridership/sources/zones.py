@@ -9,6 +9,8 @@ from ridership.sources.csv import read_csv_files
 from ridership.sources.taps import require_columns
 
 REQUIRED_ZONE_COLUMNS = ("lsoa11cd", "lad19nm")
+# Columns of the published file; one that lacks any of them is rejected.
+PUBLISHED_ZONE_COLUMNS = ("fid", "lsoa11cd", "lsoa11nm", "lad19cd", "lad19nm")
 ZONE_COLUMNS = ("fid", "zone", "zone_name", "area_code", "area")
 
 
@@ -20,8 +22,9 @@ def read_zone_table(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_zone_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The lookup as a published CSV file (headers such as FID, LSOA11CD, LAD19NM)."""
-    return read_csv_files(spark, [path], REQUIRED_ZONE_COLUMNS).drop("source_file")
+    """The lookup as a published CSV file (headers such as FID, LSOA11CD, LAD19NM). Text stays
+    as it is: empty fields, line breaks and the text ``NA`` included."""
+    return read_csv_files(spark, [path], PUBLISHED_ZONE_COLUMNS).drop("source_file")
 
 
 def scan_zone_lookup(raw: DataFrame) -> DataFrame:

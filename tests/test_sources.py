@@ -211,3 +211,30 @@ def test_resend_corrections_list_only_changed_groups(spark):
         "Z3": (first, resend, 2, 5, 1, 5, 0),
         "Z4": (first, resend, 0, None, 1, 1, 1),
     }
+
+
+def test_published_lookup_keeps_its_text(spark, tmp_path):
+    """Made-up names with line breaks, quotes and commas; an empty name and the text NA are text."""
+    names = ['North, "Old" Town', "two\nlines", "with\r\nreturn", "", "NA", " blank ", "na"]
+    quoted = ['"' + n.replace('"', '""') + '"' if set(n) & set(',"\n') else n for n in names]
+    text = "LAD19NM,EXTRA,FID,LSOA11CD,LAD19CD,LSOA11NM\n" + "".join(f"{n},x,{i},Z{i},E{i},{n}\n" for i, n in enumerate(quoted))
+    lookup = scan_zone_lookup(read_zone_csv(spark, _write(str(tmp_path), "zones.csv", text)))
+    assert [tuple(r) for r in lookup.orderBy("fid").collect()] == [(i, f"Z{i}", n, f"E{i}", n) for i, n in enumerate(names)]
+    short = _write(str(tmp_path), "short.csv", "FID,LSOA11CD,LAD19CD,LAD19NM\n1,Z1,E1,Barnet\n")
+    with pytest.raises(ValueError, match="lsoa11nm"):
+        read_zone_csv(spark, short)
+
+
+def test_published_reports_keep_their_text(spark, tmp_path):
+    """Made-up reports: columns in another order, one without a column, NA and empty measures."""
+    _write(str(tmp_path), "2020_report.csv", 'date,sub_region_1,sub_region_2,parks_percent_change_from_baseline,place_id\n2020-03-02,,"a\nb",NA,NA\n2020-03-03,NA,,-5,p\n')
+    _write(str(tmp_path), "2021_report.csv", "parks_percent_change_from_baseline,sub_region_2,sub_region_1,date\n,x,y,2021-03-02\n")
+    rows = scan_mobility_reports(read_mobility_csv(spark, str(tmp_path))).orderBy("day").collect()
+    got = [(r.source_file, r.sub_region_1, r.sub_region_2, r.place_id, r.parks) for r in rows]
+    assert got == [("2020_report.csv", "", "a\nb", "NA", None), ("2020_report.csv", "NA", "", "p", -5.0), ("2021_report.csv", "y", "x", None, None)]
+
+
+def test_tap_extracts_tell_empty_from_missing(spark, tmp_path):
+    _write(str(tmp_path), "2020-03-02_taps.csv", 'trafficdate,lsoa_2011,mode,entryexit,period,n\n2020-03-02,NA,Bus,Entry/Boarding,"",NA\n2020-03-02,,Bus,Entry/Boarding,NA,4\n')
+    got = {(r.zone, r.time_band, r.taps) for r in scan_tap_extracts(read_tap_csv_folder(spark, str(tmp_path))).collect()}
+    assert got == {(None, "", None), ("", None, 4)}
