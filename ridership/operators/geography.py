@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ridership.functions.text import clean_area_name
 from ridership.operators.joins import has_at_most
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
+from ridership.sources import snapshots
 
 TAP_SNAPSHOT_COLUMNS = (
     "source_file", "batch", "day", "zone", "area", "mode", "direction", "time_band", "taps",
@@ -22,7 +23,7 @@ def enrich_with_area(taps: DataFrame, lookup: DataFrame, settings: StudySettings
     ``lookup`` is a scanned zone lookup (``zone``, ``area``). It has one row per zone and is
     broadcast when its size is within the limit, so the tap side is not shuffled and the
     hot interchange zone costs nothing extra. A larger lookup goes through
-    :func:`split_hot_zones` instead."""
+    :func:`join_in_parts` instead."""
     joined = attach_area(taps, lookup, settings)
     return joined.select(*[c for c in TAP_SNAPSHOT_COLUMNS if c in joined.columns])
 
@@ -32,39 +33,36 @@ def attach_area(
 ) -> DataFrame:
     """Left join of any rows with a ``zone`` column to the lookup's areas, keeping every
     column: a broadcast join when the lookup is within the limit, else
-    :func:`split_hot_zones`. Rows already ``grouped`` by zone hold no hot zone, so they take
-    a plain shuffle join and are read once."""
+    :func:`join_in_parts`. Rows already ``grouped`` by zone hold no hot zone, so they take
+    a plain shuffle join."""
     pairs = lookup.select("zone", "area")
     if has_at_most(pairs, settings.broadcast_row_limit):
         return rows.join(F.broadcast(pairs), "zone", "left")
     if grouped:
         return rows.join(pairs, "zone", "left")
-    return split_hot_zones(rows, pairs, settings.hot_zones)
-
-
-def split_hot_zones(taps: DataFrame, pairs: DataFrame, hot_zones: int) -> DataFrame:
-    """Left join of taps to (zone, area) pairs too many to broadcast, safe against a zone
-    that holds a large share of the rows.
-
-    The ``hot_zones`` zones with the most rows are found with one partial aggregation and a
-    bounded top-k; their lookup rows (at most ``hot_zones`` zones) are broadcast to the hot
-    tap rows where they are read. Only the remaining zones go through a shuffle join, where
-    no key is heavier than the lightest hot zone. Rows with a null zone take a null area
-    without any join, so they never gather in one shuffle partition."""
-    keyed = taps.where(F.col("zone").isNotNull())
-    hot = (
-        keyed.groupBy("zone").agg(F.count(F.lit(1)).alias("_rows"))
-        .orderBy(F.desc("_rows"), "zone")
-        .limit(hot_zones)
-        .select("zone")
-    )
-    hot_pairs = pairs.join(F.broadcast(hot), "zone", "left_semi")
-    hot_rows = keyed.join(F.broadcast(hot), "zone", "left_semi").join(F.broadcast(hot_pairs), "zone", "left")
-    cold_rows = keyed.join(F.broadcast(hot), "zone", "left_anti").join(
-        pairs.join(F.broadcast(hot), "zone", "left_anti"), "zone", "left"
-    )
-    no_zone = taps.where(F.col("zone").isNull()).withColumn("area", F.lit(None).cast("string"))
-    return hot_rows.unionByName(cold_rows).unionByName(no_zone)
+    return join_in_parts(rows, pairs)
+
+
+def join_in_parts(taps: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Left join to a lookup too large to broadcast, with the rows of busy zones dealt out.
+
+    A first pass over the zones alone counts their rows. A zone with more rows than an average
+    shuffle partition is cut into as many parts as it fills partitions, and its lookup rows are
+    repeated for each part, so no task gets more than its share. There are fewer such zones than
+    partitions, so their list is broadcast. Rows without a zone match nothing and are dealt to
+    all partitions. The taps themselves are read once."""
+    spark = taps.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    counts = taps.groupBy("zone").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = snapshots.store(counts, snapshots.table_path(spark, "zone_rows"))
+    filled = F.ceil(F.col("_rows") * partitions / counts.agg(F.sum("_rows")).scalar()).cast("int")
+    busy = F.broadcast(counts.where("zone is not null").select("zone", filled.alias("_parts")).where("_parts > 1"))
+    spread = F.xxhash64(*[F.col(c) for c in taps.columns])
+    parts = F.when(F.col("zone").isNull(), partitions).otherwise(F.coalesce("_parts", F.lit(1)))
+    dealt = taps.join(busy, "zone", "left").withColumn("_part", F.pmod(spread, parts).cast("int")).drop("_parts")
+    every_part = F.sequence(F.lit(0), F.coalesce("_parts", F.lit(1)) - 1)
+    repeated = pairs.join(busy, "zone", "left").select("zone", "area", F.explode(every_part).alias("_part"))
+    return dealt.join(repeated, ["zone", "_part"], "left").drop("_part")
 
 
 def mobility_areas(mobility: DataFrame) -> DataFrame:

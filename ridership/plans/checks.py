@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import batches, geography, quality, rollups
+from ridership.operators import arrivals, batches, faults, geography, names, quality, rollups
 from ridership.plans.study import MOBILITY_TABLE, ZONES_TABLE, Study
 from ridership.sources.mobility import MEASURES
 
@@ -102,3 +102,34 @@ def silent_zones(spark: SparkSession, folder: str, least_days: int = 7) -> DataF
     kept = batches.keep_latest_files(study.extracts, study.settings)
     seen = study.store(quality.zone_days(kept), "zone_days")
     return quality.silent_zones(seen, least_days, study.settings)
+
+
+def quality_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole data-quality job: how many tap rows, days, zones and areas have a fault that
+    would distort the scores. The check table is stored."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    tagged = study.store(faults.tag_tap_rows(kept, study.lookup, study.settings), "tagged_tap_rows")
+    checks = faults.quality_checks(tagged, study.lookup, study.mobility, study.settings)
+    return study.store(checks, "quality_checks")
+
+
+def arrival_completeness(spark: SparkSession, folder: str) -> DataFrame:
+    """How complete each day's tap total is likely to be, and what it will come to."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    return arrivals.arrival_completeness(study.store(arrivals.arrivals(kept), "arrivals"))
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Per weekly file, the other batch's file that shares most of its rows: taps that would be
+    counted twice."""
+    study = Study(spark, folder)
+    return arrivals.repeated_deliveries(batches.keep_latest_files(study.extracts, study.settings))
+
+
+def area_name_links(spark: SparkSession, folder: str) -> DataFrame:
+    """The lookup authority that each place name of the mobility reports most likely means."""
+    study = Study(spark, folder)
+    places = names.distinct_names(study.raw(MOBILITY_TABLE), "sub_region_2")
+    return names.link_names(places, names.distinct_names(study.raw(ZONES_TABLE), "lad19nm"))

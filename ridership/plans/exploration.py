@@ -4,9 +4,11 @@ stored snapshots."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import rollups, series
+from ridership.operators import rollups, series, shifts
 from ridership.plans.study import Study
 
 
@@ -74,3 +76,12 @@ def exploration_run(spark: SparkSession, folder: str) -> DataFrame:
 
     ingest_run(spark, folder)
     return explore(Study(spark, folder, from_snapshots=True))["rank_trend_by_area"]
+
+
+def level_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which an area's ridership or mobility index moved to a lasting new level, for Bus,
+    Rail and all modes together."""
+    study = Study(spark, folder)
+    names = (*study.settings.compared_modes, study.settings.combined_series)
+    every = reduce(DataFrame.unionByName, [series.comparison_series(study.compare, name) for name in names])
+    return shifts.level_shifts(every)

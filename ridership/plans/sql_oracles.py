@@ -582,6 +582,64 @@ PROFILE_MOBILITY_SNAPSHOT_SQL = _sql(("mob",), _profile("mob", [
     ("workplaces", "double", _NUM), ("residential", "double", _NUM),
 ]))
 
+QUALITY_CHECKS_SQL = _sql(_A1 + ("outages", "mob"), """
+, calendar AS (SELECT CAST(unnest(range(DATE '2018-05-01', DATE '2021-09-01', INTERVAL 1 DAY)) AS DATE) AS day),
+zones AS (SELECT lsoa11cd, count(*) AS n FROM zone_lookup GROUP BY lsoa11cd),
+places AS (SELECT DISTINCT area FROM mob),
+cells AS (SELECT area, day, count(*) AS n, count(*) - count(transit_stations) AS gaps FROM mob GROUP BY area, day),
+checks AS (
+  SELECT 'day_unread' AS check_name, count(*) FILTER (WHERE day IS NULL) AS failed, count(*) AS total FROM kept
+  UNION ALL SELECT 'zone_missing', count(*) FILTER (WHERE zone IS NULL), count(*) FROM kept
+  UNION ALL SELECT 'zone_unknown', count(*) FILTER (WHERE zone IS NOT NULL AND NOT EXISTS (
+    SELECT 1 FROM zones z WHERE z.lsoa11cd = k.zone)), count(*) FROM kept k
+  UNION ALL SELECT 'taps_missing', count(*) FILTER (WHERE taps IS NULL), count(*) FROM kept
+  UNION ALL SELECT 'day_absent', count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM kept k WHERE k.day = c.day)), count(*)
+    FROM calendar c
+  UNION ALL SELECT 'bus_exit_outage', count(*) FILTER (WHERE EXISTS (
+    SELECT 1 FROM outages o WHERE o.mode = 'Bus' AND o.day = c.day)), count(*) FROM calendar c
+  UNION ALL SELECT 'zone_repeated', count(*) FILTER (WHERE n > 1), count(*) FROM zones
+  UNION ALL SELECT 'area_without_zones', count(*) FILTER (WHERE NOT EXISTS (
+    SELECT 1 FROM zone_lookup z WHERE z.lad19nm = p.area)), count(*) FROM places p
+  UNION ALL SELECT 'index_repeated', count(*) FILTER (WHERE n > 1), count(*) FROM cells
+  UNION ALL SELECT 'index_missing', count(*) FILTER (WHERE gaps > 0), count(*) FROM cells)
+SELECT check_name, CAST(failed AS BIGINT) AS failed, CAST(total AS BIGINT) AS total FROM checks
+""")
+
+ARRIVAL_COMPLETENESS_SQL = _sql(_TAPS, """
+, r AS (
+  SELECT day, mode, coalesce(taps, 0) AS taps, date_trunc('week', day) AS own,
+         date_trunc('week', TRY_CAST(batch AS DATE)) AS came
+  FROM kept WHERE day IS NOT NULL AND regexp_full_match(batch, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(batch AS DATE) IS NOT NULL),
+l AS (
+  SELECT day, mode, taps, greatest(date_diff('day', own, came) // 7, 0) AS lag,
+         greatest(date_diff('day', own, (SELECT max(came) FROM r)) // 7, 0) AS age
+  FROM r),
+growth AS (
+  SELECT m.mode, k.k, sum(taps) FILTER (WHERE lag <= k AND age >= k) AS upto,
+         sum(taps) FILTER (WHERE lag <= k - 1 AND age >= k) AS before
+  FROM (SELECT DISTINCT mode FROM l) m, range(1, (SELECT max(lag) + 1 FROM l)) k(k), l
+  WHERE l.mode = m.mode GROUP BY m.mode, k.k),
+d AS (SELECT day, mode, age, sum(taps) AS arrived FROM l GROUP BY day, mode, age)
+SELECT day, mode, CAST(age AS INTEGER) AS age, CAST(arrived AS BIGINT) AS arrived,
+       1 / coalesce(f, 1) AS completeness, arrived * coalesce(f, 1) AS expected
+FROM d LEFT JOIN LATERAL (
+  SELECT product(CASE WHEN before > 0 THEN upto / before ELSE 1 END) AS f FROM growth g
+  WHERE g.mode = d.mode AND g.k > d.age) ON true
+""")
+
+REPEATED_DELIVERIES_SQL = _sql(_TAPS, """
+, h AS (
+  SELECT source_file AS f, struct_pack(day, zone, mode, direction, time_band, taps) AS r, count(*) AS n
+  FROM kept GROUP BY ALL),
+s AS (
+  SELECT a.f, b.f AS o, sum(least(a.n, b.n)) AS shared FROM h a JOIN h b ON a.r = b.r AND a.f <> b.f GROUP BY a.f, b.f),
+best AS (SELECT f, o, shared FROM s QUALIFY row_number() OVER (PARTITION BY f ORDER BY shared DESC, o) = 1),
+sizes AS (SELECT f, sum(n) AS n FROM h GROUP BY f)
+SELECT f AS file, CAST(n AS BIGINT) AS rows, o AS other_file, CAST(coalesce(shared, 0) AS BIGINT) AS shared,
+       100.0::DOUBLE * coalesce(shared, 0) / n AS share
+FROM sizes LEFT JOIN best USING (f)
+""")
+
 
 def oracle_statements() -> dict[str, str]:
     """Statement per job name."""
@@ -639,6 +697,9 @@ def oracle_statements() -> dict[str, str]:
         "date_extent": DATE_EXTENT_SQL,
         "profile_tap_snapshot": PROFILE_TAP_SNAPSHOT_SQL,
         "profile_mobility_snapshot": PROFILE_MOBILITY_SNAPSHOT_SQL,
+        "quality_run": QUALITY_CHECKS_SQL,
+        "arrival_completeness": ARRIVAL_COMPLETENESS_SQL,
+        "repeated_deliveries": REPEATED_DELIVERIES_SQL,
         "ingest_run": AREA_COVERAGE_SQL,
         "scoring_run": DISTANCE_SCORECARD_BY_AREA_SQL,
         "exploration_run": RANK_TREND_BY_AREA_SQL,

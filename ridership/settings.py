@@ -44,7 +44,6 @@ class StudySettings:
     extreme_days_per_area: how many largest-change days each area nominates.
     calendar_first_day / calendar_last_day: span of the tap extracts.
     broadcast_row_limit: largest lookup or batch table broadcast to the tap rows.
-    hot_zones: zones given a broadcast join of their own when the lookup is too large.
     network_area: label of the network-wide totals while they are matched.
     """
 
@@ -72,7 +71,6 @@ class StudySettings:
     combined_series: str = "bus_rail"
     compared_modes: tuple[str, ...] = ("Bus", "Rail")
     broadcast_row_limit: int = field(default=2_000_000)
-    hot_zones: int = 1000
     network_area: str = "all areas"
 
     @property

@@ -4,7 +4,11 @@ probes and marks files on a local disk, HDFS or an object store."""
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
@@ -69,3 +73,29 @@ def create_marker(spark: SparkSession, path: str) -> None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = _fs_and_path(spark, path)
     return bool(fs.exists(p))
+
+
+def parquet_files_without(spark: SparkSession, paths: list[str], required: tuple[str, ...]) -> dict[str, list[str]]:
+    """The Parquet files that lack a required column, each with the columns it lacks. Tasks read
+    the files' footers; files of a store that only Spark can open are looked at one by one."""
+
+    def lacking(names: list[str]) -> list[str]:
+        known = {name.lower() for name in names}
+        return [c for c in required if c.lower() not in known]
+
+    def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for path in batch.column(0).to_pylist():
+                try:
+                    system, inner = pa.fs.FileSystem.from_uri(path)
+                    found.append(lacking(pq.read_schema(inner, filesystem=system).names))
+                except pa.ArrowInvalid:  # an unknown kind of store
+                    found.append(None)
+            yield pa.record_batch([batch.column(0), pa.array(found, pa.list_(pa.string()))], names=["path", "lacks"])
+
+    listed = spark.createDataFrame([(path,) for path in paths], "path string")
+    rows = listed.repartition(min(len(paths), 1000)).mapInArrow(look, "path string, lacks array<string>")
+    rows = rows.where("lacks is null or size(lacks) > 0").collect()
+    found = {path: lacking(spark.read.parquet(path).columns) if lacks is None else lacks for path, lacks in rows}
+    return {path: lacks for path, lacks in found.items() if lacks}

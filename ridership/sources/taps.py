@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ridership.functions.dates import parse_day
 from ridership.functions.text import batch_of
 from ridership.sources.csv import read_csv_folder
+from ridership.sources.files import parquet_files_without
 
 # Columns an extract must have; a file without one of them is rejected.
 REQUIRED_TAP_COLUMNS = ("trafficdate", "lsoa_2011", "mode", "entryexit", "n")
@@ -28,9 +29,16 @@ def require_columns(df: DataFrame, required: tuple[str, ...], what: str) -> None
 
 
 def read_tap_table(spark: SparkSession, path: str) -> DataFrame:
-    """Raw extract rows stored as a table (Parquet) with a ``source_file`` column."""
+    """Raw extract rows stored as a table (Parquet) with a ``source_file`` column. A table of which
+    any file lacks a required column is rejected: Spark would read that file's counts as missing."""
     df = spark.read.parquet(path)
-    require_columns(df, ("source_file",) + REQUIRED_TAP_COLUMNS, f"tap table {path}")
+    required = ("source_file",) + REQUIRED_TAP_COLUMNS
+    parts = df.inputFiles()
+    if len(parts) > 1:
+        in_files = tuple(c for c in required if f"/{c}=" not in parts[0])  # a folder's name can hold a column
+        for part, missing in parquet_files_without(spark, parts, in_files).items():
+            raise ValueError(f"tap extract {part} lacks required column(s) {missing}")
+    require_columns(df, required, f"tap table {path}")
     return df
 
 

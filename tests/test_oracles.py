@@ -26,6 +26,7 @@ CORE = (
     "distance_by_weekday", "top_change_days_per_area", "rank_by_value", "rank_trend_by_area",
     "count_distinct_zones", "tap_value_lists", "clean_area_names", "area_coverage",
     "profile_tap_snapshot", "profile_mobility_snapshot", "date_extent", "complete_calendar",
+    "quality_run", "arrival_completeness", "repeated_deliveries",
 )
 
 

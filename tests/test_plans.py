@@ -10,6 +10,7 @@ import pytest
 
 from ridership.operators import batches, matching
 from ridership.plans.study import Study
+from ridership.settings import StudySettings
 
 
 def plan_text(df) -> str:
@@ -113,3 +114,13 @@ def test_zone_share_report_reads_only_the_stored_counts(study):
     assert "tap_counts" not in text
     assert "TakeOrderedAndProject" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_a_large_lookup_reads_the_taps_once_in_full(spark, data_dir, tmp_path):
+    """Besides one full read there are only narrow ones: the files per batch (stored before) and
+    the rows per zone (stored too)."""
+    study = Study(spark, f"{data_dir}/sf0.001", StudySettings(broadcast_row_limit=0), str(tmp_path))
+    text = plan_text(study.build_tap_snapshot())
+    reads = [line for line in text.splitlines() if line.startswith("Location") and "tap_counts" in line]
+    assert len(reads) == 1
+    assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text

@@ -75,7 +75,7 @@ def test_large_lookup_path_gives_the_same_snapshot(spark, data_dir):
 
     folder = f"{data_dir}/odd"
     broadcast = Study(spark, folder).build_tap_snapshot()
-    split = Study(spark, folder, StudySettings(broadcast_row_limit=0, hot_zones=2)).build_tap_snapshot()
+    split = Study(spark, folder, StudySettings(broadcast_row_limit=0)).build_tap_snapshot()
     assert broadcast.count() == split.count()
     assert broadcast.exceptAll(split).count() == 0 and split.exceptAll(broadcast).count() == 0
 

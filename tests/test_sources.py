@@ -12,6 +12,7 @@ from ridership.operators import batches, geography
 from ridership.sources import (
     read_mobility_csv,
     read_tap_csv_folder,
+    read_tap_table,
     read_zone_csv,
     scan_mobility_reports,
     scan_tap_extracts,
@@ -238,3 +239,22 @@ def test_tap_extracts_tell_empty_from_missing(spark, tmp_path):
     _write(str(tmp_path), "2020-03-02_taps.csv", 'trafficdate,lsoa_2011,mode,entryexit,period,n\n2020-03-02,NA,Bus,Entry/Boarding,"",NA\n2020-03-02,,Bus,Entry/Boarding,NA,4\n')
     got = {(r.zone, r.time_band, r.taps) for r in scan_tap_extracts(read_tap_csv_folder(spark, str(tmp_path))).collect()}
     assert got == {(None, "", None), ("", None, 4)}
+
+
+def test_a_part_without_a_required_column_is_rejected(spark, tmp_path):
+    """Made-up extracts in one folder; whichever part Spark takes the columns from, the part
+    without counts is found."""
+    full = "source_file string, trafficdate string, lsoa_2011 string, mode string, entryexit string, period string, n bigint"
+    row = ("2020-03-02_taps.csv", "2020-03-02", "Z1", "Bus", "Entry/Boarding", "AM", 5)
+    folder = str(tmp_path / "taps")
+    for _ in range(3):
+        spark.createDataFrame([row], full).coalesce(1).write.mode("append").parquet(folder)
+    assert read_tap_table(spark, folder).count() == 3
+    spark.createDataFrame([row], full).drop("period").coalesce(1).write.mode("append").parquet(folder)
+    assert read_tap_table(spark, folder).count() == 4
+    before = {p.name for p in (tmp_path / "taps").iterdir()}
+    spark.createDataFrame([row], full).drop("n").coalesce(1).write.mode("append").parquet(folder)
+    (short,) = [p.name for p in (tmp_path / "taps").iterdir() if p.name.startswith("part") and p.name not in before]
+    for _ in range(3):
+        with pytest.raises(ValueError, match=f"{short} lacks .*'n'"):
+            read_tap_table(spark, folder)
