@@ -125,10 +125,11 @@ class Study:
         null month) and returns the stored copy, with ``month``. Reports the kept rows
         without a day, counted from the null-month partition alone."""
         df = self.build_tap_snapshot().withColumn("month", month_start("day"))
-        stored = self.store(df, TAP_SNAPSHOT, ("month",))
+        path = self.path(TAP_SNAPSHOT)
+        version = snapshots.write_table(df, path, ("month",))
+        stored = snapshots.read_table(self.spark, path, df.schema, version).select(df.columns)
         null_days = stored.where(F.col("month").isNull()).count()
-        log.warning("tap snapshot stored at %s; kept rows without a day: %d", self.path(TAP_SNAPSHOT), null_days)
-        version = snapshots.latest_version(self.spark, self.path(TAP_SNAPSHOT))
+        log.warning("tap snapshot stored at %s; kept rows without a day: %d", path, null_days)
         report = self.spark.createDataFrame(
             [(version, null_days)], "snapshot_version string, rows_without_day bigint"
         )

@@ -99,3 +99,30 @@ def parquet_files_without(spark: SparkSession, paths: list[str], required: tuple
     rows = rows.where("lacks is null or size(lacks) > 0").collect()
     found = {path: lacking(spark.read.parquet(path).columns) if lacks is None else lacks for path, lacks in rows}
     return {path: lacks for path, lacks in found.items() if lacks}
+
+
+def list_tree(spark: SparkSession, folder: str) -> list[str]:
+    """Full paths of all files and folders below ``folder``, each folder before what it holds."""
+    fs, p = _fs_and_path(spark, folder)
+    found = []
+    for entry in fs.listStatus(p):
+        path = entry.getPath().toString()
+        found.append(path)
+        if entry.isDirectory():
+            found += list_tree(spark, path)
+    return found
+
+
+def delete_file(spark: SparkSession, path: str) -> None:
+    """Deletes one file; nothing happens when it is gone already."""
+    fs, p = _fs_and_path(spark, path)
+    fs.delete(p, False)
+
+
+def delete_tree(spark: SparkSession, folder: str, paths: list[str]) -> None:
+    """Deletes the listed files and folders of ``folder``, as :func:`list_tree` gives them, and
+    the folder itself. Other files stay, with the folders that hold them."""
+    for path in [*reversed(paths), folder]:
+        fs, p = _fs_and_path(spark, path)
+        if fs.exists(p) and not (fs.getFileStatus(p).isDirectory() and len(fs.listStatus(p))):
+            fs.delete(p, False)
