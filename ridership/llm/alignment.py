@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from ridership.llm.batches import add_columns, stored, texts_of
+from ridership.llm.batches import add_columns, kept_by_worker, stored, texts_of
 from ridership.llm.bpe import vocabulary
 
 #: Most id pairs that are broadcast; the rarer ones are joined by a shuffle.
@@ -56,14 +56,14 @@ def piece_bytes(piece: str) -> bytes:
     return bytes([int(piece[3:5], 16)]) if len(piece) == 6 and piece.startswith("<0x") else piece.replace("▁", " ").encode()
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def piece_vocabulary(path: str) -> tuple[SentencePieceProcessor, Blob]:
     """A sentence-piece tokenizer and its tokens' bytes, loaded once per process."""
     model = SentencePieceProcessor(model_file=path)
     return model, Blob([piece_bytes(model.id_to_piece(i)) for i in range(model.get_piece_size())])
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def byte_tokens(path: str) -> Blob:
     """The bytes of a byte-level vocabulary's tokens."""
     of = vocabulary(path).bytes_of

@@ -3,8 +3,11 @@ written to the folder that all executors share."""
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from functools import lru_cache
 from typing import Any
 
 import pyarrow as pa
@@ -16,6 +19,32 @@ from ridership.sources.snapshots import shared_dir
 
 PART_BYTES = 4 << 20
 
+_kept: list[Any] = []
+_user: str | None = None
+
+
+def kept_by_worker(load: Callable[[str], Any]) -> Callable[[str], Any]:
+    """``load`` with its results kept for later tasks of the same operator."""
+    cached = lru_cache(maxsize=2)(load)
+    _kept.append(cached)
+    return cached
+
+
+def make_room(user: str) -> None:
+    """Python workers outlive their tasks. When another operator's task comes to one, what the
+    operator before kept is dropped and freed memory goes back to the system."""
+    global _user
+    if user == _user:
+        return
+    _user = user
+    for cached in _kept:
+        cached.cache_clear()
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not in every C library
+    if trim:
+        trim(0)
+
 
 def add_columns(df: DataFrame, new: Mapping[str, T.DataType], compute: Callable[[pa.RecordBatch], Mapping[str, Any]]) -> DataFrame:
     """``df`` with the columns that ``compute`` returns for each Arrow batch.
@@ -30,6 +59,7 @@ def add_columns(df: DataFrame, new: Mapping[str, T.DataType], compute: Callable[
     schema = T.StructType([df.schema.fields[i] for i in kept] + [T.StructField(name, kind) for name, kind in new.items()])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(compute.__module__)
         for whole in batches:
             for batch in in_parts(whole):
                 made = compute(batch)

@@ -17,7 +17,6 @@ import json
 import re
 import struct
 from collections.abc import Callable
-from functools import lru_cache
 
 import ahocorasick
 import numpy as np
@@ -26,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridership.llm.batches import add_columns, texts_of
+from ridership.llm.batches import add_columns, kept_by_worker, texts_of
 from ridership.llm.pieces import PieceEncoder
 
 #: Entries of the pair-compatibility table that a worker keeps; it is filled on demand.
@@ -167,7 +166,7 @@ class BytePairVocabulary:
         return self.blob[source].tobytes().decode("utf-8", "replace")
 
 
-@lru_cache(maxsize=2)
+@kept_by_worker
 def vocabulary(path: str) -> BytePairVocabulary:
     """The vocabulary of a file, loaded once per process."""
     return BytePairVocabulary(path)

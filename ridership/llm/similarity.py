@@ -26,12 +26,13 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ridership.llm.batches import add_columns, broadcast_if_small, passing, stored
+from ridership.llm.batches import add_columns, broadcast_if_small, make_room, passing, stored
 from ridership.llm.components import connected
 from ridership.llm.words import hash_words, mix, shingle_hashes, text_slices
 
@@ -98,15 +99,15 @@ def frequency_levels(docs: DataFrame) -> np.ndarray:
     return np.clip(np.log2(np.maximum(above, 1)), 0, 15).astype(np.uint8)
 
 
-def prefixes(one: np.ndarray, levels: np.ndarray) -> list[np.ndarray]:
-    """The prefix tokens of a set under each order. Tokens are 64-bit for the first order,
-    which deals out the groups, and 32-bit for the others, which only compare within them."""
+def prefixes(one: np.ndarray, levels: np.ndarray, orders: int = 1 + FURTHER_ORDERS) -> list[np.ndarray]:
+    """The prefix tokens of a set under the first ``orders`` orders. Tokens are 64-bit for the first
+    order, which deals out the groups, and 32-bit for the others, which only compare within them."""
     if not len(one):
-        return [one] * (1 + FURTHER_ORDERS)
+        return [one] * orders
     size = len(one) - -(-SIMILAR * len(one) // 100) + 1
     level = levels[(one >> _COUNTER_SHIFT).astype(np.int64)].astype(np.uint64) << np.uint64(60)
     out = []
-    for order in range(1 + FURTHER_ORDERS):
+    for order in range(orders):
         key = level | (mix(one + np.uint64(order)) >> np.uint64(4))
         first = np.partition(key, size - 1)[:size] if size < len(key) else key
         out.append(first if order == 0 else mix(first).astype(np.uint32))
@@ -119,27 +120,23 @@ def _identity(one: np.ndarray) -> int | None:
     return int(np.add.reduce(mix(one ^ np.uint64(len(one)))).astype(np.int64))
 
 
-def signatures(docs: DataFrame) -> DataFrame:
-    """Per document: ``text_hash``, ``n_shingles``, ``set_id`` (null when empty), ``tokens`` of
-    the first order and packed ``further`` tokens."""
-    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs))
+def signatures(docs: DataFrame, levels: Broadcast) -> DataFrame:
+    """Per document: ``text_hash``, ``n_shingles``, ``set_id`` (null when empty) and ``tokens``,
+    the prefix of the first order. ``levels`` are the :func:`frequency_levels`."""
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        sizes, ids, tokens, further = [], [], [], []
+        sizes, ids, tokens = [], [], []
         for one in shingle_sets(_text(batch)):
-            first, *others = prefixes(one, levels.value)
             sizes.append(len(one))
             ids.append(_identity(one))
-            tokens.append(first.view(np.int64))
-            further.append(np.concatenate(others).astype("<u4").tobytes())
+            tokens.append(prefixes(one, levels.value, 1)[0].view(np.int64))
         return {
             "n_shingles": pa.array(sizes, pa.int64()),
             "set_id": pa.array(ids, pa.int64()),
             "tokens": pa.array(tokens, pa.list_(pa.int64())),
-            "further": pa.array(further, pa.binary()),
         }
 
-    new = {"n_shingles": T.LongType(), "set_id": T.LongType(), "tokens": T.ArrayType(T.LongType()), "further": T.BinaryType()}
+    new = {"n_shingles": T.LongType(), "set_id": T.LongType(), "tokens": T.ArrayType(T.LongType())}
     rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     return add_columns(rows, new, compute).drop("text")
 
@@ -175,6 +172,7 @@ def _per_block(members: DataFrame, payload: str, handle: Callable[[np.ndarray, l
     """Calls ``handle`` with the sets and payloads of each block; returns its (low, set_id) pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        make_room(__name__)
         key, ids, held = None, [], []
         out: list[tuple[int, int]] = []
         for batch in batches:
@@ -253,9 +251,10 @@ def share_further_tokens(ids: np.ndarray, packed: list[bytes]) -> Iterator[tuple
         yield int(ids[first]), int(ids[member])
 
 
-def verified_links(ids: np.ndarray, packed: list[bytes]) -> Iterator[tuple[int, int]]:
-    """Edges that connect the same sets as all links of the block do."""
-    sets = [np.frombuffer(p, dtype="<u8") for p in packed]
+def verified_links(ids: np.ndarray, texts: list[str]) -> Iterator[tuple[int, int]]:
+    """Edges that connect the same sets as all links of the block do. The sets are made from their
+    texts here, as texts are smaller on their way than hashes."""
+    sets = list(shingle_sets(pa.array(texts, pa.large_string())))
     both = overlaps(sets)
     size = np.array([len(s) for s in sets])
     union = size[:, None] + size[None, :] - both
@@ -291,7 +290,7 @@ def with_marked_tokens(sets: DataFrame, marks: np.ndarray) -> DataFrame:
     return add_columns(sets, {"tokens": T.ArrayType(T.LongType())}, compute)
 
 
-def links(docs: DataFrame, marks: DataFrame, remove_marks: Callable[[], None] = lambda: None) -> DataFrame:
+def links(docs: DataFrame, marks: DataFrame, levels: Broadcast, remove_marks: Callable[[], None] = lambda: None) -> DataFrame:
     """(low, set_id): edges that connect exactly the sets that chains of links connect.
     ``remove_marks`` is called when the signatures aren't needed any more."""
     sets = marks.filter("set_id is not null")
@@ -302,23 +301,23 @@ def links(docs: DataFrame, marks: DataFrame, remove_marks: Callable[[], None] =
     members = stored(tokens.join(shared, "token").select("group", "set_id").distinct(), "candidates")
     one_each = sets.groupBy("set_id").agg(F.min(F.struct("doc_id", "text_hash")).alias("at"), F.min("n_shingles").alias("n_shingles"))
     one_each = stored(one_each.join(members.select("set_id").distinct(), "set_id", "left_semi"), "candidate-sets")
+    remove_marks()
     sized = one_each.select("set_id", "n_shingles")
+    rows = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
 
-    def to_blocks(groups: DataFrame, rows: DataFrame) -> DataFrame:
+    def to_blocks(groups: DataFrame) -> DataFrame:
         wanted = at_their_documents(in_blocks(groups.join(sized, "set_id")), one_each)
         same = rows["doc_id"].eqNullSafe(F.col("at_id")) & (rows["text_hash"] == F.col("at_hash"))
-        return rows.drop("set_id").join(broadcast_if_small(wanted), same)
-
-    packed = to_blocks(members, sets.select("doc_id", "text_hash", "further")).select("set_id", "further", F.explode("keys").alias("key"))
-    narrowed = stored(_per_block(packed, "further", share_further_tokens).withColumnRenamed("low", "group").distinct(), "narrowed")
-    remove_marks()
+        return rows.join(broadcast_if_small(wanted), same).select("set_id", "keys", "text")
 
-    def whole_set(batch: pa.RecordBatch) -> dict[str, pa.Array]:
-        return {"shingles": pa.array([one.astype("<u8").tobytes() for one in shingle_sets(_text(batch))], pa.binary())}
+    def further(batch: pa.RecordBatch) -> dict[str, pa.Array]:
+        packed = [np.concatenate(prefixes(one, levels.value)[1:]).astype("<u4").tobytes() for one in shingle_sets(_text(batch))]
+        return {"further": pa.array(packed, pa.binary())}
 
-    chosen = to_blocks(narrowed, docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))).select("set_id", "keys", "text")
-    whole = add_columns(chosen, {"shingles": T.BinaryType()}, whole_set).select("set_id", "shingles", F.explode("keys").alias("key"))
-    return _per_block(whole, "shingles", verified_links).distinct()
+    packed = add_columns(to_blocks(members), {"further": T.BinaryType()}, further).select("set_id", "further", F.explode("keys").alias("key"))
+    narrowed = stored(_per_block(packed, "further", share_further_tokens).withColumnRenamed("low", "group").distinct(), "narrowed")
+    whole = to_blocks(narrowed).select("set_id", "text", F.explode("keys").alias("key"))
+    return _per_block(whole, "text", verified_links).distinct()
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -328,9 +327,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     A text without words has no shingles and is linked with nothing. Repeated rows all stay and
     share a component; a null doc_id counts only where the whole component has no other id.
     """
-    marks, remove = passing(signatures(docs), "signatures")
+    levels = docs.sparkSession.sparkContext.broadcast(frequency_levels(docs))
+    marks, remove = passing(signatures(docs, levels), "signatures")
     known = stored(marks.select("doc_id", "text_hash", "n_shingles", "set_id"), "sets")
-    labels = connected(links(docs, marks, remove).toDF("a", "b"))
+    labels = connected(links(docs, marks, levels, remove).toDF("a", "b"))
     known = known.join(labels, known["set_id"] == labels["node"], "left")
     known = known.withColumn("label", F.coalesce("label", "set_id")).drop("node", "set_id")
     least = known.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("component_id"))

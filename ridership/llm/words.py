@@ -15,6 +15,11 @@ import pyarrow as pa
 
 #: Texts are handled in slices of about so many bytes, which keeps the arrays in the CPU cache.
 SLICE_BYTES = 16_000
+#: Powers kept for later slices; a longer text gets its own.
+KEPT_POWERS = 1 << 20
+#: Longer words are hashed in blocks of so many bytes: different patterns of two letters can have
+#: equal polynomial hashes from about a thousand letters on.
+BLOCK_BYTES = 64
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 1
 _SPACE = np.zeros(256, dtype=bool)
@@ -53,6 +58,8 @@ class Powers:
         self.up = self.down = np.ones(1, dtype=np.uint64)
 
     def to(self, n: int) -> tuple[np.ndarray, np.ndarray]:
+        if n > KEPT_POWERS:
+            return self._run(self.multiplier, n), self._run(self.inverse, n)
         if len(self.up) < n:
             size = max(n, 2 * len(self.up))
             self.up = self._run(self.multiplier, size)
@@ -108,6 +115,15 @@ def hash_words(raw: bytes, offsets: np.ndarray) -> WordBatch:
     closes[:-1] &= ~inside[1:] | begins[1:]
     end = np.flatnonzero(closes) + 1
     hashes = mix((sums[end] - sums[start]) * down[start])
+    long = np.flatnonzero(end - start > BLOCK_BYTES)
+    if len(long):
+        blocks = -(-(end[long] - start[long]) // BLOCK_BYTES)
+        first = np.cumsum(blocks) - blocks
+        place = np.arange(blocks.sum()) - np.repeat(first, blocks)
+        begin = np.repeat(start[long], blocks) + BLOCK_BYTES * place
+        stop = np.minimum(begin + BLOCK_BYTES, np.repeat(end[long], blocks))
+        parts = mix((sums[stop] - sums[begin]) * down[begin]) + place.astype(np.uint64) * np.uint64(_MULTIPLIER)
+        hashes[long] = mix(np.add.reduceat(mix(parts), first))
     return WordBatch(hashes, np.searchsorted(start, offsets), start, end)
 
 
