@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import islice
 
 import numpy as np
@@ -26,16 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from ridership.llm.batches import add_columns, fold
+from ridership.llm.batches import add_columns, fold, kept_by_worker
 from ridership.llm.words import Lookup, mix
 
 UNKNOWN = "und"
 LETTER = regex.compile(r"\p{L}")
-#: Labelled texts taken per language to learn from, and the greatest number of languages.
-TEXTS_PER_LANGUAGE, LANGUAGES = 300, 200
+#: Labelled texts taken per language to learn from.
+TEXTS_PER_LANGUAGE = 300
 ROUNDS = 3
 #: A word of more bytes is scored in parts of this many, each on its own.
 LONGEST_WORD = 40
+#: Every byte's share of a probability is raised by this, so that those of long words stay above 0.
+RAISE = 1e4
 #: Words whose scores a task keeps.
 KEPT_WORDS = 200_000
 SMOOTHING = 0.02
@@ -60,6 +61,7 @@ class Pieces:
         self.longest = max(map(len, self.texts))
         keys = np.array([self._hash(np.frombuffer(t, dtype=np.uint8)[None, :])[0] for t in self.texts], dtype=np.uint64)
         self.lookup = Lookup(keys)
+        self.raised = RAISE ** np.array([len(t) for t in self.texts], dtype=float)
 
     @staticmethod
     def _hash(rows: np.ndarray) -> np.ndarray:
@@ -91,7 +93,7 @@ class Pieces:
 
     def expected(self, rows: np.ndarray, counts: np.ndarray, chances: np.ndarray) -> np.ndarray:
         """Expected number of uses of each piece in words seen ``counts`` times, for one language."""
-        length = rows.shape[1]
+        length, chances = rows.shape[1], chances * self.raised
         ahead, behind = np.zeros((length + 1, len(rows))), np.zeros((length + 1, len(rows)))
         ahead[0] = behind[length] = 1.0
         edges = list(self.lattice(rows))
@@ -106,7 +108,7 @@ class Pieces:
         return uses
 
 
-@lru_cache(maxsize=1)
+@kept_by_worker
 def pieces(path: str) -> Pieces:
     """The pieces of a vocabulary file, loaded once per process."""
     return Pieces(path)
@@ -158,8 +160,10 @@ class LanguageModel:
     def word_scores(self, vocabulary_file: str, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language."""
         out = np.zeros((len(words), len(self.languages)))
+        known = pieces(vocabulary_file)
+        chances = self.chances * known.raised[:, None]
         for places, rows in by_length(words, max(64, 16384 // max(1, len(self.languages)))):
-            out[places] = np.log(pieces(vocabulary_file).forward(rows, self.chances))
+            out[places] = np.log(known.forward(rows, chances)) - rows.shape[1] * np.log(RAISE)
         return out
 
 
@@ -184,14 +188,12 @@ class WordScores:
 
 
 def labelled_sample(docs: DataFrame, per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, list[str]]:
-    """Up to ``per_language`` whole texts of each of the ``LANGUAGES`` most frequent labels,
-    chosen by a hash of the text."""
+    """Up to ``per_language`` different whole texts of each label, chosen by a hash of the text."""
     usable = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    names = [r[0] for r in usable.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()]
-    ranked = usable.filter(F.col("lang").isin(names)).select("lang", F.xxhash64("text").alias("pick"))
+    ranked = usable.select("lang", F.xxhash64("text").alias("pick")).distinct()
     order = Window.partitionBy("lang").orderBy("pick")
     picks = ranked.withColumn("place", F.row_number().over(order)).filter(F.col("place") <= per_language)
-    picks = picks.select("lang", "pick").distinct()
+    picks = picks.select("lang", "pick")
     texts: dict[str, list[str]] = {}
     chosen = usable.withColumn("pick", F.xxhash64("text")).join(F.broadcast(picks), ["lang", "pick"], "left_semi")
     for language, text in chosen.select("lang", "text").dropDuplicates().collect():
