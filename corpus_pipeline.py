@@ -15,13 +15,22 @@ from ridership.llm.jobs import BYTE_VOCABULARY, PIECE_VOCABULARY, table, vocabul
 
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents without a recognisable language: those with no text or no letter.
+    """Keeps the documents in a recognisable language and fills in ``lang`` where it is missing.
 
-    Without any labelled text there is a single language that every text with a letter is in.
+    A document goes if its text is null or has no letter, or if no language is likelier for it than
+    all others together. Without any labelled text there is a single language, without a name,
+    that every text with a letter is in.
     """
     pieces = vocabulary_file(PIECE_VOCABULARY)
-    model = language.LanguageModel.learn(pieces, language.labelled_sample(docs) or {"any": []})
-    return batches.keeping_columns(docs, lambda own: language.identify(own, model, pieces).filter("score > 0"))
+    sample = language.labelled_sample(docs)
+    model = language.LanguageModel.learn(pieces, sample or {"": []})
+
+    def choose(own: DataFrame) -> DataFrame:
+        known = language.identify(own, model, pieces).filter("score > 0.5")
+        label = known.columns[docs.columns.index("lang")]
+        return known.withColumn(label, F.coalesce(label, F.nullif("lang_pred", F.lit(""))))
+
+    return batches.keeping_columns(docs, choose)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
