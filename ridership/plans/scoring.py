@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import batches, comparison, geography, matching, rollups
+from ridership.operators import batches, comparison, estimates, geography, matching, release, rollups
 from ridership.plans.study import Study
 from ridership.sources.mobility import MEASURES
 
@@ -187,3 +187,20 @@ def gap_free_change(spark: SparkSession, folder: str) -> DataFrame:
     where the taps have no match; the table is stored."""
     study = Study(spark, folder)
     return study.store(comparison.gap_free_change(study.compare, study.mobility), "gap_free_change")
+
+
+def holdout_estimate_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the mobility measures can stand in for missing taps: each month's entry change
+    estimated from what the other months show. The table is stored."""
+    study = Study(spark, folder)
+    errors = estimates.holdout_errors(study.compare, study.mobility, MEASURES, study.settings)
+    return study.store(errors, "holdout_errors")
+
+
+def release_zone_counts(spark: SparkSession, folder: str, least: int = 10) -> DataFrame:
+    """Monthly taps per zone for publishing, without counts below ``least`` and without a way to
+    work them out. The released table is stored."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    counts = release.monthly_zone_counts(kept, study.lookup, study.settings)
+    return study.store(release.hide_small_counts(counts, least), "released_zone_counts")
