@@ -64,7 +64,7 @@ def repeated_deliveries(kept: DataFrame) -> DataFrame:
     who holds them and how often, so files are paired once per such group, not once per row.
     """
     held = kept.groupBy(*ROW, "source_file").agg(F.count(F.lit(1)).alias("copies"))
-    sizes = held.groupBy("source_file").agg(F.sum("copies").alias("rows"))
+    sizes = kept.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
     holders = F.sort_array(F.collect_list(F.struct("source_file", "copies"))).alias("holders")
     groups = held.groupBy(*ROW).agg(holders).where(F.size("holders") > 1).groupBy("holders").agg(F.count(F.lit(1)).alias("times"))
     one = groups.select("holders", "times", F.explode("holders").alias("one"))
