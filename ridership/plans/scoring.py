@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridership.operators import batches, comparison, estimates, geography, matching, release, rollups
+from ridership.operators import batches, comparison, estimates, geography, kinds, matching, release, rollups
 from ridership.plans.study import Study
 from ridership.sources.mobility import MEASURES
 
@@ -204,3 +204,12 @@ def release_zone_counts(spark: SparkSession, folder: str, least: int = 10) -> Da
     kept = batches.keep_latest_files(study.extracts, study.settings)
     counts = release.monthly_zone_counts(kept, study.lookup, study.settings)
     return study.store(release.hide_small_counts(counts, least), "released_zone_counts")
+
+
+def zone_types(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
+    """``k`` kinds of zones by when people tap in and out there, and how much each kind's taps
+    changed. The zones' profiles are stored, so the taps are read once."""
+    study = Study(spark, folder)
+    kept = batches.keep_latest_files(study.extracts, study.settings)
+    cells = study.store(kinds.zone_cells(kept, study.settings), "zone_cells")
+    return kinds.zone_types(study.store(kinds.zone_profiles(cells), "zone_profiles"), k)
