@@ -17,7 +17,7 @@ An unknown word is one event, as if all unknown words were the same.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import islice
 
 import numpy as np
@@ -40,8 +40,9 @@ DEPTH = 3
 DISCOUNT, EVIDENCE = 0.5, 6.0
 #: Hash of the token that ends every text.
 END = np.uint64(0x5851F42D4C957F2D)
-#: Most bits of a sieve, as a power of two, and the parts it is made in.
-SIEVE_BITS, SIEVE_PARTS = 29, 6
+#: Most bits of a sieve, as a power of two. In a far larger corpus a sieve lets more keys through,
+#: which costs time but changes no count.
+SIEVE_BITS = 29
 
 
 def token_slices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -75,37 +76,57 @@ def longer(context: Column, word: Column) -> Column:
 
 
 class Sieve:
-    """Tells which keys may be in a table: all that are, and a few others."""
-
-    def __init__(self, keys: DataFrame) -> None:
-        self.size = keys.count()
-        bits = min(SIEVE_BITS, max(16, (8 * self.size).bit_length()))
-        self.shift = shift = np.uint64(64 - bits)
-        self.part = part = 1 << (bits - SIEVE_PARTS)
-
-        def mark(rows: pa.Table) -> pa.Table:
-            key = rows["key"].to_numpy().view(np.uint64)
-            marks = np.zeros(part, dtype=bool)
-            for at in (key >> shift, key):  # two marks for each key
-                marks[at & np.uint64(part - 1)] = True
-            return pa.table({"part": [int(key[0] >> np.uint64(64 - SIEVE_PARTS))], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
-
-        parts = keys.select("key").groupBy(F.shiftrightunsigned("key", 64 - SIEVE_PARTS)).applyInArrow(mark, "part long, marks binary")
-        self.marks = np.zeros((1 << SIEVE_PARTS, part // 8), dtype=np.uint8)
-        for row in parts.toLocalIterator():
+    """Tells which 64-bit keys may be among those seen ``least`` times: all that are, and a few
+    others. ``keys`` yields the keys of a batch of ``rows``, and there are about ``size`` in all.
+
+    Keys are shuffled as 32 bits each, beside the part of the key space that they lie in."""
+
+    def __init__(self, rows: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], size: int, least: int = 1) -> None:
+        parts = min(20, max(6, (size >> 22).bit_length()))
+        self.bits = bits = min(SIEVE_BITS, max(16, (8 * size).bit_length())) - parts
+        self.parts = parts
+
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                found = np.sort(keys(batch) >> np.uint64(32 - parts))
+                more = np.zeros(len(found), dtype=bool)
+                more[least:] = found[least:] == found[:-least]
+                found = found[~more]  # a key counts up to ``least`` times only
+                part, first = np.unique(found >> np.uint64(32), return_index=True)
+                packed = [codes.tobytes() for codes in np.split(found.astype(np.uint32), first[1:])][: len(part)]
+                yield pa.record_batch([pa.array(part.astype(np.int64)), pa.array(packed, pa.binary())], names=["part", "codes"])
+
+        def mark(group: pa.Table) -> pa.Table:
+            codes = np.sort(np.frombuffer(b"".join(group["codes"].to_pylist()), dtype=np.uint32))
+            codes = codes[least - 1 :][codes[least - 1 :] == codes[: len(codes) - least + 1]]
+            marks = np.zeros(1 << bits, dtype=bool)
+            for at in places_of(codes, bits):
+                marks[at] = True
+            return pa.table({"part": group["part"][:1], "marks": [np.packbits(marks, bitorder="little").tobytes()]})
+
+        packed = rows.mapInArrow(pack, "part long, codes binary")
+        self.marks = np.zeros((1 << parts, (1 << bits) // 8), dtype=np.uint8)
+        for row in packed.groupBy("part").applyInArrow(mark, "part long, marks binary").collect():
             self.marks[row.part] = np.frombuffer(row.marks, dtype=np.uint8)
         self.marks = self.marks.ravel()
 
     def __call__(self, keys: np.ndarray) -> np.ndarray:
-        first, within = keys >> self.shift, np.uint64(self.part - 1)
-        return self._marked(first) & self._marked((first & ~within) | (keys & within))
+        part = keys >> np.uint64(64 - self.parts) << np.uint64(self.bits)
+        first, second = places_of((keys >> np.uint64(32 - self.parts)).astype(np.uint32), self.bits)
+        return self._marked(part | first) & self._marked(part | second)
 
     def _marked(self, at: np.ndarray) -> np.ndarray:
         return (self.marks[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
-def _text(batch: pa.RecordBatch) -> pa.Array:
-    return batch.column(batch.schema.get_field_index("text"))
+def places_of(codes: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The two places of ``bits`` bits that a code of 32 bits marks."""
+    return codes >> np.uint32(32 - bits), codes * np.uint32(0x9E3779B1) >> np.uint32(32 - bits)
+
+
+def sieve_of(table: DataFrame) -> Sieve:
+    """Knows the column ``key`` of a table."""
+    return Sieve(table.select("key"), lambda batch: batch.column(0).to_numpy().view(np.uint64), table.count())
 
 
 def count_words(docs: DataFrame) -> DataFrame:
@@ -120,20 +141,37 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
 
 
-def count_continuations(docs: DataFrame, length: int, frequent: Sieve) -> DataFrame:
+def repeated_runs(docs: DataFrame, length: int, shorter: Sieve, total: int) -> Sieve:
+    """Knows the runs of ``length`` + 1 words that are used ``LEAST_USES`` times. ``shorter`` knows
+    those of ``length`` words, ``total`` is the number of all words."""
+    known = docs.sparkSession.sparkContext.broadcast(shorter)
+
+    def keys(batch: pa.RecordBatch) -> np.ndarray:
+        out = [np.zeros(0, np.uint64)]
+        for tokens, ends in token_slices(_text(batch)):
+            found = list(islice(runs(tokens, ends), length + 1))
+            may, (places, key) = known.value(found[length - 1][1]), found[length]
+            out.append(key[places[may[places] & may[places - 1]]])
+        return np.concatenate(out)
+
+    sieve = Sieve(docs.select("text"), keys, total, LEAST_USES)
+    known.destroy()
+    return sieve
+
+
+def count_continuations(docs: DataFrame, length: int, repeated: Sieve) -> DataFrame:
     """(context, word, uses) of the words after contexts of ``length`` words, where they are used
-    ``LEAST_USES`` times. ``frequent`` knows the runs of ``length`` words that are."""
-    known = docs.sparkSession.sparkContext.broadcast(frequent)
+    ``LEAST_USES`` times. ``repeated`` knows these runs, so hardly any other is shuffled."""
+    known = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             contexts, words, keys = ([np.zeros(0, np.uint64)] for _ in range(3))
             for tokens, ends in token_slices(_text(batch)):
                 found = list(islice(runs(tokens, ends), length + 1))
-                shorter, (places, key) = found[length - 1][1], found[length]
-                may = known.value(shorter)
-                places = places[may[places] & may[places - 1]]
-                contexts.append(shorter[places - 1])
+                places, key = found[length]
+                places = places[known.value(key[places])]
+                contexts.append(found[length - 1][1][places - 1])
                 words.append(tokens[places])
                 keys.append(key[places])
             _, first, uses = np.unique(np.concatenate(keys), return_index=True, return_counts=True)
@@ -182,11 +220,12 @@ def learn(docs: DataFrame) -> tuple[list[DataFrame], DataFrame, int, int]:
     chance = F.log((F.col("uses") - DISCOUNT) / max(total, 1))
     words = counts.filter(F.col("uses") >= LEAST_USES)
     levels = [words.select("key", F.lit(None).cast("long").alias("shorter"), "uses", chance.alias("chance"))]
+    repeated = sieve_of(levels[0])
     for length in range(1, DEPTH + 1):
-        frequent = Sieve(levels[-1])
-        if not frequent.size:
+        if levels[-1].isEmpty():
             break
-        levels.append(grow(levels[-1], count_continuations(docs, length, frequent), length))
+        repeated = repeated_runs(docs, length, repeated, total)
+        levels.append(grow(levels[-1], count_continuations(docs, length, repeated), length))
         # Spark deletes a finished shuffle's files once the JVM has collected its plan.
         docs.sparkSession.sparkContext._jvm.System.gc()
     return levels, counts, total, distinct
@@ -220,7 +259,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     top = table.filter(often).toArrow()
     worth = np.stack([top[name].to_numpy().astype(float) for name in ("known", "base", "score")])
     others = table.filter(~often)
-    shared = docs.sparkSession.sparkContext.broadcast((Lookup(top["key"].to_numpy().view(np.uint64)), worth, Sieve(others)))
+    shared = docs.sparkSession.sparkContext.broadcast((Lookup(top["key"].to_numpy().view(np.uint64)), worth, sieve_of(others)))
 
     def compute(batch: pa.RecordBatch) -> dict[str, pa.Array]:
         find, worth, others = shared.value
