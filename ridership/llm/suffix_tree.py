@@ -22,6 +22,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -77,12 +78,12 @@ def longer(context: Column, word: Column) -> Column:
 
 class Sieve:
     """Tells which 64-bit keys may be among those seen ``least`` times: all that are, and a few
-    others. ``keys`` yields the keys of a batch of ``rows``, and there are about ``size`` in all.
+    others. ``keys`` yields the keys of a batch of ``rows``; at most ``size`` different ones are known.
 
     Keys are shuffled as 32 bits each, beside the part of the key space that they lie in."""
 
     def __init__(self, rows: DataFrame, keys: Callable[[pa.RecordBatch], np.ndarray], size: int, least: int = 1) -> None:
-        parts = min(20, max(6, (size >> 22).bit_length()))
+        parts = min(20, max(6, (size >> 20).bit_length()))
         self.bits = bits = min(SIEVE_BITS, max(16, (8 * size).bit_length())) - parts
         self.parts = parts
 
@@ -141,28 +142,24 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(count, "key long, uses long").groupBy("key").agg(F.sum("uses").alias("uses"))
 
 
-def repeated_runs(docs: DataFrame, length: int, shorter: Sieve, total: int) -> Sieve:
+def repeated_runs(docs: DataFrame, length: int, shorter: Broadcast[Sieve], total: int) -> Sieve:
     """Knows the runs of ``length`` + 1 words that are used ``LEAST_USES`` times. ``shorter`` knows
     those of ``length`` words, ``total`` is the number of all words."""
-    known = docs.sparkSession.sparkContext.broadcast(shorter)
 
     def keys(batch: pa.RecordBatch) -> np.ndarray:
         out = [np.zeros(0, np.uint64)]
         for tokens, ends in token_slices(_text(batch)):
             found = list(islice(runs(tokens, ends), length + 1))
-            may, (places, key) = known.value(found[length - 1][1]), found[length]
+            may, (places, key) = shorter.value(found[length - 1][1]), found[length]
             out.append(key[places[may[places] & may[places - 1]]])
         return np.concatenate(out)
 
-    sieve = Sieve(docs.select("text"), keys, total, LEAST_USES)
-    known.destroy()
-    return sieve
+    return Sieve(docs.select("text"), keys, total // LEAST_USES, LEAST_USES)
 
 
-def count_continuations(docs: DataFrame, length: int, repeated: Sieve) -> DataFrame:
+def count_continuations(docs: DataFrame, length: int, repeated: Broadcast[Sieve]) -> DataFrame:
     """(context, word, uses) of the words after contexts of ``length`` words, where they are used
     ``LEAST_USES`` times. ``repeated`` knows these runs, so hardly any other is shuffled."""
-    known = docs.sparkSession.sparkContext.broadcast(repeated)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -170,7 +167,7 @@ def count_continuations(docs: DataFrame, length: int, repeated: Sieve) -> DataFr
             for tokens, ends in token_slices(_text(batch)):
                 found = list(islice(runs(tokens, ends), length + 1))
                 places, key = found[length]
-                places = places[known.value(key[places])]
+                places = places[repeated.value(key[places])]
                 contexts.append(found[length - 1][1][places - 1])
                 words.append(tokens[places])
                 keys.append(key[places])
@@ -220,14 +217,17 @@ def learn(docs: DataFrame) -> tuple[list[DataFrame], DataFrame, int, int]:
     chance = F.log((F.col("uses") - DISCOUNT) / max(total, 1))
     words = counts.filter(F.col("uses") >= LEAST_USES)
     levels = [words.select("key", F.lit(None).cast("long").alias("shorter"), "uses", chance.alias("chance"))]
-    repeated = sieve_of(levels[0])
+    share = docs.sparkSession.sparkContext.broadcast
+    repeated = share(sieve_of(levels[0]))
     for length in range(1, DEPTH + 1):
         if levels[-1].isEmpty():
             break
-        repeated = repeated_runs(docs, length, repeated, total)
+        shorter, repeated = repeated, share(repeated_runs(docs, length, repeated, total))
+        shorter.destroy()  # executors keep a copy on disk
         levels.append(grow(levels[-1], count_continuations(docs, length, repeated), length))
         # Spark deletes a finished shuffle's files once the JVM has collected its plan.
         docs.sparkSession.sparkContext._jvm.System.gc()
+    repeated.destroy()
     return levels, counts, total, distinct
 
 
@@ -293,6 +293,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     new = {"n_tokens": T.LongType(), "n_known": T.LongType(), "base_score": T.DoubleType(), "score": T.DoubleType(), "rare": T.ArrayType(T.LongType())}
     scored = add_columns(docs, new, compute).drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = stored(scored, "scores")
+    shared.destroy()
     more = scored.select("row", F.explode("rare").alias("key")).join(others.select("key", "known", "base", "score"), "key")
     more = more.groupBy("row").agg(*[F.sum(name).alias(f"more_{name}") for name in ("known", "base", "score")])
     whole = scored.join(more, "row", "left")
