@@ -1,4 +1,4 @@
-"""Conversation repair, token alignment and vector search against plain versions. All turns,
+"""Conversation repair, token alignment, vector search and bit arrays against plain versions. All turns,
 texts and vectors are made up for the tests."""
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ridership.llm import alignment, bpe, conversations, vector_search
+from ridership.llm import alignment, bpe, conversations, suffix_tree, vector_search
 
 TURNS = "conv_id long, turn long, role string, text string, audit int"
 
@@ -97,3 +97,16 @@ def test_vector_search_finds_the_best(spark, monkeypatch):
     few = vectors.filter("vec_id < 3")
     assert vector_search.top_products(few, few).count() == 6
     assert vector_search.top_products(few.filter("false"), few).count() == 0
+
+
+def test_a_sieve_knows_every_repeated_key(spark):
+    """Keys in several batches and parts, counted one by one."""
+    rng = np.random.default_rng(4)
+    keys = rng.integers(-(2**63), 2**63 - 1, size=3000)
+    uses = rng.integers(1, 7, size=3000)
+    rows = spark.createDataFrame([(int(key),) for key in np.repeat(keys, uses)], "key long").repartition(5)
+    sieve = suffix_tree.Sieve(rows, lambda batch: batch.column(0).to_numpy().view(np.uint64), 3000, 4)
+    found = sieve(keys.view(np.uint64))
+    assert found[uses >= 4].all() and found[uses < 4].mean() < 0.1
+    none = suffix_tree.sieve_of(rows.limit(0))
+    assert not none(keys.view(np.uint64)).any()
