@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,6 +26,10 @@ from ridership.sources import files
 COMMITS = "_commits"
 DATA = "data"
 
+# Partitions that a writing task keeps open at once. If its rows belong to more, it sorts the rest.
+# Each takes up to three megabytes of memory besides its rows.
+OPEN_PARTITIONS = 64
+
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by the session's ``spark.checkpoint.dir`` (or the context's
@@ -53,6 +59,25 @@ def latest_version(spark: SparkSession, path: str) -> str | None:
     return names[-1] if names else None
 
 
+@contextmanager
+def unsorted_partitions(spark: SparkSession, most: int = OPEN_PARTITIONS) -> Iterator[None]:
+    """Tables written within it are not sorted by partition first, which would spill most rows of
+    a large task to disk. A task keeps a file open for each partition instead, up to ``most``;
+    together these buffer no more than the task's own rows."""
+    settings = {
+        "spark.sql.optimizer.plannedWrite.enabled": "false",
+        "spark.sql.maxConcurrentOutputFileWriters": str(most),
+    }
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def write_table(
     df: DataFrame,
     path: str,
@@ -67,7 +92,8 @@ def write_table(
     writer = df.write.mode("errorifexists").option("maxRecordsPerFile", max_records_per_file)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(f"{path}/{DATA}/{version}")
+    with unsorted_partitions(spark):
+        writer.parquet(f"{path}/{DATA}/{version}")
     files.create_marker(spark, f"{path}/{COMMITS}/{version}")
     return version
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from ridership.functions.dates import parse_day
 from ridership.functions.text import batch_of
@@ -68,7 +69,7 @@ def scan_tap_extracts(raw: DataFrame) -> DataFrame:
         F.col("mode").cast("string").alias("mode"),
         F.col("entryexit").cast("string").alias("direction"),
         opt("period").cast("string").alias("time_band"),
-        whole_number("n").alias("taps"),
+        (F.col("n").cast("bigint") if isinstance(raw.schema["n"].dataType, IntegralType) else whole_number("n")).alias("taps"),
     )
 
 

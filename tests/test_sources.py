@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from ridership.functions import clean_column_names
 from ridership.operators import batches, geography
@@ -258,3 +259,27 @@ def test_a_part_without_a_required_column_is_rejected(spark, tmp_path):
     for _ in range(3):
         with pytest.raises(ValueError, match=f"{short} lacks .*'n'"):
             read_tap_table(spark, folder)
+
+
+def test_a_partitioned_table_is_written_without_sorting_its_rows(spark, store_root, monkeypatch):
+    """Tasks keep a file open for each partition; the session's own settings are back afterwards."""
+    names = ("spark.sql.optimizer.plannedWrite.enabled", "spark.sql.maxConcurrentOutputFileWriters")
+    before, seen = [spark.conf.get(name) for name in names], []
+    parquet = DataFrameWriter.parquet
+
+    def watched(self, *args, **options):
+        seen.append([spark.conf.get(name) for name in names])
+        parquet(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    rows = spark.range(0, 3000, 1, 1).selectExpr("id", "id % 100 as part")  # more partitions than files kept open
+    stored = snapshots.store(rows, f"{store_root}/parts", ("part",))
+    assert [planned for planned, _ in seen] == ["false"] and int(seen[0][1]) > 12
+    assert [spark.conf.get(name) for name in names] == before
+    assert stored.exceptAll(rows).isEmpty() and stored.count() == 3000
+
+
+def test_whole_number_counts_are_taken_as_they_are(spark):
+    raw = spark.createDataFrame([("2020-01-06_taps.csv", "2020-01-05", "Z1", "Bus", "Exit/Alighting", 7)], "source_file string, trafficdate string, lsoa_2011 string, mode string, entryexit string, n int")
+    taps = scan_tap_extracts(raw).select("taps")
+    assert taps.first().taps == 7 and taps.schema["taps"].dataType.simpleString() == "bigint"
