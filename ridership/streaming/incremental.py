@@ -81,13 +81,10 @@ def apply_new_extracts(
         return 0
     kept = extracts.join(newest, ["batch", "source_file"], "left_semi")
     rows = geography.enrich_with_area(kept, lookup, settings)
-    (
-        rows.select(*INCREMENTAL_SNAPSHOT_SCHEMA.names, F.lit(delivery or uuid.uuid4().hex).alias("delivery"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch", "delivery")
-        .parquet(data_path)
-    )
+    rows = rows.select(*INCREMENTAL_SNAPSHOT_SCHEMA.names, F.lit(delivery or uuid.uuid4().hex).alias("delivery"))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    with snapshots.unsorted_partitions(spark):
+        writer.partitionBy("batch", "delivery").parquet(data_path)
     winners = newest if current is None else current.join(newest.select("batch"), "batch", "left_anti").unionByName(newest)
     snapshots.write_table(winners, winners_path)
     return replaced
