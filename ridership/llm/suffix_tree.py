@@ -179,8 +179,9 @@ def count_continuations(docs: DataFrame, length: int, repeated: Broadcast[Sieve]
     return counted.groupBy("context", "word").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= LEAST_USES)
 
 
-def grow(level: DataFrame, continuations: DataFrame, length: int) -> DataFrame:
-    """The next level, stored: one row for each continuation of the contexts in ``level``.
+def grow(level: DataFrame, continuations: DataFrame, length: int) -> tuple[DataFrame, Callable[[], None]]:
+    """The next level, stored, and a function that removes it again: one row for each continuation
+    of the contexts in ``level``.
 
     ``shorter`` is the run without its first word, ``chance`` the log probability of its last word
     after the others, ``scale`` what the context scales the shorter one's probabilities by (as a
@@ -204,15 +205,17 @@ def grow(level: DataFrame, continuations: DataFrame, length: int) -> DataFrame:
         F.when(F.col("told"), F.col("own")).otherwise(scaled).alias("chance"),
         F.when(F.col("told"), F.col("own") - scaled).otherwise(0.0).alias("gain"),
     )
-    grown = stored(grown, "level")
+    grown = passing(grown, "level")
     remove()
     return grown
 
 
-def learn(docs: DataFrame) -> tuple[list[DataFrame], DataFrame, int, int]:
-    """(levels, counts of all words, number of words, number of distinct words) of the texts. The
-    first level has the frequent words, the others are as ``grow`` returns them."""
-    counts = stored(count_words(docs), "word-counts")
+def learn(docs: DataFrame) -> tuple[list[DataFrame], DataFrame, int, int, list[Callable[[], None]]]:
+    """(levels, counts of all words, number of words, number of distinct words, functions that
+    remove the stored tables behind them) of the texts. The first level has the frequent words, the
+    others are as ``grow`` returns them."""
+    counts, remove = passing(count_words(docs), "word-counts")
+    done = [remove]
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
     chance = F.log((F.col("uses") - DISCOUNT) / max(total, 1))
     words = counts.filter(F.col("uses") >= LEAST_USES)
@@ -224,11 +227,13 @@ def learn(docs: DataFrame) -> tuple[list[DataFrame], DataFrame, int, int]:
             break
         shorter, repeated = repeated, share(repeated_runs(docs, length, repeated, total))
         shorter.destroy()  # executors keep a copy on disk
-        levels.append(grow(levels[-1], count_continuations(docs, length, repeated), length))
+        level, remove = grow(levels[-1], count_continuations(docs, length, repeated), length)
+        levels.append(level)
+        done.append(remove)
         # Spark deletes a finished shuffle's files once the JVM has collected its plan.
         docs.sparkSession.sparkContext._jvm.System.gc()
     repeated.destroy()
-    return levels, counts, total, distinct
+    return levels, counts, total, distinct, done
 
 
 def entries(levels: list[DataFrame], counts: DataFrame, total: int, distinct: int) -> DataFrame:
@@ -253,8 +258,10 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     A null or empty text has one token, its end. Without training texts every word is unknown
     and both scores are 0. Repeated rows are scored alike.
     """
-    levels, counts, total, distinct = learn(training)
+    levels, counts, total, distinct, done = learn(training)
     table = stored(entries(levels, counts, total, distinct), "entries")
+    for remove in done:
+        remove()
     often = F.col("uses") >= max(LEAST_USES, LOOKED_UP * total)
     top = table.filter(often).toArrow()
     worth = np.stack([top[name].to_numpy().astype(float) for name in ("known", "base", "score")])
@@ -294,6 +301,7 @@ def score_texts(docs: DataFrame, training: DataFrame) -> DataFrame:
     scored = add_columns(docs, new, compute).drop("text").withColumn("row", F.monotonically_increasing_id())
     scored = stored(scored, "scores")
     shared.destroy()
+    docs.sparkSession.sparkContext._jvm.System.gc()
     more = scored.select("row", F.explode("rare").alias("key")).join(others.select("key", "known", "base", "score"), "key")
     more = more.groupBy("row").agg(*[F.sum(name).alias(f"more_{name}") for name in ("known", "base", "score")])
     whole = scored.join(more, "row", "left")

@@ -15,6 +15,8 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ridership.llm import bpe, components, contamination, fingerprints, language, repeats, similarity, suffix_tree, token_files, toxicity, warc
+from ridership.sources import files
+from ridership.sources.snapshots import shared_dir
 
 DOCUMENTS = "doc_id long, text string, Hits string, removed int, score string"
 
@@ -270,3 +272,12 @@ def test_all_segmentations_are_summed(piece_file):
         return sum((chances[known[rest[:k]]] * total(rest[k:]) for k in range(1, len(rest) + 1) if rest[:k] in known), np.zeros(2)) if rest else np.ones(2)
 
     assert pieces.forward(np.frombuffer(word, dtype=np.uint8)[None, :], chances)[0] == pytest.approx(total(word))
+
+
+def test_suffix_tree_leaves_no_tables_of_its_making(spark, docs):
+    """Only the entries and scores, which the result still reads, stay in the shared folder."""
+    folder = f"{shared_dir(spark)}/llm"
+    before = set(files.list_names(spark, folder))
+    suffix_tree.text_scores(docs).collect()
+    left = {name.rpartition("-")[0] for name in set(files.list_names(spark, folder)) - before}
+    assert left == {"entries", "scores"}
