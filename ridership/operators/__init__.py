@@ -8,5 +8,6 @@ matching    outage days, current and baseline periods, matched change
 comparison  tap change beside the index, distance scores, extreme days
 quality     calendar gaps, zero days, value lists, extents, profiles
 kinds       types of zones by the hours people travel
+sieve       which keys of a large table several owners share
 series      long tables, value ranks, rank trend, weekday runs
 """

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridership.functions.numeric import sum_or_zero
+from ridership.operators.joins import broadcast_if_small
+from ridership.operators.sieve import KEY_BITS, shared_keys
 
 
 def arrivals(kept: DataFrame) -> DataFrame:
@@ -55,16 +57,30 @@ def arrival_completeness(arrived: DataFrame) -> DataFrame:
 ROW = ("day", "zone", "mode", "direction", "time_band", "taps")
 
 
+# Most hashes of shared rows that are broadcast; beyond, the rows are joined to them by a shuffle.
+BROADCAST_HASHES = 20_000_000
+
+
+def maybe_shared(kept: DataFrame) -> DataFrame:
+    """The rows that several files hold, and a few others.
+
+    Only four bytes of each row's hash are shuffled to find them, so the rest of the work is as
+    large as what the files share."""
+    row_hash = F.xxhash64(*ROW)
+    shared = broadcast_if_small(shared_keys(kept.where("source_file is not null").select(row_hash, "source_file")), BROADCAST_HASHES)
+    return kept.withColumn("key", F.shiftrightunsigned(row_hash, 64 - KEY_BITS)).join(shared, "key", "left_semi").drop("key")
+
+
 def repeated_deliveries(kept: DataFrame) -> DataFrame:
     """Per file: its rows, the other file that shares most of them, and how many it shares, in
     rows and in percent. A row that two files hold several times is shared as often as the one
     with fewer copies holds it.
 
-    Rows held by one file only are dropped after the first aggregation. The others are grouped by
-    who holds them and how often, so files are paired once per such group, not once per row.
+    Rows held by one file only are left out before any is shuffled. The others are grouped by who
+    holds them and how often, so files are paired once per such group, not once per row.
     """
-    held = kept.groupBy(*ROW, "source_file").agg(F.count(F.lit(1)).alias("copies"))
     sizes = kept.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"))
+    held = maybe_shared(kept).groupBy(*ROW, "source_file").agg(F.count(F.lit(1)).alias("copies"))
     holders = F.sort_array(F.collect_list(F.struct("source_file", "copies"))).alias("holders")
     groups = held.groupBy(*ROW).agg(holders).where(F.size("holders") > 1).groupBy("holders").agg(F.count(F.lit(1)).alias("times"))
     one = groups.select("holders", "times", F.explode("holders").alias("one"))

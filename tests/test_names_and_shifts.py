@@ -129,6 +129,15 @@ def test_repeated_weeks_are_found(spark):
     assert got == {"a": (8, "b", 8, 100.0), "b": (8, "a", 8, 100.0), "c": (2, "a", 1, 50.0), "d": (1, None, 0, 0.0)}
 
 
+def test_rows_of_one_file_are_left_out_early(spark):
+    once = [(f"f{i % 3}", f"2020-03-{i % 28 + 1:02d}", f"Z{i}", "Bus", None, "AM", i) for i in range(2000)]
+    twice = [("f1", "2020-03-02", None, "Rail", "", "AM", i) for i in range(50)]
+    rows = spark.createDataFrame(once + once + twice + [("f2", *r[1:]) for r in twice], RAW).repartition(3)
+    got = arrivals.maybe_shared(scan_tap_extracts(rows))
+    assert got.where("mode = 'Rail'").count() == 100
+    assert got.where("mode = 'Bus'").count() < 100
+
+
 def test_each_fault_is_counted(spark):
     lookup = scan_zone_lookup(spark.createDataFrame([("A", "Barnet"), ("A", "Barnet"), ("B", "Brent")], "lsoa11cd string, lad19nm string"))
     rows = [("2020-03-02", "A", "Bus", "Entry/Boarding", 5), ("2020-02-30", None, "Bus", "Exit/Alighting", None), ("2020-03-03", "X", "Bus", "Exit/Alighting", 1), ("2020-03-03", "X", "Bus", "Exit/Alighting", 1)]
