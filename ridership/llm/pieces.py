@@ -5,7 +5,7 @@ The pieces are those of the pattern
     's|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+
 
 Their borders are found with numpy for many texts at once, from the class of each character.
-Every distinct piece is encoded once and its ids are kept for later texts.
+The ids of a piece are kept for later texts, so a repeated one is seldom encoded again.
 """
 
 from __future__ import annotations
@@ -20,9 +20,10 @@ import regex
 from ridership.llm.words import Powers, mix
 
 LETTER, NUMBER, OTHER, SPACE, BETWEEN = range(5)
-#: Characters of text cut at a time, and pieces whose ids are kept.
+#: Characters of text cut at a time.
 SLICE_CHARACTERS = 60_000
-KEPT_PIECES = 500_000
+#: Slots for the ids of pieces, as a power of two, and most ids that a slot holds.
+SLOT_BITS, SLOT_IDS = 20, 8
 #: Longest piece whose ids are kept. Hashes of far longer ones could be equal for different pieces.
 KEPT_LENGTH = 64
 #: The hashes serve one process only, so nobody can prepare pieces whose hashes are equal.
@@ -71,12 +72,21 @@ def piece_starts(points: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     return begins
 
 
+def numbers_of_ids(packed: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(len, packed), dtype=np.int64, count=len(packed)) // 4
+
+
 class PieceEncoder:
-    """Ids of texts; ``encode`` gives the packed ids of pieces not seen lately."""
+    """Ids of texts; ``encode`` gives the packed ids of pieces not seen lately.
+
+    A piece's hash names the slot that keeps its ids until another piece takes the slot. So memory
+    is bounded, and numpy looks up all pieces of a slice at once."""
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]]) -> None:
         self.encode = encode
-        self.kept: dict[int, bytes] = {}
+        self.keys = np.zeros(1 << SLOT_BITS, dtype=np.uint64)
+        self.sizes = np.zeros(1 << SLOT_BITS, dtype=np.uint8)  # 0: free
+        self.ids = np.zeros((1 << SLOT_BITS, SLOT_IDS), dtype="<u4")
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
@@ -105,18 +115,40 @@ class PieceEncoder:
         sums = np.zeros(len(points) + 1, dtype=np.uint64)
         np.cumsum((points.astype(np.uint64) + np.uint64(1)) * up[:-1], out=sums[1:])
         keys = mix((sums[end] - sums[start]) * down[start])
-        separators = np.searchsorted(start, between).tolist()
-        kept = self.kept
-        if len(kept) > KEPT_PIECES:
-            kept.clear()
-        every = keys.tolist()
-        ids = list(map(kept.get, every))
-        for i in np.flatnonzero(end - start > KEPT_LENGTH).tolist():
-            ids[i] = self.encode([joined[start[i] : end[i]]])[0]
-        if None in ids:
-            places = {every[i]: i for i, found in enumerate(ids) if found is None}
-            pieces = [joined[start[i] : end[i]] for i in places.values()]
-            new = dict(zip(places, self.encode(pieces), strict=True))
-            ids = [new[key] if found is None else found for key, found in zip(every, ids, strict=True)]
-            kept.update(new)
-        return [b"".join(ids[a + 1 : b]) for a, b in zip(separators[:-1], separators[1:], strict=True)]
+        slots = (keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+        sizes = self.sizes[slots].astype(np.int64)
+        short = end - start <= KEPT_LENGTH
+        known = short & (sizes > 0) & (self.keys[slots] == keys)
+        separators = np.searchsorted(start, between)
+        known[separators], sizes[separators] = True, 0
+        kept = self.ids[slots[known]][np.arange(SLOT_IDS) < sizes[known, None]]
+        missing = np.flatnonzero(~known)
+        new = self._encode(joined, start, end, keys, slots, short, missing)
+        sizes[missing] = numbers_of_ids(new)
+        ids = np.empty(sizes.sum(), dtype="<u4")
+        from_slots = np.repeat(known, sizes)
+        ids[from_slots] = kept
+        ids[~from_slots] = np.frombuffer(b"".join(new), dtype="<u4")
+        packed = ids.tobytes()
+        cuts = (4 * np.append(0, np.cumsum(sizes))[separators]).tolist()
+        return [packed[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def _encode(
+        self, joined: str, start: np.ndarray, end: np.ndarray, keys: np.ndarray, slots: np.ndarray, short: np.ndarray, missing: np.ndarray
+    ) -> list[bytes]:
+        """Packed ids of the ``missing`` pieces; those of short ones are kept."""
+        names = keys[missing].tolist()
+        for i in np.flatnonzero(~short[missing]).tolist():
+            names[i] = -1 - i  # long pieces are told apart by place, not by hash
+        distinct = dict(zip(names, missing.tolist(), strict=True))
+        places = np.fromiter(distinct.values(), dtype=np.int64, count=len(distinct))
+        found = self.encode([joined[a:b] for a, b in zip(start[places].tolist(), end[places].tolist(), strict=True)]) if distinct else []
+        sizes = numbers_of_ids(found)
+        fits = np.flatnonzero(short[places] & (sizes <= SLOT_IDS))
+        slot, first = np.unique(slots[places[fits]], return_index=True)
+        fits = fits[first]
+        self.keys[slot] = keys[places[fits]]
+        self.sizes[slot] = sizes[fits]
+        self.ids[slot] = np.frombuffer(b"".join(found[i].ljust(4 * SLOT_IDS, b"\0") for i in fits.tolist()), dtype="<u4").reshape(-1, SLOT_IDS)
+        by_name = dict(zip(distinct, found, strict=True))
+        return [by_name[name] for name in names]

@@ -24,13 +24,15 @@ from pyspark.sql.window import Window
 from tokenizers import Tokenizer
 
 from ridership.llm.batches import stored, texts_of
-from ridership.llm.bpe import encode_around_specials
+from ridership.llm.bpe import byte_characters, encode_around_specials, packed
 from ridership.llm.pieces import PieceEncoder
 from ridership.llm.shared_files import create, new_folder, open_file, task_file
 
 END_OF_TEXT = 2
 SHARD_TOKENS = 1 << 20
 ROUNDS, LEAST_USES = 6, 4
+#: Bits of a pair's hash; the tables of that size fit a processor's cache.
+PAIR_BITS = 18
 MAGIC = b"IDPAIRS1"
 HEADER = struct.Struct("<8s5Q")
 NO_ID = np.iinfo(np.int64).min
@@ -38,15 +40,16 @@ NO_ID = np.iinfo(np.int64).min
 
 @lru_cache(maxsize=1)
 def library_encoder(path: str):
-    """Encodes texts with the tokenizers library; it sees each distinct piece of text once."""
+    """Encodes texts with the tokenizers library. Its model gets each piece of text that was not
+    seen lately, with bytes written as the characters that stand for them in the vocabulary."""
     tokenizer = Tokenizer.from_file(path)
     special = {token.content: i for i, token in tokenizer.get_added_tokens_decoder().items()}
+    model = tokenizer.model
+    characters = {byte: character for character, byte in byte_characters().items()}
 
     def encode(pieces: list[str]) -> list[bytes]:
-        found = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-        ids, piece = np.array(found.ids, dtype="<u4"), np.array(found.word_ids, dtype=np.int64)
-        cuts = np.searchsorted(piece, np.arange(len(pieces) + 1)).tolist()
-        return [ids[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        written = b"\xff".join(map(str.encode, pieces)).decode("latin-1").translate(characters)  # no UTF-8 text has that byte
+        return [packed([token.id for token in model.tokenize(piece)]) for piece in written.split(characters[0xFF])]
 
     encoder = PieceEncoder(encode)
     return lambda texts: encode_around_specials(texts, special, encoder)
@@ -64,26 +67,31 @@ def compress(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarr
     for _ in range(ROUNDS):
         if len(symbols) < 2:
             break
-        slot = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(12)
-        uses = np.bincount(slot, minlength=1 << 20).astype(np.uint32)[slot]
+        slot = (symbols[:-1] * np.uint32(2654435761) ^ symbols[1:] * np.uint32(2246822519)) >> np.uint32(32 - PAIR_BITS)
+        slot = slot.astype(np.intp)
+        uses = np.bincount(slot, minlength=1 << PAIR_BITS)[slot]
         uses[last[:-1]] = 0
         take = uses >= LEAST_USES
         take[1:] &= uses[1:] > uses[:-1]
         take[:-1] &= uses[:-1] >= uses[1:]
         at = np.flatnonzero(take)
-        pair, which, times = np.unique(symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1], return_inverse=True, return_counts=True)
-        kept = times >= LEAST_USES
+        slot, pair = slot[at], symbols[at].astype(np.uint64) << np.uint64(32) | symbols[at + 1]
+        winner = np.zeros(1 << PAIR_BITS, dtype=np.uint64)
+        winner[slot] = pair  # of pairs with equal hashes one is replaced
+        wins = winner[slot] == pair
+        at, slot = at[wins], slot[wins]
+        kept = np.bincount(slot, minlength=1 << PAIR_BITS) >= LEAST_USES
         if not kept.any():
             break
         new = np.cumsum(kept) - 1 + first_rule + number
-        use = kept[which]
-        at, which = at[use], which[use]
-        symbols[at] = new[which]
+        use = kept[slot]
+        at, slot = at[use], slot[use]
+        symbols[at] = new[slot]
         last[at] = last[at + 1]
         stays = np.ones(len(symbols), dtype=bool)
         stays[at + 1] = False
         symbols, last = symbols[stays], last[stays]
-        rules.append(np.stack([pair[kept] >> np.uint64(32), pair[kept] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        rules.append(np.stack([winner[kept] >> np.uint64(32), winner[kept] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         number += int(kept.sum())
     ends = np.flatnonzero(last) + 1
     return symbols, np.concatenate(rules) if rules else np.zeros((0, 2), dtype=np.uint32), np.diff(ends, prepend=0)
@@ -155,9 +163,15 @@ class Shard:
         return out.view("<u4").ravel()
 
     def documents(self, first: int = 0, end: int | None = None) -> np.ndarray:
-        """Ids of consecutive documents."""
+        """Ids of consecutive documents. Each rule is expanded once and then copied."""
         bounds = np.append(0, np.cumsum(self.symbols_per_document))
-        return expand(self.symbols(bounds[first], bounds[len(self.doc_ids) if end is None else end]), self.rules, self.first_rule)
+        symbols = self.symbols(bounds[first], bounds[len(self.doc_ids) if end is None else end])
+        size = np.append(np.ones(self.first_rule, dtype=np.int64), self.rule_lengths)
+        expanded = expand(np.arange(len(size), dtype=np.uint32), self.rules, self.first_rule)
+        length = size[symbols]
+        stop = np.cumsum(length)
+        begin = (np.cumsum(size) - size)[symbols]
+        return expanded[np.repeat(begin - (stop - length), length) + np.arange(length.sum())]
 
     def tokens(self, document: int, first: int, end: int) -> np.ndarray:
         """Ids ``first`` to ``end`` of one document; only the symbols that hold them are expanded."""

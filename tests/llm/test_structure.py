@@ -13,7 +13,7 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from ridership.llm import alignment, bpe, conversations, suffix_tree, vector_search
+from ridership.llm import alignment, bpe, conversations, pieces, suffix_tree, vector_search
 
 TURNS = "conv_id long, turn long, role string, text string, audit int"
 
@@ -82,6 +82,22 @@ def test_long_patterned_words_keep_their_own_ids():
     assert [table.decode(ids) for ids in want] == words
 
 
+def test_frequent_pieces_outlast_rare_ones(monkeypatch):
+    monkeypatch.setattr(pieces, "SLOT_BITS", 12)
+    seen = []
+
+    def encode(new: list[str]) -> list[bytes]:
+        seen.extend(new)
+        return [bpe.packed([ord(c) for c in piece]) for piece in new]
+
+    encoder = pieces.PieceEncoder(encode)
+    letters = str.maketrans("0123456789", "abcdefghij")
+    texts = [f" the {' '.join(map(str, range(i, i + 10)))} the".translate(letters) for i in range(10_000, 30_000, 10)]
+    for text in texts:
+        assert encoder([text, ""]) == [bpe.packed([ord(c) for c in text]), b""]
+    assert len(set(seen)) > 1 << 12 and seen.count(" the") < len(texts) // 20
+
+
 def test_vector_search_finds_the_best(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", 100)
     monkeypatch.setattr(vector_search, "LEAF_ROWS", 8)
