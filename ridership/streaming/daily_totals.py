@@ -18,7 +18,11 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ridership.operators.rollups import AREA_KEYS, daily_area_rollup_from_extracts
+from ridership.functions.dates import parse_day
+from ridership.functions.numeric import sum_or_zero
+from ridership.functions.text import batch_of
+from ridership.operators.geography import attach_area
+from ridership.operators.rollups import AREA_KEYS
 from ridership.settings import DEFAULT_SETTINGS, StudySettings
 from ridership.sources import files
 from ridership.sources.taps import scan_tap_extracts
@@ -55,6 +59,19 @@ def read_daily_totals(spark: SparkSession, root: str) -> DataFrame:
     return totals.withColumn("latest", latest).where((F.col("delivery") == F.col("latest")) & (F.col("rows") > 0)).select(*AREA_KEYS, "total", "rows")
 
 
+def contributions_of(raw: DataFrame, lookup: DataFrame, settings: StudySettings = DEFAULT_SETTINGS) -> DataFrame:
+    """What each file among the extract rows adds per day, area, mode and direction.
+
+    A delivery holds many zones but few areas. Areas are attached before the first sum, so each
+    task sums its rows to few groups and little is shuffled. Days are parsed once per group."""
+    placed = attach_area(scan_tap_extracts(raw), lookup, settings)
+    by_text = placed.groupBy("source_file", "trafficdate", "area", "mode", "direction").agg(
+        sum_or_zero("taps").alias("total"), F.count(F.lit(1)).alias("rows")
+    )
+    dated = by_text.withColumn("day", parse_day("trafficdate")).withColumn("batch", batch_of("source_file"))
+    return dated.groupBy("batch", "source_file", *AREA_KEYS).agg(F.sum("total").alias("total"), F.sum("rows").alias("rows"))
+
+
 def changes_of(new: DataFrame, earlier: DataFrame) -> DataFrame:
     """What new contributions change in the totals, as amounts to add per day, area, mode and
     direction. Of each batch only the file with the greatest name counts: rows of that file
@@ -85,8 +102,7 @@ def apply_delivery(
     if delivery in _in_force(spark, root):
         return
     name = f"{delivery:012d}-{uuid.uuid4().hex[:12]}"
-    summed = daily_area_rollup_from_extracts(scan_tap_extracts(raw), lookup, settings, ("batch", "source_file"))
-    new = _write(summed.drop("null_rows"), root, "contributions", name)
+    new = _write(contributions_of(raw, lookup, settings), root, "contributions", name)
     changes = changes_of(new, _read(spark, root, "contributions"))
     # At most one row per calendar day.
     touched = F.broadcast(changes.select(F.col("day").alias("touched")).distinct())

@@ -20,6 +20,7 @@ from ridership.streaming import (
     run_daily_totals,
     run_tap_ingest,
 )
+from ridership.streaming.daily_totals import contributions_of
 
 # Made-up extract rows: (source_file, trafficdate, zone, mode, direction, band, taps).
 WEEK1 = [
@@ -171,3 +172,12 @@ def test_daily_totals_leave_untouched_days_alone(spark, tmp_path):
     days = {r.day for r in spark.read.parquet(f"{root}/totals/{second}").collect()}
     assert days == {dt.date(2020, 3, 9), dt.date(2020, 3, 4)}
     assert _rows(run_daily_totals(spark, landing, root, lookup, recursive=True)) == _rows(got)
+
+
+def test_delivered_rows_are_summed_by_area_before_they_are_shuffled(spark):
+    """Tasks sum their own rows to areas, so the number of zones doesn't add to the shuffle."""
+    got = contributions_of(_raw(spark, WEEK1 + WEEK2), _lookup(spark))
+    plan = got._jdf.queryExecution().sparkPlan().toString()
+    below_join = plan[plan.index("BroadcastHashJoin") :]
+    assert "HashAggregate" not in below_join
+    assert sum(r.rows for r in got.collect()) == len(WEEK1 + WEEK2)
